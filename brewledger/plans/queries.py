@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import dashboard, inventory, menu, sales
+from ..operators import dashboard, inventory, menu, orders, register, sales
 from ..sources.tables import Tables
 
 
@@ -192,3 +192,51 @@ def deplete_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_levels_after_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.stock_levels_after_sales(_t(spark, data_dir))
+
+
+# Register reports
+
+def payment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return register.payment_breakdown(_t(spark, data_dir))
+
+
+def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return register.daily_totals(_t(spark, data_dir))
+
+
+def daily_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return register.daily_hourly_sales(_t(spark, data_dir))
+
+
+def apply_day_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return register.apply_day_closes(_t(spark, data_dir))
+
+
+def close_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return register.close_status(_t(spark, data_dir))
+
+
+def x_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return register.x_report(_t(spark, data_dir))
+
+
+def z_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return register.z_preview(_t(spark, data_dir))
+
+
+# Order intake
+
+def validate_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.validate_order_requests(_t(spark, data_dir))
+
+
+def price_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.price_order_requests(_t(spark, data_dir))
+
+
+def place_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.place_orders(_t(spark, data_dir)).outcomes
+
+
+def void_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.void_orders(_t(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from brewledger.operators import dashboard, inventory, menu, sales
+from brewledger.operators import dashboard, inventory, menu, orders, register, sales
 from brewledger.plans import queries as Q
 
 from .compare import duckdb_rows, same_rows
@@ -46,6 +46,14 @@ CASES = [
     (Q.ingredient_usage, inventory.INGREDIENT_USAGE_SQL, True),
     (Q.deplete_inventory, inventory.DEPLETE_INVENTORY_SQL, False),
     (Q.stock_levels_after_sales, inventory.STOCK_LEVELS_AFTER_SALES_SQL, False),
+    (Q.payment_breakdown, register.PAYMENT_BREAKDOWN_SQL, True),
+    (Q.daily_totals, register.DAILY_TOTALS_SQL, True),
+    (Q.daily_hourly_sales, register.DAILY_HOURLY_SALES_SQL, True),
+    (Q.apply_day_closes, register.APPLY_DAY_CLOSES_SQL, True),
+    (Q.close_status, register.CLOSE_STATUS_SQL, True),
+    (Q.validate_order_requests, orders.VALIDATE_ORDER_REQUESTS_SQL, True),
+    (Q.price_order_requests, orders.PRICE_ORDER_REQUESTS_SQL, True),
+    (Q.void_orders, orders.VOID_ORDERS_SQL, True),
 ]
 
 
