@@ -56,6 +56,44 @@ def assign_dense_ids(df: DataFrame, order_by: Sequence[str | Column], start: int
     return numbered.drop("_pid", "_mid", "_off")
 
 
+def running_before(df: DataFrame, order_by: Sequence[str | Column],
+                   sums: dict[str, Column] | None = None,
+                   maxes: dict[str, Column] | None = None) -> DataFrame:
+    """Add, per row, the sum and the maximum of expressions over all rows strictly
+    before it in ``order_by`` order (a total order), without a global window.
+
+    Rows are range-sorted and checkpointed; each partition computes its own running
+    values (a window over one partition of the sort), and a table of per-partition
+    totals, one row per partition, supplies the offsets. Sums start at 0, maxima at
+    NULL (nothing before).
+    """
+    sums = dict(sums or {})
+    maxes = dict(maxes or {})
+    checkpoint_dir(df.sparkSession)
+    exprs = {f"_s_{n}": e for n, e in sums.items()} | {f"_m_{n}": e for n, e in maxes.items()}
+    ordered = (df.select("*", *[e.alias(n) for n, e in exprs.items()]).orderBy(*order_by)
+               .withColumn("_pid", F.spark_partition_id())
+               .withColumn("_mid", F.monotonically_increasing_id())
+               .checkpoint(eager=True))
+    inside = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    local = ordered.select("*", *[F.sum(f"_s_{n}").over(inside).alias(f"_ls_{n}") for n in sums],
+                           *[F.max(f"_m_{n}").over(inside).alias(f"_lm_{n}") for n in maxes])
+    parts = ordered.groupBy("_pid").agg(*[F.sum(f"_s_{n}").alias(f"_ps_{n}") for n in sums],
+                                        *[F.max(f"_m_{n}").alias(f"_pm_{n}") for n in maxes],
+                                        F.count(F.lit(1)).alias("_pn"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of the sort: bounded by the partition count.
+    offsets = parts.select("_pid", *[F.sum(f"_ps_{n}").over(earlier).alias(f"_os_{n}") for n in sums],
+                           *[F.max(f"_pm_{n}").over(earlier).alias(f"_om_{n}") for n in maxes])
+    out = local.join(F.broadcast(offsets), "_pid")
+    for n in sums:
+        out = out.withColumn(n, F.coalesce(F.col(f"_os_{n}"), F.lit(0)) + F.coalesce(F.col(f"_ls_{n}"), F.lit(0)))
+    for n in maxes:
+        out = out.withColumn(n, F.greatest(F.col(f"_om_{n}"), F.col(f"_lm_{n}")))
+    helper = [c for c in out.columns if c.startswith(("_s_", "_m_", "_ls_", "_lm_", "_os_", "_om_"))]
+    return out.drop("_pid", "_mid", *helper)
+
+
 def next_id(df: DataFrame, key: str = "id") -> int:
     """The largest value of ``key`` (0 for an empty table): one aggregate row."""
     row = df.agg(F.max(key).alias("m")).first()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import dashboard, inventory, menu, orders, register, sales
+from ..operators import carts, catalog, dashboard, inventory, menu, orders, register, sales
 from ..sources.tables import Tables
 
 
@@ -240,3 +240,86 @@ def place_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def void_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.void_orders(_t(spark, data_dir))
+
+
+# Carts
+
+def replay_cart_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return carts.replay_cart_events(_t(spark, data_dir))
+
+
+def merge_cart_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return carts.merge_cart_lines(_t(spark, data_dir))
+
+
+def price_cart_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return carts.price_cart_lines(_t(spark, data_dir))
+
+
+def cart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return carts.cart_totals(_t(spark, data_dir))
+
+
+def carts_to_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return carts.carts_to_requests(_t(spark, data_dir))
+
+
+def quote_vs_charge_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return carts.quote_vs_charge_gap(_t(spark, data_dir))
+
+
+# Catalogue changes from the manager log
+
+def recipe_links_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.recipe_links_from_text(_t(spark, data_dir))
+
+
+def add_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.add_ingredients(_t(spark, data_dir))
+
+
+def patch_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.patch_inventory(_t(spark, data_dir))
+
+
+def delete_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.delete_ingredients(_t(spark, data_dir))
+
+
+def add_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.add_menu_items(_t(spark, data_dir)).drop("recipe")
+
+
+def patch_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.patch_menu_items(_t(spark, data_dir))
+
+
+def retire_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.retire_menu_items(_t(spark, data_dir))
+
+
+def insert_missing_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.insert_missing_menu_items(_t(spark, data_dir))
+
+
+def upsert_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.upsert_employees(_t(spark, data_dir))
+
+
+def delete_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.delete_employees(_t(spark, data_dir))
+
+
+def backfill_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default payments stamped at midnight after the latest order."""
+    t = _t(spark, data_dir)
+    return catalog.backfill_payments(t, _day_after_last_order(t))
+
+
+def _day_after_last_order(t: Tables):
+    import datetime as dt
+    from pyspark.sql import functions as F
+
+    last = t.pos_orders.agg(F.max("order_time").alias("m")).first()["m"]
+    day = (last.date() if last is not None else dt.date(1970, 1, 1)) + dt.timedelta(days=1)
+    return dt.datetime(day.year, day.month, day.day)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from brewledger.operators import dashboard, inventory, menu, orders, register, sales
+from brewledger.operators import catalog, dashboard, inventory, menu, orders, register, sales
 from brewledger.plans import queries as Q
 
 from .compare import duckdb_rows, same_rows
@@ -54,6 +54,10 @@ CASES = [
     (Q.validate_order_requests, orders.VALIDATE_ORDER_REQUESTS_SQL, True),
     (Q.price_order_requests, orders.PRICE_ORDER_REQUESTS_SQL, True),
     (Q.void_orders, orders.VOID_ORDERS_SQL, True),
+    (Q.recipe_links_from_text, catalog.RECIPE_LINKS_FROM_TEXT_SQL, True),
+    (Q.retire_menu_items, catalog.RETIRE_MENU_ITEMS_SQL, True),
+    (Q.insert_missing_menu_items, catalog.INSERT_MISSING_MENU_ITEMS_SQL, True),
+    (Q.delete_employees, catalog.DELETE_EMPLOYEES_SQL, True),
 ]
 
 
