@@ -97,6 +97,9 @@ class PlacedOrders:
     order_payments: DataFrame
     inventory: DataFrame
     rejects: DataFrame
+    new_orders: DataFrame
+    new_lines: DataFrame
+    new_payments: DataFrame
 
 
 def place_orders(t: Tables, requests: DataFrame | None = None, tax_rate: Decimal = rules.TAX_RATE,
@@ -158,7 +161,8 @@ def place_orders(t: Tables, requests: DataFrame | None = None, tax_rate: Decimal
     rejects = rejected.select("request_id", "received_at", "request_time", "reason", "bad_item_id")
     return PlacedOrders(outcomes=outcomes, orders=t.pos_orders.unionByName(new_orders),
                         order_items=t.order_items.unionByName(new_lines), order_payments=payments,
-                        inventory=stock, rejects=rejects)
+                        inventory=stock, rejects=rejects, new_orders=new_orders, new_lines=new_lines,
+                        new_payments=new_payments)
 
 
 def void_orders(t: Tables, actions: DataFrame | None = None) -> DataFrame:

@@ -98,19 +98,24 @@ def daily_totals(t: Tables, dates: DataFrame | None = None, tax_rate: Decimal =
     pays = _net_payments(t)
     joined = (dates.join(sales, "business_date", "left").join(voids, "business_date", "left")
               .join(pays, "business_date", "left"))
+    return finish_totals(joined, tax_rate).orderBy("business_date")
+
+
+def finish_totals(measures: DataFrame, tax_rate: Decimal = rules.TAX_RATE) -> DataFrame:
+    """Daily totals from per-date measures (sales, voids, cash_payments,
+    card_payments, other_payments; NULL read as 0): cash top-up, tax, total cash."""
     s = F.coalesce(F.col("sales").cast(MONEY12), _zero())
     cash = F.coalesce(F.col("cash_payments").cast(MONEY12), _zero())
     card = F.coalesce(F.col("card_payments").cast(MONEY12), _zero())
     other = F.coalesce(F.col("other_payments").cast(MONEY12), _zero())
     shortfall = F.greatest(s - (cash + card + other), _zero())
     cash_total = (cash + shortfall).cast(MONEY12)
-    return (joined.select("business_date", s.alias("sales"),
-                          F.coalesce(F.col("voids"), F.lit(0)).cast("bigint").alias("voids"),
-                          cash_total.alias("cash_payments"), card.alias("card_payments"),
-                          other.alias("other_payments"),
-                          tax_of(s, tax_rate).cast(MONEY12).alias("tax"),
-                          cash_total.alias("total_cash"))
-            .orderBy("business_date"))
+    return measures.select("business_date", s.alias("sales"),
+                           F.coalesce(F.col("voids"), F.lit(0)).cast("bigint").alias("voids"),
+                           cash_total.alias("cash_payments"), card.alias("card_payments"),
+                           other.alias("other_payments"),
+                           tax_of(s, tax_rate).cast(MONEY12).alias("tax"),
+                           cash_total.alias("total_cash"))
 
 
 DAILY_TOTALS_SQL = f"""
@@ -176,8 +181,12 @@ def close_signature(signature: str | F.Column = "signature", manager_id: str | F
 
 
 def _close_state(t: Tables) -> DataFrame:
+    return close_state(t.manager_actions)
+
+
+def close_state(actions: DataFrame) -> DataFrame:
     """Final close state per date ever acted on: closed flag, close time, signature."""
-    acts = close_actions(t.manager_actions)
+    acts = close_actions(actions)
     last = (acts.groupBy("business_date")
             .agg(F.max(F.struct("seq", "kind")).alias("_last"),
                  F.max(F.when(F.col("accepted") & (F.col("kind") == "close_day"),
@@ -252,7 +261,13 @@ _HOURLY_TYPE = "array<struct<hour:int,order_count:bigint,sales:decimal(38,2)>>"
 def _x_report(t: Tables, tax_rate: Decimal) -> DataFrame:
     status = close_status(t)
     totals = daily_totals(t, dates=status.select("business_date"), tax_rate=tax_rate)
-    hourly = (daily_hourly_sales(t).groupBy("business_date")
+    return assemble_x_report(status, totals, daily_hourly_sales(t))
+
+
+def assemble_x_report(status: DataFrame, totals: DataFrame, hourly_rows: DataFrame) -> DataFrame:
+    """x_report rows (plus ``closed``) from close status per date, daily totals and
+    hourly rows (business_date, hour, order_count, sales)."""
+    hourly = (hourly_rows.groupBy("business_date")
               .agg(F.sort_array(F.collect_list(F.struct("hour", "order_count", "sales"))).alias("hourly")))
     j = status.join(totals, "business_date", "left").join(hourly, "business_date", "left")
     closed = F.col("closed")
@@ -281,13 +296,15 @@ def x_report(t: Tables, tax_rate: Decimal = rules.TAX_RATE) -> DataFrame:
 def z_preview(t: Tables, signature: str = rules.DEFAULT_SIGNATURE, tax_rate: Decimal = rules.TAX_RATE) -> DataFrame:
     """x_report with the close status: 'closed' keeps the stored signature,
     'ready-to-close' shows the given one."""
-    x = _x_report(t, tax_rate)
+    return z_preview_of(_x_report(t, tax_rate), signature)
+
+
+def z_preview_of(x_with_flag: DataFrame, signature: str = rules.DEFAULT_SIGNATURE) -> DataFrame:
     closed = F.col("closed")
-    return x.orderBy("business_date").select("business_date", "sales", "voids", "cash_payments", "card_payments", "other_payments",
-                    "tax", "hourly",
-                    F.when(closed, F.col("signature")).otherwise(F.lit(signature)).alias("signature"),
-                    "closed_at",
-                    F.when(closed, F.lit("closed")).otherwise(F.lit("ready-to-close")).alias("status"))
+    return x_with_flag.orderBy("business_date").select(
+        "business_date", "sales", "voids", "cash_payments", "card_payments", "other_payments", "tax", "hourly",
+        F.when(closed, F.col("signature")).otherwise(F.lit(signature)).alias("signature"), "closed_at",
+        F.when(closed, F.lit("closed")).otherwise(F.lit("ready-to-close")).alias("status"))
 
 
 CLOSE_STATE_SQL = """

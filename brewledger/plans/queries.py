@@ -9,8 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import carts, catalog, dashboard, inventory, menu, orders, register, sales
+from ..operators import audit, carts, catalog, dashboard, inventory, menu, orders, register, sales
+from ..sources import ingest
 from ..sources.tables import Tables
+from . import reports
+from ..streaming import intake, live
+from ..streaming.feeds import table_stream
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -323,3 +327,79 @@ def _day_after_last_order(t: Tables):
     last = t.pos_orders.agg(F.max("order_time").alias("m")).first()["m"]
     day = (last.date() if last is not None else dt.date(1970, 1, 1)) + dt.timedelta(days=1)
     return dt.datetime(day.year, day.month, day.day)
+
+
+# Nested reports
+
+def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.dashboard_report(_t(spark, data_dir))
+
+
+def sales_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.sales_summary_report(_t(spark, data_dir))
+
+
+# Loading and auditing
+
+def ingest_pos_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exports in ``data_dir`` into a new folder under the shared
+    checkpoint folder; returns the row count per table written."""
+    return ingest.ingest_pos_tables(spark, data_dir)
+
+
+def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the violating rows under the shared checkpoint folder and return
+    the violation list."""
+    import os
+    import uuid
+
+    from ..functions.ids import checkpoint_dir
+
+    out = os.path.join(checkpoint_dir(spark), f"quarantine-{uuid.uuid4().hex}")
+    return audit.quarantine(_t(spark, data_dir), out)
+
+
+# Live reports, run over the whole tables as streams until caught up
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    import os
+    import uuid
+
+    from ..functions.ids import checkpoint_dir
+
+    root = os.path.join(checkpoint_dir(spark), f"{job}-{uuid.uuid4().hex}")
+    return os.path.join(root, "out"), os.path.join(root, "checkpoint")
+
+
+def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "hourly-sales")
+    q = live.stream_hourly_sales(table_stream(spark, data_dir, "pos_orders", single_file=True),
+                                 table_stream(spark, data_dir, "order_voids", single_file=True), out, ckpt)
+    q.awaitTermination()
+    return live.hourly_sales_result(spark, out)
+
+
+def stream_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stock-levels")
+    q = live.stream_stock_levels(table_stream(spark, data_dir, "order_items", single_file=True), out, ckpt)
+    q.awaitTermination()
+    t = _t(spark, data_dir)
+    return live.stock_levels_result(spark, out, t.inventory, t.ingredients, t.menu_item_ingredients)
+
+
+def stream_x_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "x-report")
+    q = live.stream_x_report(table_stream(spark, data_dir, "pos_orders", single_file=True),
+                             table_stream(spark, data_dir, "order_payments", single_file=True),
+                             table_stream(spark, data_dir, "order_voids", single_file=True),
+                             table_stream(spark, data_dir, "manager_actions", single_file=True), out, ckpt)
+    q.awaitTermination()
+    return live.x_report_result(spark, out)
+
+
+def stream_order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "order-intake")
+    q = intake.stream_order_intake(table_stream(spark, data_dir, "order_requests", single_file=True),
+                                   _t(spark, data_dir), out, ckpt)
+    q.awaitTermination()
+    return intake.intake_result(spark, out)
