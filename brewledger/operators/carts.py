@@ -43,100 +43,107 @@ def _options_struct(prefix: str) -> F.Column:
     return F.when(F.col(f"{prefix}_null"), F.lit(None).cast(_OPTIONS_TYPE)).otherwise(s)
 
 
-def _key(menu_item_id, row, prefix: str):
-    if getattr(row, f"{prefix}_null"):
-        return (menu_item_id, True, None, None, None, None, None)
-    tops = getattr(row, f"{prefix}_toppings")
-    return (menu_item_id, False, getattr(row, f"{prefix}_size"), getattr(row, f"{prefix}_temperature"),
-            getattr(row, f"{prefix}_sweetness"), getattr(row, f"{prefix}_ice"),
-            None if tops is None else tuple(tops))
-
-
-def _as_int(v):
-    if v is None or (isinstance(v, float) and v != v) or v is pd.NA:
-        return None
-    return int(v)
-
-
-class _Cart:
-    """Lines of one cart while its events are folded in seq order."""
-
-    def __init__(self, cart_id, source):
-        self.cart_id = cart_id
-        self.source = source
-        self.kiosk = source == "kiosk"
-        self.lines: dict = {}
-        self.next_pos = 0
-
-    def _put(self, key, qty):
-        if key in self.lines:
-            self.lines[key][0] += qty
-        else:
-            self.lines[key] = [qty, self.next_pos]
-            self.next_pos += 1
-
-    def apply(self, ev):
-        action = ev.action
-        item = _as_int(ev.menu_item_id)
-        qty = _as_int(ev.quantity)
-        if action == "add":
-            self._put(_key(item, ev, "c"), 1 if self.kiosk else max(1, 1 if qty is None else qty))
-        elif action == "adjust":
-            key = _key(item, ev, "c")
-            if key in self.lines:
-                new = max(0, self.lines[key][0] + (qty or 0))
-                if new == 0:
-                    del self.lines[key]
-                else:
-                    self.lines[key][0] = new
-        elif action == "remove":
-            self.lines.pop(_key(item, ev, "c"), None)
-        elif action == "clear":
-            self.lines.clear()
-        elif action == "edit":
-            old = _key(item, ev, "c")
-            new = _key(item, ev, "n")
-            if self.kiosk:
-                if old not in self.lines:
-                    return
-                moved = self.lines.pop(old)[0]
-            else:
-                self.lines.pop(old, None)
-                moved = max(1, 1 if qty is None else qty)
-            self._put(new, moved)
+_COLS = ["cart_id", "source", "menu_item_id", "c_null", "c_size", "c_temperature", "c_sweetness", "c_ice",
+         "c_toppings", "quantity", "line_pos"]
 
-    def rows(self):
-        for key, (qty, pos) in self.lines.items():
-            item, null, size, temp, sweet, ice, tops = key
-            yield (self.cart_id, self.source, item, null, size, temp, sweet, ice,
-                   None if tops is None else list(tops), qty, pos)
 
+def make_cart_fold():
+    """The per-partition fold over events sorted by (cart, seq).
 
-_COLS = ["cart_id", "source", "menu_item_id", "c_null", "c_size", "c_temperature", "c_sweetness", "c_ice",
-         "c_toppings", "quantity", "line_pos"]
+    Everything it uses is defined inside, so Spark ships it to the Python workers by
+    value and the workers need nothing installed but pandas.
+    """
+    columns = list(_COLS)
 
+    def key_of(menu_item_id, row, prefix):
+        if getattr(row, f"{prefix}_null"):
+            return (menu_item_id, True, None, None, None, None, None)
+        tops = getattr(row, f"{prefix}_toppings")
+        return (menu_item_id, False, getattr(row, f"{prefix}_size"), getattr(row, f"{prefix}_temperature"),
+                getattr(row, f"{prefix}_sweetness"), getattr(row, f"{prefix}_ice"),
+                None if tops is None else tuple(tops))
 
-def _fold_partition(batches):
-    cart = None
-    last_seq = None
-    for pdf in batches:
-        out = []
-        for ev in pdf.itertuples(index=False):
-            if cart is None or ev.cart_id != cart.cart_id:
-                if cart is not None:
-                    out.extend(cart.rows())
-                cart = _Cart(ev.cart_id, ev.source)
-                last_seq = None
-            if last_seq is not None and ev.seq == last_seq:
-                continue
-            last_seq = ev.seq
-            cart.apply(ev)
-        if out:
-            yield pd.DataFrame(out, columns=_COLS)
-    if cart is not None:
-        rest = list(cart.rows())
-        if rest:
-            yield pd.DataFrame(rest, columns=_COLS)
+    def as_int(v):
+        if v is None or v is pd.NA or (isinstance(v, float) and v != v):
+            return None
+        return int(v)
+
+    class Cart:
+        """Lines of one cart while its events are folded in seq order."""
+
+        def __init__(self, cart_id, source):
+            self.cart_id = cart_id
+            self.source = source
+            self.kiosk = source == "kiosk"
+            self.lines = {}
+            self.next_pos = 0
+
+        def put(self, key, qty):
+            if key in self.lines:
+                self.lines[key][0] += qty
+            else:
+                self.lines[key] = [qty, self.next_pos]
+                self.next_pos += 1
+
+        def apply(self, ev):
+            action = ev.action
+            item = as_int(ev.menu_item_id)
+            qty = as_int(ev.quantity)
+            if action == "add":
+                self.put(key_of(item, ev, "c"), 1 if self.kiosk else max(1, 1 if qty is None else qty))
+            elif action == "adjust":
+                key = key_of(item, ev, "c")
+                if key in self.lines:
+                    new = max(0, self.lines[key][0] + (qty or 0))
+                    if new == 0:
+                        del self.lines[key]
+                    else:
+                        self.lines[key][0] = new
+            elif action == "remove":
+                self.lines.pop(key_of(item, ev, "c"), None)
+            elif action == "clear":
+                self.lines.clear()
+            elif action == "edit":
+                old = key_of(item, ev, "c")
+                new = key_of(item, ev, "n")
+                if self.kiosk:
+                    if old not in self.lines:
+                        return
+                    moved = self.lines.pop(old)[0]
+                else:
+                    self.lines.pop(old, None)
+                    moved = max(1, 1 if qty is None else qty)
+                self.put(new, moved)
+
+        def rows(self):
+            for key, (qty, pos) in self.lines.items():
+                item, null, size, temp, sweet, ice, tops = key
+                yield (self.cart_id, self.source, item, null, size, temp, sweet, ice,
+                       None if tops is None else list(tops), qty, pos)
+
+    def fold(batches):
+        cart = None
+        last_seq = None
+        for pdf in batches:
+            out = []
+            for ev in pdf.itertuples(index=False):
+                if cart is None or ev.cart_id != cart.cart_id:
+                    if cart is not None:
+                        out.extend(cart.rows())
+                    cart = Cart(ev.cart_id, ev.source)
+                    last_seq = None
+                if last_seq is not None and ev.seq == last_seq:
+                    continue
+                last_seq = ev.seq
+                cart.apply(ev)
+            if out:
+                yield pd.DataFrame(out, columns=columns)
+        if cart is not None:
+            rest = list(cart.rows())
+            if rest:
+                yield pd.DataFrame(rest, columns=columns)
+
+    return fold
 
 
 def replayed_lines(events: DataFrame) -> DataFrame:
@@ -144,7 +151,7 @@ def replayed_lines(events: DataFrame) -> DataFrame:
     flat = events.select("cart_id", "seq", "source", "action", "menu_item_id", "quantity",
                          *_options_columns("customization", "c"), *_options_columns("new_customization", "n"))
     ordered = flat.repartition("cart_id").sortWithinPartitions("cart_id", "seq")
-    folded = ordered.mapInPandas(_fold_partition, _FOLD_SCHEMA)
+    folded = ordered.mapInPandas(make_cart_fold(), _FOLD_SCHEMA)
     return folded.select("cart_id", "source", "menu_item_id", _options_struct("c").alias("customization"),
                          "quantity", "line_pos")
 
