@@ -1,9 +1,11 @@
 """Building blocks shared by the reports: de-duplicated lines, active orders and
 per-order line totals.
 
-Order lines are the largest table. They are hash-partitioned once by ``order_id``;
-the de-duplication, the per-order sum and the join to the headers all reuse that
-partitioning, so the lines cross the network once.
+Order lines are the largest table. Filtering joins (to active orders) run before
+the de-duplication, so the de-duplication reuses the join's partitioning by
+``order_id``; sums per order or per item are combined map-side before they are
+shuffled, so a key holding a large share of the lines never lands whole in one
+task, and the join to the headers meets one row per order.
 """
 
 from __future__ import annotations
@@ -20,11 +22,6 @@ def distinct_lines(t: Tables) -> DataFrame:
     return t.order_items.dropDuplicates()
 
 
-def lines_by_order(t: Tables) -> DataFrame:
-    """Distinct order lines, clustered by ``order_id`` for per-order work."""
-    return t.order_items.repartition("order_id").dropDuplicates()
-
-
 def line_amount() -> F.Column:
     return F.col("quantity") * F.col("price_charged")
 
@@ -47,7 +44,7 @@ def order_totals(t: Tables) -> DataFrame:
 
     Lines of unknown orders drop out; orders without lines are absent.
     """
-    per_order = (lines_by_order(t)
+    per_order = (distinct_lines(t)
                  .groupBy("order_id")
                  .agg(F.sum(line_amount()).alias("order_total")))
     headers = t.pos_orders.select(F.col("id").alias("order_id"), "order_time", "cashier")
@@ -59,7 +56,7 @@ def order_totals(t: Tables) -> DataFrame:
 def net_lines(t: Tables) -> DataFrame:
     """Distinct lines of orders that exist and are not voided."""
     active = active_orders(t).select(F.col("id").alias("order_id"))
-    return lines_by_order(t).join(active, "order_id", "left_semi")
+    return t.order_items.join(active, "order_id", "left_semi").dropDuplicates()
 
 
 def units_per_item(t: Tables) -> DataFrame:

@@ -47,7 +47,7 @@ def _net_payments(t: Tables) -> DataFrame:
     voided = t.order_voids.select("order_id")
     kind = payment_kind("method")
     amt = F.col("amount")
-    return (t.order_payments.dropDuplicates().join(voided, "order_id", "left_anti")
+    return (t.order_payments.join(voided, "order_id", "left_anti").dropDuplicates()
             .groupBy("business_date")
             .agg(F.sum(F.when(kind == "cash", amt)).alias("cash_payments"),
                  F.sum(F.when(kind == "card", amt)).alias("card_payments"),
