@@ -460,3 +460,111 @@ def backfill_payments(t: Tables, now: datetime) -> DataFrame:
                        F.col("total_amount").cast("decimal(12,2)").alias("amount"),
                        F.lit(now).cast("timestamp_ntz").alias("created_at")))
     return existing.unionByName(missing)
+
+
+# The registered job stamps new payments at midnight after the latest order.
+BACKFILL_PAYMENTS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM order_payments),
+n AS (SELECT CAST(CAST(max(order_time) AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) AS ts FROM pos_orders)
+SELECT * FROM e
+UNION ALL
+SELECT o.id, CAST(o.order_time AS DATE), CASE WHEN o.id % 4 = 0 THEN 'CARD' ELSE 'CASH' END,
+       CAST(o.total_amount AS DECIMAL(12,2)), (SELECT ts FROM n)
+FROM pos_orders o WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.order_id = o.id)
+"""
+
+ADD_INGREDIENTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM manager_actions WHERE kind = 'add_ingredient'),
+ok AS (SELECT *, row_number() OVER (ORDER BY seq) AS n FROM r WHERE name IS NOT NULL)
+SELECT seq, 'accepted' AS status, CAST(NULL AS VARCHAR) AS reason,
+       (SELECT coalesce(max(id), 0) FROM ingredients) + n AS ingredient_id,
+       (SELECT coalesce(max(id), 0) FROM inventory) + n AS inventory_id, name,
+       CASE WHEN unit = '' THEN NULL ELSE unit END AS unit, coalesce(availability, true) AS availability,
+       quantity, threshold
+FROM ok
+UNION ALL
+SELECT seq, 'rejected', 'missing_name', NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM r WHERE name IS NULL
+ORDER BY seq
+"""
+
+DELETE_INGREDIENTS_SQL = """
+WITH g AS (SELECT DISTINCT target_id AS id FROM manager_actions WHERE kind = 'delete_ingredient'
+           AND target_id IN (SELECT id FROM ingredients))
+SELECT 'ingredients' AS table_name, id FROM ingredients WHERE id IN (SELECT id FROM g)
+UNION ALL SELECT 'inventory', id FROM inventory WHERE ingredient_id IN (SELECT id FROM g)
+UNION ALL SELECT 'menu_item_ingredients', id FROM menu_item_ingredients WHERE ingredient_id IN (SELECT id FROM g)
+ORDER BY 1, 2
+"""
+
+PATCH_INVENTORY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM manager_actions WHERE kind = 'patch_inventory'
+           AND target_id IN (SELECT id FROM ingredients)),
+f AS (SELECT target_id,
+             arg_max(name, seq) FILTER (WHERE name IS NOT NULL) AS p_name,
+             arg_max(unit, seq) FILTER (WHERE unit IS NOT NULL) AS p_unit,
+             arg_max(availability, seq) FILTER (WHERE availability IS NOT NULL) AS p_avail,
+             arg_max(threshold, seq) FILTER (WHERE threshold IS NOT NULL) AS p_thr,
+             max(seq) FILTER (WHERE quantity IS NOT NULL) AS abs_seq,
+             arg_max(quantity, seq) FILTER (WHERE quantity IS NOT NULL) AS abs_q
+      FROM r GROUP BY 1),
+d AS (SELECT r.target_id, sum(r.delta) AS p_delta FROM r JOIN f USING (target_id)
+      WHERE r.delta IS NOT NULL AND (f.abs_seq IS NULL OR r.seq >= f.abs_seq) GROUP BY 1),
+g AS (SELECT g.id, coalesce(f.p_name, g.name) AS name, coalesce(f.p_unit, g.unit) AS unit,
+             coalesce(f.p_avail, g.availability) AS availability
+      FROM ingredients g LEFT JOIN f ON f.target_id = g.id),
+q AS (SELECT i.*, CASE WHEN f.abs_seq IS NOT NULL THEN f.abs_q ELSE i.quantity END AS start_q, d.p_delta, f.p_thr
+      FROM inventory i LEFT JOIN f ON f.target_id = i.ingredient_id LEFT JOIN d ON d.target_id = i.ingredient_id)
+SELECT q.id, q.ingredient_id, g.name, g.unit, g.availability,
+       CAST(CASE WHEN q.p_delta IS NOT NULL THEN q.start_q + q.p_delta ELSE q.start_q END AS DECIMAL(12,3)) AS quantity,
+       coalesce(q.p_thr, q.threshold) AS threshold
+FROM q LEFT JOIN g ON g.id = q.ingredient_id ORDER BY q.id
+"""
+
+UPSERT_EMPLOYEES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM manager_actions WHERE kind = 'upsert_employee' AND target_id IS NOT NULL),
+fs AS (SELECT target_id, min(seq) AS first_seq FROM r GROUP BY 1),
+a AS (SELECT r.target_id,
+             arg_max(permission, seq) FILTER (WHERE permission IS NOT NULL) AS all_p,
+             arg_max(actions, seq) FILTER (WHERE actions IS NOT NULL) AS all_a,
+             arg_max(changes, seq) FILTER (WHERE changes IS NOT NULL) AS all_c,
+             arg_max(permission, seq) FILTER (WHERE permission IS NOT NULL AND seq > fs.first_seq) AS later_p,
+             arg_max(actions, seq) FILTER (WHERE actions IS NOT NULL AND seq > fs.first_seq) AS later_a,
+             arg_max(changes, seq) FILTER (WHERE changes IS NOT NULL AND seq > fs.first_seq) AS later_c,
+             arg_min_null(permission, seq) AS ins_p, arg_min_null(actions, seq) AS ins_a,
+             arg_min_null(changes, seq) AS ins_c
+      FROM r JOIN fs USING (target_id) GROUP BY 1)
+SELECT e.id, coalesce(a.all_p, e.permission) AS permission, coalesce(a.all_a, e.actions) AS actions,
+       coalesce(a.all_c, e.changes) AS changes
+FROM employees e LEFT JOIN a ON a.target_id = e.id
+UNION ALL
+SELECT target_id, coalesce(later_p, ins_p), coalesce(later_a, nullif(ins_a, '')), coalesce(later_c, nullif(ins_c, ''))
+FROM a WHERE target_id NOT IN (SELECT id FROM employees)
+ORDER BY 1
+"""
+
+PATCH_MENU_ITEMS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM manager_actions WHERE kind = 'patch_menu_item'),
+links AS ({RECIPE_LINKS_FROM_TEXT_SQL.replace('ORDER BY seq, position', '')}),
+bad AS (SELECT DISTINCT seq FROM links WHERE ingredient_id NOT IN (SELECT id FROM ingredients)),
+chk AS (SELECT r.*, coalesce(r.target_id IN (SELECT id FROM menu_items), false) AS known,
+               CASE WHEN r.price < 0 THEN 'bad_price'
+                    WHEN NOT coalesce(r.target_id IN (SELECT id FROM menu_items), false)
+                         AND r.ingredient_text IS NOT NULL THEN 'unknown_item'
+                    WHEN r.seq IN (SELECT seq FROM bad) THEN 'unknown_ingredient' END AS reason
+        FROM r),
+ok AS (SELECT * FROM chk WHERE reason IS NULL AND known),
+p AS (SELECT target_id, arg_max(name, seq) FILTER (WHERE name IS NOT NULL) AS p_name,
+             arg_max(price, seq) FILTER (WHERE price IS NOT NULL) AS p_price,
+             arg_max(availability, seq) FILTER (WHERE availability IS NOT NULL) AS p_avail,
+             max(seq) FILTER (WHERE ingredient_text IS NOT NULL) AS text_seq
+      FROM ok GROUP BY 1),
+alll AS (SELECT menu_item_id, ingredient_id FROM menu_item_ingredients
+         WHERE menu_item_id NOT IN (SELECT target_id FROM p WHERE text_seq IS NOT NULL)
+         UNION ALL
+         SELECT p.target_id, l.ingredient_id FROM p JOIN links l ON l.seq = p.text_seq),
+ids AS (SELECT menu_item_id, list(ingredient_id ORDER BY ingredient_id) AS ingredient_ids FROM alll GROUP BY 1)
+SELECT m.id, coalesce(p.p_name, m.name) AS name, coalesce(p.p_price, m.price) AS price,
+       coalesce(p.p_avail, m.availability) AS availability,
+       coalesce(ids.ingredient_ids, CAST([] AS BIGINT[])) AS ingredient_ids
+FROM menu_items m LEFT JOIN p ON p.target_id = m.id LEFT JOIN ids ON ids.menu_item_id = m.id ORDER BY m.id
+"""

@@ -223,3 +223,16 @@ SELECT CAST(order_time AS DATE) AS order_date, count(*) AS gross_orders,
        CAST(coalesce(sum(total_amount) FILTER (WHERE NOT voided), 0) AS DECIMAL(38,2)) AS net_sales
 FROM f GROUP BY 1 ORDER BY 1
 """
+
+CATEGORY_SHARE_SQL = f"""
+WITH c AS ({CATEGORY_REVENUE_SQL.replace('ORDER BY 2 DESC, 1', '')}),
+t AS (SELECT sum(revenue) AS total FROM c),
+p AS (SELECT c.category, c.revenue,
+             CASE WHEN t.total > 0 THEN CAST(c.revenue AS DOUBLE) / CAST(t.total AS DOUBLE) * 100 ELSE 0 END AS percent
+      FROM c, t),
+s AS (SELECT *, coalesce(sum(percent) OVER (ORDER BY revenue DESC, category
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start_percent
+      FROM p)
+SELECT category, revenue, percent, start_percent, start_percent + percent AS end_percent
+FROM s ORDER BY revenue DESC, category
+"""

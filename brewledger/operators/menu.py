@@ -224,3 +224,57 @@ def search_menu(t: Tables, searches: DataFrame | None = None) -> DataFrame:
     return (bounded.where(F.col("max_price").isNull() | (F.col("price") <= cap))
             .select("search_id", "id", "name", "price")
             .orderBy("search_id", "id"))
+
+
+MENU_WITH_INGREDIENTS_SQL = f"""
+WITH n AS (SELECT l.menu_item_id, list(g.name ORDER BY g.name) AS ingredients
+           FROM menu_item_ingredients l JOIN ingredients g ON g.id = l.ingredient_id
+           WHERE g.name NOT IN ('Cups', 'Lids', 'Straws') GROUP BY 1)
+SELECT m.id, m.name, m.price, m.availability, coalesce(n.ingredients, CAST([] AS VARCHAR[])) AS ingredients,
+       {category_sql('m.name')} AS category
+FROM menu_items m LEFT JOIN n ON n.menu_item_id = m.id
+"""
+
+
+def _any_sql(words) -> str:
+    return " OR ".join(f"contains(lower(x), '{w}')" for w in words)
+
+
+FLAGGED_MENU_SQL = f"""
+WITH m AS ({MENU_WITH_INGREDIENTS_SQL}),
+t AS (SELECT *, list_prepend(name, ingredients) AS texts FROM m)
+SELECT *, NOT len(list_filter(texts, lambda x: {_any_sql(rules.MILK_KEYWORDS)})) > 0 AS dairy_free,
+       NOT len(list_filter(texts, lambda x: {_any_sql(rules.CAFFEINE_KEYWORDS)})) > 0 AS caffeine_free,
+       NOT len(list_filter(texts, lambda x: {_any_sql(rules.NUT_KEYWORDS)})) > 0 AS nut_free,
+       len(list_filter(texts, lambda x: {_any_sql(rules.MILK_KEYWORDS)})) > 0 AS contains_milk
+FROM t
+"""
+
+DIETARY_FLAGS_SQL = f"""
+SELECT id, name, dairy_free, caffeine_free, nut_free, contains_milk FROM ({FLAGGED_MENU_SQL})
+"""
+
+MENU_PRICE_BOUNDS_SQL = f"""
+WITH f AS (SELECT * FROM ({FLAGGED_MENU_SQL}) WHERE availability),
+b AS (SELECT category, min(price) AS lo, max(price) AS hi FROM f GROUP BY 1),
+c AS (SELECT * FROM (VALUES {", ".join(f"('{c}')" for c in rules.CATEGORIES)}) v(category))
+SELECT c.category, coalesce(b.lo, 0)::DECIMAL(8,2) AS min_price, coalesce(b.hi, 0)::DECIMAL(8,2) AS max_price
+FROM c LEFT JOIN b USING (category)
+"""
+
+SEARCH_MENU_SQL = f"""
+WITH f AS (SELECT * FROM ({FLAGGED_MENU_SQL}) WHERE availability),
+cat AS (SELECT * FROM (VALUES {", ".join(f"({i}, '{c}')" for i, c in enumerate(SEARCH_CATEGORIES))}) v(ci, category)),
+diet AS (SELECT * FROM (VALUES (0, NULL), {", ".join(f"({i + 1}, '{d}')" for i, d in enumerate(rules.DIETS))}) v(di, diet)),
+cap AS (SELECT * FROM (VALUES (0, NULL), (1, 3.00), (2, 5.00), (3, 6.50)) v(pi, max_price)),
+s AS (SELECT ci * 16 + di * 4 + pi + 1 AS search_id, category, diet, CAST(max_price AS DECIMAL(8,2)) AS max_price
+      FROM cat, diet, cap),
+h AS (SELECT s.search_id, s.max_price, f.id, f.name, f.price
+      FROM s JOIN f ON (s.category = 'All' OR f.category = s.category)
+        AND (s.diet IS NULL OR (s.diet = 'dairy_free' AND f.dairy_free) OR (s.diet = 'caffeine_free' AND f.caffeine_free)
+             OR (s.diet = 'nut_free' AND f.nut_free))),
+b AS (SELECT *, min(price) OVER (PARTITION BY search_id) AS lo, max(price) OVER (PARTITION BY search_id) AS hi FROM h)
+SELECT search_id, id, name, price FROM b
+WHERE max_price IS NULL OR price <= least(greatest(max_price, lo), hi)
+ORDER BY search_id, id
+"""

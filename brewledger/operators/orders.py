@@ -263,3 +263,24 @@ SELECT seq, target_id AS order_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE
        CASE WHEN reason IS NULL THEN action_time END AS voided_at
 FROM g ORDER BY seq
 """
+
+PLACE_ORDERS_SQL = f"""
+WITH c AS ({CHECKED_REQUESTS_SQL}),
+e AS (SELECT *, CASE WHEN cashier_id = 0 THEN NULL ELSE cashier_id END AS cashier FROM c),
+r AS (SELECT *, CASE WHEN reason IS NOT NULL THEN reason
+                     WHEN cashier IS NOT NULL AND cashier NOT IN (SELECT id FROM employees) THEN 'unknown_cashier'
+                END AS why FROM e),
+ok AS (SELECT *, CAST(subtotal AS DECIMAL(12,2)) AS st,
+              upper(regexp_replace(payment_method, '^[\\s\\p{{Z}}\\x{{FEFF}}]+|[\\s\\p{{Z}}\\x{{FEFF}}]+$', '', 'g')) AS pm,
+              (SELECT coalesce(max(id), 0) FROM pos_orders) + row_number() OVER (ORDER BY request_time, request_id) AS oid
+       FROM r WHERE why IS NULL),
+p AS (SELECT *, CAST(round(st * 0.0825, 2) AS DECIMAL(12,2)) AS tx FROM ok)
+SELECT request_id, 'accepted' AS status, CAST(NULL AS VARCHAR) AS reason, oid AS order_id, st AS subtotal, tx AS tax,
+       CAST(st + tx AS DECIMAL(10,2)) AS total_amount,
+       CASE WHEN source = 'kiosk' THEN 'kiosk' ELSE 'cashier' END AS order_source,
+       CASE WHEN pm IS NULL OR pm = '' THEN 'CASH' ELSE pm END AS payment_method, CAST(len(items) AS INTEGER) AS line_count
+FROM p
+UNION ALL
+SELECT request_id, 'rejected', why, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM r WHERE why IS NOT NULL
+ORDER BY request_id
+"""

@@ -341,3 +341,36 @@ d AS ({REPORT_DATES_SQL} UNION SELECT business_date FROM st)
 SELECT d.business_date, coalesce(st.closed, false) AS closed, st.closed_at, st.signature
 FROM d LEFT JOIN st USING (business_date) ORDER BY 1
 """
+
+_X_ROWS_SQL = f"""
+WITH st AS ({CLOSE_STATUS_SQL.replace('ORDER BY 1', '')}),
+dt AS ({DAILY_TOTALS_SQL.replace('FROM j ORDER BY 1', 'FROM j')}),
+h AS (SELECT business_date, list(struct_pack(hour := hour, order_count := order_count, sales := sales) ORDER BY hour) AS hourly
+      FROM ({DAILY_HOURLY_SALES_SQL.replace('ORDER BY 1, 2', '')}) GROUP BY 1)
+SELECT st.business_date, st.closed,
+       CAST(CASE WHEN st.closed THEN 0 ELSE coalesce(dt.sales, 0) END AS DECIMAL(12,2)) AS sales,
+       CAST(CASE WHEN st.closed THEN 0 ELSE coalesce(dt.voids, 0) END AS BIGINT) AS voids,
+       CAST(CASE WHEN st.closed THEN 0 ELSE coalesce(dt.cash_payments, 0) END AS DECIMAL(12,2)) AS cash_payments,
+       CAST(CASE WHEN st.closed THEN 0 ELSE coalesce(dt.card_payments, 0) END AS DECIMAL(12,2)) AS card_payments,
+       CAST(CASE WHEN st.closed THEN 0 ELSE coalesce(dt.other_payments, 0) END AS DECIMAL(12,2)) AS other_payments,
+       CAST(CASE WHEN st.closed THEN 0 ELSE coalesce(dt.tax, 0) END AS DECIMAL(12,2)) AS tax,
+       CASE WHEN st.closed THEN CAST([] AS STRUCT(hour INTEGER, order_count BIGINT, sales DECIMAL(38,2))[])
+            ELSE coalesce(h.hourly, CAST([] AS STRUCT(hour INTEGER, order_count BIGINT, sales DECIMAL(38,2))[])) END
+         AS hourly,
+       CASE WHEN st.closed THEN CASE WHEN coalesce(st.signature, '') = '' THEN 'Manager' ELSE st.signature END END
+         AS signature,
+       CASE WHEN st.closed THEN st.closed_at END AS closed_at
+FROM st LEFT JOIN dt USING (business_date) LEFT JOIN h USING (business_date)
+"""
+
+X_REPORT_SQL = f"""
+SELECT business_date, sales, voids, cash_payments, card_payments, other_payments, tax, hourly, signature, closed_at
+FROM ({_X_ROWS_SQL}) ORDER BY 1
+"""
+
+Z_PREVIEW_SQL = f"""
+SELECT business_date, sales, voids, cash_payments, card_payments, other_payments, tax, hourly,
+       CASE WHEN closed THEN signature ELSE 'Manager' END AS signature, closed_at,
+       CASE WHEN closed THEN 'closed' ELSE 'ready-to-close' END AS status
+FROM ({_X_ROWS_SQL}) ORDER BY 1
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from brewledger.operators import catalog, dashboard, inventory, menu, orders, register, sales
+from brewledger.operators import audit, catalog, dashboard, inventory, menu, orders, register, sales
 from brewledger.plans import queries as Q
 
 from .compare import duckdb_rows, same_rows
@@ -58,6 +58,21 @@ CASES = [
     (Q.retire_menu_items, catalog.RETIRE_MENU_ITEMS_SQL, True),
     (Q.insert_missing_menu_items, catalog.INSERT_MISSING_MENU_ITEMS_SQL, True),
     (Q.delete_employees, catalog.DELETE_EMPLOYEES_SQL, True),
+    (Q.place_orders, orders.PLACE_ORDERS_SQL, False),
+    (Q.backfill_payments, catalog.BACKFILL_PAYMENTS_SQL, False),
+    (Q.add_ingredients, catalog.ADD_INGREDIENTS_SQL, True),
+    (Q.delete_ingredients, catalog.DELETE_INGREDIENTS_SQL, True),
+    (Q.patch_inventory, catalog.PATCH_INVENTORY_SQL, True),
+    (Q.upsert_employees, catalog.UPSERT_EMPLOYEES_SQL, True),
+    (Q.patch_menu_items, catalog.PATCH_MENU_ITEMS_SQL, True),
+    (Q.menu_with_ingredients, menu.MENU_WITH_INGREDIENTS_SQL, False),
+    (Q.dietary_flags, menu.DIETARY_FLAGS_SQL, False),
+    (Q.menu_price_bounds, menu.MENU_PRICE_BOUNDS_SQL, False),
+    (Q.search_menu, menu.SEARCH_MENU_SQL, True),
+    (Q.x_report, register.X_REPORT_SQL, True),
+    (Q.z_preview, register.Z_PREVIEW_SQL, True),
+    (Q.category_share, dashboard.CATEGORY_SHARE_SQL, True),
+    (Q.audit_constraints, audit.AUDIT_CONSTRAINTS_SQL, False),
 ]
 
 
