@@ -107,12 +107,24 @@ def audit_constraints(t: Tables) -> DataFrame:
 def quarantine(t: Tables, out_dir: str) -> DataFrame:
     """Write each table's violating rows with their rule under ``out_dir/<table>``
     (partitioned by rule) and the violation list under ``out_dir/_violations``.
-    Returns the violation list read back."""
+
+    The list is built from the quarantined rows just written, so the checks run
+    once. Returns the violation list read back.
+    """
+    parts = []
     for name, rows in violating_rows(t).items():
-        rows.write.mode("overwrite").partitionBy("rule").parquet(os.path.join(out_dir, name))
-    listing = os.path.join(out_dir, "_violations")
-    audit_constraints(t).write.mode("overwrite").parquet(listing)
-    return t.spark.read.parquet(listing)
+        target = os.path.join(out_dir, name)
+        rows.write.mode("overwrite").partitionBy("rule").parquet(target)
+        written = t.spark.read.schema(rows.schema).parquet(target)
+        key = _key(t[name])
+        parts.append(written.select(F.lit(name).alias("table_name"), "rule",
+                                    F.col(key).cast("string").alias("key")))
+    listing = parts[0]
+    for p in parts[1:]:
+        listing = listing.unionByName(p)
+    path = os.path.join(out_dir, "_violations")
+    listing.distinct().write.mode("overwrite").parquet(path)
+    return t.spark.read.parquet(path)
 
 
 AUDIT_CONSTRAINTS_SQL = """
