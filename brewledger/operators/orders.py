@@ -170,30 +170,35 @@ def void_orders(t: Tables, actions: DataFrame | None = None) -> DataFrame:
     return void_outcomes(t, actions).drop("manager_id")
 
 
-def void_outcomes(t: Tables, actions: DataFrame | None = None) -> DataFrame:
+def void_outcomes(t: Tables, actions: DataFrame | None = None, manager_ok: str | None = None) -> DataFrame:
     """Manager void requests (kind exactly 'void_order') applied in seq order.
 
     Refusal reasons, first one wins: 'unknown_order', 'already_voided' (a stored void,
     or an earlier accepted request in the batch), 'unknown_manager'. For each order
     the first request passing every stored-state check is the accepted one, so the
-    batch needs only a per-order minimum, not a sequential pass.
+    batch needs only a per-order minimum, not a sequential pass. ``manager_ok`` names
+    a boolean column of the requests that decides the manager check instead of the
+    employees table (a manager's standing at the request's time).
     """
     acts = t.manager_actions if actions is None else actions
     reqs = acts.where(F.col("kind") == "void_order").dropDuplicates()
     orders = t.pos_orders.select(F.col("id").alias("target_id"), F.to_date("order_time").alias("_order_date"))
     stored = t.order_voids.select(F.col("order_id").alias("target_id")).distinct().withColumn("_stored", F.lit(True))
-    staff = t.employees.select(F.col("id").alias("manager_id")).distinct().withColumn("_staff", F.lit(True))
-    j = (reqs.join(orders, "target_id", "left").join(stored, "target_id", "left")
-         .join(staff, "manager_id", "left"))
+    j = reqs.join(orders, "target_id", "left").join(stored, "target_id", "left")
+    if manager_ok is None:
+        staff = t.employees.select(F.col("id").alias("manager_id")).distinct().withColumn("_staff", F.lit(True))
+        j = j.join(staff, "manager_id", "left")
+        mgr = F.col("manager_id").isNull() | F.col("_staff").isNotNull()
+    else:
+        mgr = F.coalesce(F.col(manager_ok), F.lit(False))
     known = F.col("_order_date").isNotNull()
-    manager_ok = F.col("manager_id").isNull() | F.col("_staff").isNotNull()
-    passes = known & F.col("_stored").isNull() & manager_ok
+    passes = known & F.col("_stored").isNull() & mgr
     per_order = Window.partitionBy("target_id")
     first_ok = F.min(F.when(passes, F.col("seq"))).over(per_order)
     j = j.withColumn("_first_ok", first_ok)
     reason = (F.when(~known, F.lit("unknown_order"))
               .when(F.col("_stored").isNotNull() | (F.col("_first_ok") < F.col("seq")), F.lit("already_voided"))
-              .when(~manager_ok, F.lit("unknown_manager")))
+              .when(~mgr, F.lit("unknown_manager")))
     ok = reason.isNull()
     return (j.select("seq", F.col("target_id").alias("order_id"),
                      F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),

@@ -403,3 +403,10 @@ def stream_order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
                                    _t(spark, data_dir), out, ckpt)
     q.awaitTermination()
     return intake.intake_result(spark, out)
+
+
+def apply_manager_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of every console log row, with all kinds applied in seq order."""
+    from .changes import apply_manager_changes as run
+
+    return run(_t(spark, data_dir)).outcomes
