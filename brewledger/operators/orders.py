@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.columns import MONEY12, entry_order_source, entry_payment_method, tax_of
-from ..functions.ids import assign_dense_ids, next_id
+from ..functions.ids import next_id, running_before
 from ..sources.tables import Tables
 from .inventory import apply_depletion, usage_per_ingredient
 
@@ -123,10 +123,17 @@ def place_orders(t: Tables, requests: DataFrame | None = None, tax_rate: Decimal
                            .when(F.col("cashier").isNotNull() & F.col("_staff").isNull(),
                                  F.lit("unknown_cashier")))
                .drop("_staff"))
-    accepted = _priced(checked.where(F.col("reason").isNull()), tax_rate)
+    accepted = (_priced(checked.where(F.col("reason").isNull()), tax_rate)
+                .withColumn("line_count", F.size("items").cast("int")))
     base = next_id(t.pos_orders) if order_base is None else order_base
-    numbered = assign_dense_ids(accepted, list(order_by), base, "order_id")
-    numbered = numbered.withColumn("line_count", F.size("items").cast("int"))
+    lbase = next_id(t.order_items) if line_base is None else line_base
+    # One ordered pass numbers the orders and reserves each order's block of line ids.
+    ranked = running_before(accepted, list(order_by),
+                            sums={"_orders_before": F.lit(1).cast("bigint"),
+                                  "_lines_before": F.col("line_count").cast("bigint")})
+    numbered = (ranked.withColumn("order_id", (F.lit(base) + F.col("_orders_before") + 1).cast("bigint"))
+                .withColumn("_first_line", F.lit(lbase) + F.col("_lines_before"))
+                .drop("_orders_before", "_lines_before"))
     rejected = checked.where(F.col("reason").isNotNull())
 
     outcomes = (numbered.select("request_id", F.lit("accepted").alias("status"),
@@ -143,12 +150,11 @@ def place_orders(t: Tables, requests: DataFrame | None = None, tax_rate: Decimal
     new_orders = numbered.select(F.col("order_id").alias("id"), F.col("request_time").alias("order_time"),
                                  "total_amount", "cashier", "order_source")
     menu = t.menu_items.select(F.col("id").alias("menu_item_id"), F.col("price").alias("price_charged"))
-    entries = (numbered.select("order_id", F.posexplode("items").alias("pos", "item"))
-               .select("order_id", "pos", F.col("item.menu_item_id").alias("menu_item_id"),
-                       F.col("item.quantity").alias("quantity"))
-               .join(menu, "menu_item_id"))
-    lbase = next_id(t.order_items) if line_base is None else line_base
-    new_lines = (assign_dense_ids(entries, ["order_id", "pos"], lbase, "id")
+    # Accepted requests name only menu items, so every entry becomes a line.
+    new_lines = (numbered.select("order_id", "_first_line", F.posexplode("items").alias("pos", "item"))
+                 .select((F.col("_first_line") + F.col("pos") + 1).cast("bigint").alias("id"), "order_id",
+                         F.col("item.quantity").alias("quantity"), F.col("item.menu_item_id").alias("menu_item_id"))
+                 .join(menu, "menu_item_id")
                  .select("id", "order_id", "quantity", "price_charged", "menu_item_id"))
     new_payments = numbered.select("order_id", F.to_date("request_time").alias("business_date"),
                                    F.col("payment_method").alias("method"),
