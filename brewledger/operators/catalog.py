@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import STOCK, strip_ws
@@ -204,8 +204,8 @@ def add_menu_items(t: Tables) -> DataFrame:
     given = F.col("target_id").isNotNull()
     # A given id is accepted at its first valid occurrence unless it exists already;
     # an automatic id taking it earlier is checked below.
-    first_valid = F.min(F.when(valid & given, F.col("seq"))).over(Window.partitionBy("target_id"))
-    r = r.withColumn("_first", first_valid)
+    firsts = r.where(valid & given).groupBy("target_id").agg(F.min("seq").alias("_first"))
+    r = r.join(firsts, "target_id", "left")
     given_ok = valid & given & F.col("_exists").isNull() & (F.col("_first") == F.col("seq"))
     r = r.withColumn("_given_ok", given_ok).withColumn("_auto", valid & ~given)
     base = next_id(t.menu_items)

@@ -10,14 +10,13 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
 
 from ..functions import rules
 from ..functions.columns import any_text_contains, category_of
 from ..sources.tables import Tables
 
 
-
 def _empty_names():
     return F.array().cast("array<string>")
 

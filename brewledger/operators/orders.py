@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules
@@ -199,9 +199,11 @@ def void_outcomes(t: Tables, actions: DataFrame | None = None, manager_ok: str |
         mgr = F.coalesce(F.col(manager_ok), F.lit(False))
     known = F.col("_order_date").isNotNull()
     passes = known & F.col("_stored").isNull() & mgr
-    per_order = Window.partitionBy("target_id")
-    first_ok = F.min(F.when(passes, F.col("seq"))).over(per_order)
-    j = j.withColumn("_first_ok", first_ok)
+    # The first passing request per order: a map-side-combined minimum joined back,
+    # so an order named by very many requests never gathers them in one task.
+    firsts = (j.where(passes & F.col("target_id").isNotNull()).groupBy("target_id")
+              .agg(F.min("seq").alias("_first_ok")))
+    j = j.join(firsts, "target_id", "left")
     reason = (F.when(~known, F.lit("unknown_order"))
               .when(F.col("_stored").isNotNull() | (F.col("_first_ok") < F.col("seq")), F.lit("already_voided"))
               .when(~mgr, F.lit("unknown_manager")))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import MONEY, money, ratio, week_start
+from ..functions.columns import MONEY, ratio, week_start
 from ..sources.tables import Tables
 from .common import distinct_lines, order_totals, units_per_item
 
