@@ -1,11 +1,16 @@
-"""Consecutive ids without a single-partition window.
+"""Consecutive ids and running values over a global order.
 
-A global ``row_number()`` pulls every row into one task. Instead the rows are
+A global ``row_number()`` pulls every row into one task. Large inputs are instead
 range-partitioned and sorted by the ordering key, each row's position inside its
 partition is read from ``monotonically_increasing_id`` (partition index in the
 upper bits, record number in the lower 33), the result is checkpointed so that the
 positions are fixed even if tasks are re-run, and a small table of per-partition
 counts gives each partition its offset.
+
+Inputs whose row count is at most ``small_rows`` (counted first) take one ordered
+window instead: one task over a bounded number of rows is cheaper than the sort,
+the checkpoint and the offset table, and the order is total, so a re-run gives the
+same numbers.
 """
 
 from __future__ import annotations
@@ -17,6 +22,9 @@ from pyspark.sql import functions as F
 
 _LOW_BITS = (1 << 33) - 1
 
+# Largest input numbered by a single ordered window.
+SMALL_ROWS = 1_000_000
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; lineage is cut there."""
@@ -33,12 +41,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def assign_dense_ids(df: DataFrame, order_by: Sequence[str | Column], start: int | Column,
-                     id_col: str = "id") -> DataFrame:
+                     id_col: str = "id", small_rows: int = SMALL_ROWS) -> DataFrame:
     """Number the rows start + 1, start + 2, ... in ``order_by`` order.
 
     ``order_by`` must order the rows totally (end it with a unique key). ``start``
     is an int or a column already present on ``df``.
     """
+    base = F.lit(start) if isinstance(start, int) else start
+    if df.count() <= small_rows:
+        rank = F.row_number().over(Window.orderBy(*order_by))
+        return df.withColumn(id_col, (base + rank).cast("bigint"))
     spark = df.sparkSession
     checkpoint_dir(spark)
     ordered = (df.orderBy(*order_by)
@@ -49,7 +61,6 @@ def assign_dense_ids(df: DataFrame, order_by: Sequence[str | Column], start: int
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition of the sort: a size bounded by the partition count.
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    base = F.lit(start) if isinstance(start, int) else start
     numbered = (ordered.join(F.broadcast(offsets), "_pid")
                 .withColumn(id_col, (base + F.col("_off")
                                      + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1).cast("bigint")))
@@ -58,7 +69,7 @@ def assign_dense_ids(df: DataFrame, order_by: Sequence[str | Column], start: int
 
 def running_before(df: DataFrame, order_by: Sequence[str | Column],
                    sums: dict[str, Column] | None = None,
-                   maxes: dict[str, Column] | None = None) -> DataFrame:
+                   maxes: dict[str, Column] | None = None, small_rows: int = SMALL_ROWS) -> DataFrame:
     """Add, per row, the sum and the maximum of expressions over all rows strictly
     before it in ``order_by`` order (a total order), without a global window.
 
@@ -69,6 +80,14 @@ def running_before(df: DataFrame, order_by: Sequence[str | Column],
     """
     sums = dict(sums or {})
     maxes = dict(maxes or {})
+    if df.count() <= small_rows:
+        prior = Window.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+        out = df
+        for n, e in sums.items():
+            out = out.withColumn(n, F.coalesce(F.sum(e).over(prior), F.lit(0)))
+        for n, e in maxes.items():
+            out = out.withColumn(n, F.max(e).over(prior))
+        return out
     checkpoint_dir(df.sparkSession)
     exprs = {f"_s_{n}": e for n, e in sums.items()} | {f"_m_{n}": e for n, e in maxes.items()}
     ordered = (df.select("*", *[e.alias(n) for n, e in exprs.items()]).orderBy(*order_by)

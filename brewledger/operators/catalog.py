@@ -139,8 +139,14 @@ def patch_stock(t: Tables) -> PatchedStock:
 def patch_inventory(t: Tables) -> DataFrame:
     """Every stock row after all patches, with its ingredient's patched details."""
     p = patch_stock(t)
-    ingr = p.ingredients.select(F.col("id").alias("ingredient_id"), "name", "unit", "availability")
-    return (p.inventory.join(ingr, "ingredient_id", "left")
+    return stock_with_details(p.inventory, p.ingredients)
+
+
+def stock_with_details(inventory: DataFrame, ingredients: DataFrame) -> DataFrame:
+    """Every stock row with its ingredient's name, unit and availability (NULL when
+    the ingredient does not exist)."""
+    ingr = ingredients.select(F.col("id").alias("ingredient_id"), "name", "unit", "availability")
+    return (inventory.join(ingr, "ingredient_id", "left")
             .select("id", "ingredient_id", "name", "unit", "availability", "quantity", "threshold")
             .orderBy("id"))
 
@@ -291,9 +297,14 @@ def patch_menu(t: Tables) -> PatchedMenu:
 def patch_menu_items(t: Tables) -> DataFrame:
     """Every menu item after all patches with its linked ingredient ids ascending."""
     p = patch_menu(t)
-    ids = (p.links.groupBy(F.col("menu_item_id").alias("id"))
+    return menu_ingredient_ids(p.menu_items, p.links)
+
+
+def menu_ingredient_ids(menu_items: DataFrame, links: DataFrame) -> DataFrame:
+    """Every menu item with its linked ingredient ids ascending, repeats kept."""
+    ids = (links.groupBy(F.col("menu_item_id").alias("id"))
            .agg(F.sort_array(F.collect_list("ingredient_id")).alias("ingredient_ids")))
-    return (p.menu_items.join(ids, "id", "left")
+    return (menu_items.join(ids, "id", "left")
             .select("id", "name", "price", "availability",
                     F.coalesce("ingredient_ids", F.array().cast("array<bigint>")).alias("ingredient_ids"))
             .orderBy("id"))

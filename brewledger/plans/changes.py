@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.ids import checkpoint_dir
 from ..operators import catalog, orders, register
 from ..sources.tables import Tables
 
@@ -61,7 +62,8 @@ def staff_state(t: Tables) -> StaffState:
     per_id = Window.partitionBy("target_id").orderBy("seq")
     ev = (ev.join(initial, "target_id", "left")
           .withColumn("_before", F.coalesce(F.lag("kind").over(per_id) == "upsert_employee",
-                                            F.col("_initial").isNotNull())))
+                                            F.col("_initial").isNotNull()))
+          )
     ups = ev.where(F.col("kind") == "upsert_employee")
     life = (ev.groupBy("target_id")
             .agg(F.max(F.struct("seq", "kind")).alias("_last"),
@@ -91,6 +93,13 @@ def staff_state(t: Tables) -> StaffState:
     return StaffState(employees, events, deletes, outcomes)
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Checkpoint a phase's result into the shared folder, so later phases start
+    from stored rows instead of re-running (and re-planning) the whole chain."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _cols():
     return ["seq", "kind", "target_id", "status", "reason"]
 
@@ -116,7 +125,8 @@ class ManagerChanges:
 
 def apply_manager_changes(t: Tables) -> ManagerChanges:
     """Apply every kind of console action in seq order; see the module notes."""
-    acts = t.manager_actions.dropDuplicates()
+    # The log and each kind's outcome feed several outputs; keep them once.
+    acts = _cut(t.manager_actions.dropDuplicates())
     t = t.replace(manager_actions=acts)
     outs = []
 
@@ -125,7 +135,7 @@ def apply_manager_changes(t: Tables) -> ManagerChanges:
     outs.append(staff.outcomes)
 
     # Ingredients: adds create ids; patches and deletes of an id before its add do nothing.
-    added = catalog.add_ingredients(t)
+    added = _cut(catalog.add_ingredients(t))
     outs.append(_outcome(added, "add_ingredient", None))
     ingredients, inventory = catalog.tables_after_add_ingredients(t, added)
     made = added.where(F.col("status") == "accepted").select(F.col("ingredient_id").alias("id"), "seq")
@@ -140,6 +150,8 @@ def apply_manager_changes(t: Tables) -> ManagerChanges:
     del_ok, del_early = _known_after(acts, "delete_ingredient", made)
     gone = catalog.remove_ingredients(t.replace(ingredients=stock.ingredients, inventory=stock.inventory,
                                                 manager_actions=del_ok))
+    gone = catalog.DeletedIngredients(gone.removed, _cut(gone.ingredients), _cut(gone.inventory),
+                                      _cut(gone.links))
     outs.append(_outcome(del_ok.join(gone.removed.where(F.col("table_name") == "ingredients")
                                      .select(F.col("id").alias("target_id")), "target_id", "left_semi"),
                          "delete_ingredient"))
@@ -150,13 +162,14 @@ def apply_manager_changes(t: Tables) -> ManagerChanges:
 
     # Menu: adds create ids; patches and retires act on items existing at their seq.
     t_menu = t.replace(ingredients=gone.ingredients, menu_item_ingredients=gone.links)
-    menu_added = catalog.add_menu_items(t_menu)
+    menu_added = _cut(catalog.add_menu_items(t_menu))
     outs.append(_outcome(menu_added, "add_menu_item", "id"))
-    menu_items, links = catalog.tables_after_add_menu_items(t_menu, menu_added)
+    menu_items, links = (_cut(x) for x in catalog.tables_after_add_menu_items(t_menu, menu_added))
     made_items = menu_added.where(F.col("status") == "accepted").select("id", "seq")
     mpatch_ok, mpatch_early = _known_after(acts, "patch_menu_item", made_items)
     patched = catalog.patch_menu(t_menu.replace(menu_items=menu_items, menu_item_ingredients=links,
                                                 manager_actions=mpatch_ok))
+    patched = catalog.PatchedMenu(patched.outcomes, _cut(patched.menu_items), _cut(patched.links))
     outs.append(_outcome(patched.outcomes, "patch_menu_item"))
     outs.append(_outcome(mpatch_early.withColumn("status", F.when(F.col("ingredient_text").isNotNull(),
                                                                   F.lit("rejected")).otherwise(F.lit("ignored")))
@@ -165,6 +178,7 @@ def apply_manager_changes(t: Tables) -> ManagerChanges:
     retire_ok, retire_early = _known_after(acts, "retire_menu_item", made_items)
     retired = catalog.retire_menu(t_menu.replace(menu_items=patched.menu_items, menu_item_ingredients=patched.links,
                                                  manager_actions=retire_ok))
+    retired = catalog.RetiredMenu(retired.outcomes, _cut(retired.menu_items), _cut(retired.links))
     outs.append(_outcome(retire_ok.join(retired.outcomes.select(F.col("id").alias("target_id"), "outcome"),
                                         "target_id", "left")
                          .withColumn("status", F.when(F.col("outcome").isNotNull(), F.lit("accepted"))
@@ -175,8 +189,8 @@ def apply_manager_changes(t: Tables) -> ManagerChanges:
     # Voids, with each manager's standing as of the void.
     void_reqs = acts.where(F.col("kind") == "void_order")
     checked = _manager_known_at(void_reqs, staff, t)
-    voided = orders.void_outcomes(t.replace(manager_actions=checked.drop("_e", "_initial")),
-                                  manager_ok="_manager_ok")
+    voided = _cut(orders.void_outcomes(t.replace(manager_actions=checked.drop("_e", "_initial")),
+                                       manager_ok="_manager_ok"))
     outs.append(_outcome(voided.withColumnRenamed("order_id", "target_id"), "void_order"))
 
     # Staff deletions clear references made before them, on orders and on voids.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import audit, carts, catalog, dashboard, inventory, menu, orders, register, sales
 from ..sources import ingest
 from ..sources.tables import Tables
-from . import reports
+from . import jobs, reports
 from ..streaming import intake, live
 from ..streaming.feeds import table_stream
 
@@ -213,7 +213,7 @@ def daily_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_day_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return register.apply_day_closes(_t(spark, data_dir))
+    return jobs.apply_day_closes(_t(spark, data_dir), jobs.fresh_dir(spark, "apply-day-closes"))
 
 
 def close_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,11 +239,11 @@ def price_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.place_orders(_t(spark, data_dir)).outcomes
+    return jobs.place_orders(_t(spark, data_dir), jobs.fresh_dir(spark, "place-orders"))
 
 
 def void_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.void_orders(_t(spark, data_dir))
+    return jobs.void_orders(_t(spark, data_dir), jobs.fresh_dir(spark, "void-orders"))
 
 
 # Carts
@@ -279,45 +279,45 @@ def recipe_links_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def add_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.add_ingredients(_t(spark, data_dir))
+    return jobs.add_ingredients(_t(spark, data_dir), jobs.fresh_dir(spark, "add-ingredients"))
 
 
 def patch_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.patch_inventory(_t(spark, data_dir))
+    return jobs.patch_inventory(_t(spark, data_dir), jobs.fresh_dir(spark, "patch-inventory"))
 
 
 def delete_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.delete_ingredients(_t(spark, data_dir))
+    return jobs.delete_ingredients(_t(spark, data_dir), jobs.fresh_dir(spark, "delete-ingredients"))
 
 
 def add_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.add_menu_items(_t(spark, data_dir)).drop("recipe")
+    return jobs.add_menu_items(_t(spark, data_dir), jobs.fresh_dir(spark, "add-menu-items"))
 
 
 def patch_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.patch_menu_items(_t(spark, data_dir))
+    return jobs.patch_menu_items(_t(spark, data_dir), jobs.fresh_dir(spark, "patch-menu-items"))
 
 
 def retire_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.retire_menu_items(_t(spark, data_dir))
+    return jobs.retire_menu_items(_t(spark, data_dir), jobs.fresh_dir(spark, "retire-menu-items"))
 
 
 def insert_missing_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.insert_missing_menu_items(_t(spark, data_dir))
+    return jobs.insert_missing_menu_items(_t(spark, data_dir), jobs.fresh_dir(spark, "insert-missing-menu-items"))
 
 
 def upsert_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.upsert_employees(_t(spark, data_dir))
+    return jobs.upsert_employees(_t(spark, data_dir), jobs.fresh_dir(spark, "upsert-employees"))
 
 
 def delete_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.delete_employees(_t(spark, data_dir))
+    return jobs.delete_employees(_t(spark, data_dir), jobs.fresh_dir(spark, "delete-employees"))
 
 
 def backfill_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default payments stamped at midnight after the latest order."""
     t = _t(spark, data_dir)
-    return catalog.backfill_payments(t, _day_after_last_order(t))
+    return jobs.backfill_payments(t, jobs.fresh_dir(spark, "backfill-payments"), _day_after_last_order(t))
 
 
 def _day_after_last_order(t: Tables):
@@ -332,11 +332,11 @@ def _day_after_last_order(t: Tables):
 # Nested reports
 
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.dashboard_report(_t(spark, data_dir))
+    return jobs.dashboard_report(_t(spark, data_dir), jobs.fresh_dir(spark, "dashboard-report"))
 
 
 def sales_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.sales_summary_report(_t(spark, data_dir))
+    return jobs.sales_summary_report(_t(spark, data_dir), jobs.fresh_dir(spark, "sales-summary-report"))
 
 
 # Loading and auditing
@@ -406,7 +406,12 @@ def stream_order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_manager_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of every console log row, with all kinds applied in seq order."""
+    """The outcome of every console log row, with all kinds applied in seq order;
+    the changed tables are written to a new folder."""
     from .changes import apply_manager_changes as run
+    from .changes import write_manager_changes
 
-    return run(_t(spark, data_dir)).outcomes
+    result = run(_t(spark, data_dir))
+    out = jobs.fresh_dir(spark, "manager-changes")
+    write_manager_changes(result, out)
+    return spark.read.parquet(f"{out}/outcomes")
\ No newline at end of file
