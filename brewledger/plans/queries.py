@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import audit, carts, catalog, dashboard, inventory, menu, orders, register, sales
+from ..operators import audit, carts, catalog, dashboard, insights, inventory, menu, orders, register, sales
 from ..sources import ingest
 from ..sources.tables import Tables
 from . import jobs, reports
@@ -414,4 +414,17 @@ def apply_manager_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     result = run(_t(spark, data_dir))
     out = jobs.fresh_dir(spark, "manager-changes")
     write_manager_changes(result, out)
-    return spark.read.parquet(f"{out}/outcomes")
\ No newline at end of file
+    return spark.read.parquet(f"{out}/outcomes")
+
+# Reconciliation
+
+def item_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.item_price_drift(_t(spark, data_dir))
+
+
+def cashier_void_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.cashier_void_rate(_t(spark, data_dir))
+
+
+def unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.unpaid_orders(_t(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from brewledger.operators import audit, catalog, dashboard, inventory, menu, orders, register, sales
+from brewledger.operators import audit, catalog, dashboard, insights, inventory, menu, orders, register, sales
 from brewledger.plans import queries as Q
 
 from .compare import duckdb_rows, same_rows
@@ -73,6 +73,9 @@ CASES = [
     (Q.z_preview, register.Z_PREVIEW_SQL, True),
     (Q.category_share, dashboard.CATEGORY_SHARE_SQL, True),
     (Q.audit_constraints, audit.AUDIT_CONSTRAINTS_SQL, False),
+    (Q.item_price_drift, insights.ITEM_PRICE_DRIFT_SQL, True),
+    (Q.cashier_void_rate, insights.CASHIER_VOID_RATE_SQL, True),
+    (Q.unpaid_orders, insights.UNPAID_ORDERS_SQL, True),
 ]
 
 
