@@ -230,12 +230,27 @@ def apply_manager_changes(t: Tables) -> ManagerChanges:
     return ManagerChanges(outcomes.orderBy("seq"), tables)
 
 
-CHANGED_TABLES = ("employees", "ingredients", "inventory", "menu_items", "menu_item_ingredients", "pos_orders",
-                  "order_voids", "report_daily_totals")
+CATALOGUE_OUTPUTS = ("employees", "ingredients", "inventory", "menu_items", "menu_item_ingredients",
+                     "report_daily_totals")
 
 
-def write_manager_changes(result: ManagerChanges, out_dir: str) -> None:
-    """Write the outcome log and every changed table under ``out_dir``."""
+def write_manager_changes(result: ManagerChanges, base: Tables, out_dir: str) -> None:
+    """Write the outcome log and the changed tables under ``out_dir``: catalogue and
+    register tables whole; for orders and voids only the new or changed rows."""
+    from .jobs import report_rows, write_deltas, write_tables
+
     result.outcomes.write.mode("overwrite").parquet(os.path.join(out_dir, "outcomes"))
-    for name in CHANGED_TABLES:
-        result.tables[name].write.mode("overwrite").parquet(os.path.join(out_dir, f"{name}.parquet"))
+    whole = {name: result.tables[name] for name in CATALOGUE_OUTPUTS}
+    whole["report_daily_totals"] = report_rows(whole["report_daily_totals"])
+    write_tables(out_dir, whole)
+    # Staff deletions only ever clear a cashier or a manager: those rows changed.
+    had_cashier = base.pos_orders.where(F.col("cashier").isNotNull()).select("id")
+    orders_changed = (result.tables["pos_orders"].where(F.col("cashier").isNull())
+                      .join(had_cashier, "id", "left_semi"))
+    stored = base.order_voids.select("order_id")
+    had_manager = base.order_voids.where(F.col("manager_id").isNotNull()).select("order_id")
+    voids_new = result.tables["order_voids"].join(stored, "order_id", "left_anti")
+    voids_changed = (result.tables["order_voids"].where(F.col("manager_id").isNull())
+                     .join(had_manager, "order_id", "left_semi"))
+    write_deltas(out_dir, appends={"order_voids": voids_new},
+                 updates={"pos_orders": orders_changed, "order_voids": voids_changed})

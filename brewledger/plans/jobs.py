@@ -1,11 +1,12 @@
 """Jobs that change the shop's tables and write the result.
 
-Each job computes its outcome, then writes every table it changes, plus its
-refused requests, into ``out_dir`` as ``<table>.parquet`` folders. The output
-folder is itself a table folder: ``Tables.load(spark, out_dir)`` reads the new
-snapshot, with unchanged tables taken from the input. Nothing is written over the
-input, so a failed job leaves the previous snapshot intact and can simply be run
-again into a new folder.
+Each job computes its outcome and writes what it changes into ``out_dir``; nothing
+is written over the input, so a failed job leaves the previous snapshot intact and
+can be run again into a new folder. Catalogue-sized tables are written whole as
+``<table>.parquet``. Fact tables, which grow with the business, are never
+rewritten to record a few rows: new rows go to ``append/<table>.parquet`` and rows
+that replace stored ones (same first column) to ``update/<table>.parquet``.
+:func:`after` overlays a job's output on the snapshot it read.
 """
 
 from __future__ import annotations
@@ -40,29 +41,69 @@ def write_tables(out_dir: str, frames: dict[str, DataFrame]) -> list[str]:
     return list(frames)
 
 
+def write_deltas(out_dir: str, appends: dict[str, DataFrame] | None = None,
+                 updates: dict[str, DataFrame] | None = None) -> None:
+    """Write appended rows and keyed replacements of fact tables."""
+    if appends:
+        write_tables(os.path.join(out_dir, "append"), appends)
+    if updates:
+        write_tables(os.path.join(out_dir, "update"), updates)
+
+
+def _read_if_written(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(folder, f"{name}.parquet"))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+
+
+def after(t: Tables, out_dir: str) -> Tables:
+    """The tables after a job: whole tables it wrote replace the input's; its
+    appended rows are added; its updates replace stored rows with the same key."""
+    spark = t.spark
+    frames = {}
+    for name, schema in SCHEMAS.items():
+        df = _read_if_written(spark, out_dir, name) or t[name]
+        upd = _read_if_written(spark, os.path.join(out_dir, "update"), name)
+        if upd is not None:
+            key = schema.fields[0].name
+            df = df.join(upd.select(key), key, "left_anti").unionByName(upd)
+        app = _read_if_written(spark, os.path.join(out_dir, "append"), name)
+        if app is not None:
+            df = df.unionByName(app)
+        frames[name] = df
+    return t.replace(**frames)
+
+
 def snapshot(t: Tables, out_dir: str, written: list[str]) -> Tables:
-    """The tables after a job: the written ones read back from ``out_dir``, the
-    rest as before."""
-    after = Tables.load(t.spark, out_dir)
-    return t.replace(**{name: after[name] for name in written if name in SCHEMAS})
+    """The tables after a job that wrote whole tables: those read back from
+    ``out_dir``, the rest as before."""
+    loaded = Tables.load(t.spark, out_dir)
+    return t.replace(**{name: loaded[name] for name in written if name in SCHEMAS})
 
 
 def place_orders(t: Tables, out_dir: str, requests: DataFrame | None = None) -> DataFrame:
-    """Place a batch of requests: headers, lines and payments appended (a new order's
-    payment replaces a stored one), stock lowered, refusals written. Returns one
-    outcome per request, read back from what was written."""
+    """Place a batch of requests: new headers and lines appended, each new order's
+    payment inserted or replacing a stored one, stock lowered (the stock table is
+    catalogue-sized and written whole), refusals written. Returns one outcome per
+    request, read back from what was written."""
     result = orders.place_orders(t, requests)
-    write_tables(out_dir, {"outcomes": result.outcomes, "rejects": result.rejects})
-    write_tables(out_dir, {"pos_orders": result.orders, "order_items": result.order_items,
-                           "order_payments": result.order_payments, "inventory": result.inventory})
+    write_tables(out_dir, {"outcomes": result.outcomes, "rejects": result.rejects, "inventory": result.inventory})
+    write_deltas(out_dir, appends={"pos_orders": result.new_orders, "order_items": result.new_lines},
+                 updates={"order_payments": result.new_payments})
     return t.spark.read.parquet(os.path.join(out_dir, "outcomes.parquet"))
 
 
 def void_orders(t: Tables, out_dir: str) -> DataFrame:
-    """Record accepted voids (manager as given) and write the refused requests."""
+    """Append accepted voids (manager as given) and write the refused requests."""
     out = orders.void_outcomes(t)
-    write_tables(out_dir, {"order_voids": orders.voids_after(t, out),
-                           "rejects": out.where(F.col("status") == "rejected")})
+    write_tables(out_dir, {"rejects": out.where(F.col("status") == "rejected")})
+    write_deltas(out_dir, appends={"order_voids": out.where(F.col("status") == "accepted")
+                                   .select("order_id", "business_date", "voided_at", "manager_id")})
     return out.drop("manager_id")
 
 
@@ -70,13 +111,7 @@ def apply_day_closes(t: Tables, out_dir: str) -> DataFrame:
     """Store each closed day's totals (upserted by date), keep the close archive
     (reopened dates lose theirs) and write refused actions."""
     state = register.apply_day_closes(t)
-    zero = F.lit(0).cast("decimal(12,2)")
-    totals = state.select(
-        "business_date", "sales", zero.alias("returns_amount"), F.lit(0).cast("bigint").alias("returns_count"),
-        "voids", F.lit(0).cast("bigint").alias("discards"), "cash_payments", "card_payments", "other_payments",
-        "tax", "total_cash", zero.alias("discounts"), zero.alias("service_charges"),
-        F.col("closed").alias("z_generated"), F.col("closed_at").alias("z_generated_at"),
-        F.col("signature").alias("z_signature"))
+    totals = report_rows(state)
     stored = t["report_daily_totals"].join(totals.select("business_date"), "business_date", "left_anti")
     existing_archive = t["z_report_archive"]
     start = existing_archive.agg(F.max("id")).first()[0] or 0
@@ -89,6 +124,18 @@ def apply_day_closes(t: Tables, out_dir: str) -> DataFrame:
     return state
 
 
+def report_rows(state: DataFrame) -> DataFrame:
+    """Stored daily-totals rows from the close state per date; returns, discards,
+    discounts and service charges are not tracked and stored as 0."""
+    zero = F.lit(0).cast("decimal(12,2)")
+    return state.select(
+        "business_date", "sales", zero.alias("returns_amount"), F.lit(0).cast("bigint").alias("returns_count"),
+        "voids", F.lit(0).cast("bigint").alias("discards"), "cash_payments", "card_payments", "other_payments",
+        "tax", "total_cash", zero.alias("discounts"), zero.alias("service_charges"),
+        F.col("closed").alias("z_generated"), F.col("closed_at").alias("z_generated_at"),
+        F.col("signature").alias("z_signature"))
+
+
 def add_ingredients(t: Tables, out_dir: str) -> DataFrame:
     out = catalog.add_ingredients(t)
     ingredients, inventory = catalog.tables_after_add_ingredients(t, out)
@@ -140,7 +187,14 @@ def upsert_employees(t: Tables, out_dir: str) -> DataFrame:
 
 def delete_employees(t: Tables, out_dir: str) -> DataFrame:
     d = catalog.remove_staff(t)
-    write_tables(out_dir, {"employees": d.employees, "pos_orders": d.orders, "order_voids": d.order_voids})
+    write_tables(out_dir, {"employees": d.employees})
+    # Only the orders and voids that referenced a deleted employee are rewritten.
+    changed_orders = d.orders.join(d.changes.where(F.col("table_name") == "pos_orders").select("id"), "id",
+                                   "left_semi")
+    changed_voids = d.order_voids.join(
+        d.changes.where(F.col("table_name") == "order_voids").select(F.col("id").alias("order_id")), "order_id",
+        "left_semi")
+    write_deltas(out_dir, updates={"pos_orders": changed_orders, "order_voids": changed_voids})
     return d.changes.orderBy("table_name", "id")
 
 

@@ -411,9 +411,10 @@ def apply_manager_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     from .changes import apply_manager_changes as run
     from .changes import write_manager_changes
 
-    result = run(_t(spark, data_dir))
+    t = _t(spark, data_dir)
+    result = run(t)
     out = jobs.fresh_dir(spark, "manager-changes")
-    write_manager_changes(result, out)
+    write_manager_changes(result, t, out)
     return spark.read.parquet(f"{out}/outcomes")
 
 # Reconciliation
