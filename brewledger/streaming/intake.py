@@ -21,9 +21,10 @@ from ..functions.ids import next_id
 from ..operators.inventory import apply_depletion, usage_per_ingredient
 from ..operators.orders import OUTCOME_COLUMNS, place_orders
 from ..sources.tables import Tables
-from .feeds import start
+from ..sources.schemas import SCHEMAS
+from .feeds import Versions, start
 
-OUTPUTS = ("outcomes", "orders", "order_items", "order_payments", "rejects")
+OUTPUTS = ("outcomes", "orders", "order_items", "order_payments", "rejects", "inventory")
 
 
 def _earlier(spark: SparkSession, out_dir: str, name: str, batch_id: int) -> DataFrame | None:
@@ -43,6 +44,7 @@ def stream_order_intake(requests: DataFrame, t: Tables, out_dir: str, checkpoint
     spark = requests.sparkSession
     base_order = next_id(t.pos_orders)
     base_line = next_id(t.order_items)
+    stock = Versions(spark, os.path.join(out_dir, "inventory"), SCHEMAS["inventory"])
 
     def place_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -62,6 +64,13 @@ def stream_order_intake(requests: DataFrame, t: Tables, out_dir: str, checkpoint
                   "rejects": result.rejects}
         for name, df in frames.items():
             df.write.mode("overwrite").parquet(os.path.join(out_dir, name, f"batch={batch_id}"))
+        # Stock after this batch: the previous version (or the opening stock) lowered
+        # by the lines just written.
+        lines = spark.read.parquet(os.path.join(out_dir, "order_items", f"batch={batch_id}"))
+        units = lines.groupBy("menu_item_id").agg(F.sum("quantity").alias("units"))
+        prior = stock.latest(before=batch_id)
+        before = t.inventory if prior.isEmpty() else prior
+        stock.write(apply_depletion(before, usage_per_ingredient(units, t.menu_item_ingredients)), batch_id)
         batch.unpersist()
 
     return start(requests, place_batch, checkpoint, trigger=trigger)
@@ -80,8 +89,7 @@ def intake_tables(spark: SparkSession, out_dir: str, t: Tables) -> Tables:
         return spark.read.parquet(os.path.join(out_dir, name)).drop("batch")
 
     new_orders, new_lines, new_pays = read("orders"), read("order_items"), read("order_payments")
-    units = new_lines.groupBy("menu_item_id").agg(F.sum("quantity").alias("units"))
-    stock = apply_depletion(t.inventory, usage_per_ingredient(units, t.menu_item_ingredients))
+    stock = Versions(spark, os.path.join(out_dir, "inventory"), SCHEMAS["inventory"]).latest()
     pays = t.order_payments.join(new_pays.select("order_id"), "order_id", "left_anti").unionByName(new_pays)
     return t.replace(pos_orders=t.pos_orders.unionByName(new_orders),
                      order_items=t.order_items.unionByName(new_lines), order_payments=pays, inventory=stock)

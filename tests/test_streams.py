@@ -155,6 +155,9 @@ def test_order_intake_stream_matches_batch_placement(spark, small, work):
     cols = [c for c in got.columns if c != "order_id"]
     ok, why = same_rows(got.select(*cols).collect(), want.select(*cols).collect())
     assert ok, why
+    # Stock after the stream equals stock after placing the whole feed at once.
+    stock = intake.intake_tables(spark, out, t).inventory
+    assert sorted(map(tuple, stock.collect())) == sorted(map(tuple, batch_orders.place_orders(t).inventory.collect()))
     # Ids are dense and follow arrival order.
     reqs = batch_orders.collapse_requests(t.order_requests).select("request_id", "received_at")
     accepted = got.where(F.col("status") == "accepted").join(reqs, "request_id")
