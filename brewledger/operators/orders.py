@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.columns import MONEY12, entry_order_source, entry_payment_method, tax_of
-from ..functions.ids import next_id, running_before
+from ..functions.ids import checkpoint_dir, next_id, running_before
 from ..sources.tables import Tables
 from .inventory import apply_depletion, usage_per_ingredient
 
@@ -134,6 +134,10 @@ def place_orders(t: Tables, requests: DataFrame | None = None, tax_rate: Decimal
     numbered = (ranked.withColumn("order_id", (F.lit(base) + F.col("_orders_before") + 1).cast("bigint"))
                 .withColumn("_first_line", F.lit(lbase) + F.col("_lines_before"))
                 .drop("_orders_before", "_lines_before"))
+    # Outcomes, headers, lines, payments and stock all derive from the numbered
+    # requests: store them once so every output sees the same rows.
+    checkpoint_dir(numbered.sparkSession)
+    numbered = numbered.checkpoint(eager=True)
     rejected = checked.where(F.col("reason").isNotNull())
 
     outcomes = (numbered.select("request_id", F.lit("accepted").alias("status"),

@@ -41,6 +41,12 @@ def write_tables(out_dir: str, frames: dict[str, DataFrame]) -> list[str]:
     return list(frames)
 
 
+def once(df: DataFrame) -> DataFrame:
+    """Store a result that several outputs read, so it is computed once."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def write_deltas(out_dir: str, appends: dict[str, DataFrame] | None = None,
                  updates: dict[str, DataFrame] | None = None) -> None:
     """Write appended rows and keyed replacements of fact tables."""
@@ -100,7 +106,7 @@ def place_orders(t: Tables, out_dir: str, requests: DataFrame | None = None) ->
 
 def void_orders(t: Tables, out_dir: str) -> DataFrame:
     """Append accepted voids (manager as given) and write the refused requests."""
-    out = orders.void_outcomes(t)
+    out = once(orders.void_outcomes(t))
     write_tables(out_dir, {"rejects": out.where(F.col("status") == "rejected")})
     write_deltas(out_dir, appends={"order_voids": out.where(F.col("status") == "accepted")
                                    .select("order_id", "business_date", "voided_at", "manager_id")})
@@ -110,7 +116,7 @@ def void_orders(t: Tables, out_dir: str) -> DataFrame:
 def apply_day_closes(t: Tables, out_dir: str) -> DataFrame:
     """Store each closed day's totals (upserted by date), keep the close archive
     (reopened dates lose theirs) and write refused actions."""
-    state = register.apply_day_closes(t)
+    state = once(register.apply_day_closes(t))
     totals = report_rows(state)
     stored = t["report_daily_totals"].join(totals.select("business_date"), "business_date", "left_anti")
     existing_archive = t["z_report_archive"]
@@ -137,7 +143,7 @@ def report_rows(state: DataFrame) -> DataFrame:
 
 
 def add_ingredients(t: Tables, out_dir: str) -> DataFrame:
-    out = catalog.add_ingredients(t)
+    out = once(catalog.add_ingredients(t))
     ingredients, inventory = catalog.tables_after_add_ingredients(t, out)
     write_tables(out_dir, {"ingredients": ingredients, "inventory": inventory,
                            "rejects": out.where(F.col("status") == "rejected")})
@@ -159,7 +165,7 @@ def delete_ingredients(t: Tables, out_dir: str) -> DataFrame:
 
 
 def add_menu_items(t: Tables, out_dir: str) -> DataFrame:
-    out = catalog.add_menu_items(t)
+    out = once(catalog.add_menu_items(t))
     menu, links = catalog.tables_after_add_menu_items(t, out)
     write_tables(out_dir, {"menu_items": menu, "menu_item_ingredients": links,
                            "rejects": out.where(F.col("status") == "rejected").drop("recipe")})
@@ -210,13 +216,13 @@ def insert_missing_menu_items(t: Tables, out_dir: str) -> DataFrame:
 
 def dashboard_report(t: Tables, out_dir: str) -> DataFrame:
     """Build the dashboard and write it as one JSON document."""
-    report = reports.dashboard_report(t)
+    report = once(reports.dashboard_report(t))
     reports.write_json_document(report, os.path.join(out_dir, "dashboard.json"))
     return report
 
 
 def sales_summary_report(t: Tables, out_dir: str) -> DataFrame:
     """Build the sales summary and write it as one JSON document."""
-    report = reports.sales_summary_report(t)
+    report = once(reports.sales_summary_report(t))
     reports.write_json_document(report, os.path.join(out_dir, "sales_summary.json"))
     return report
