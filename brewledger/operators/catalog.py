@@ -469,7 +469,7 @@ def backfill_payments(t: Tables, now: datetime) -> DataFrame:
                .select(F.col("id").alias("order_id"), F.to_date("order_time").alias("business_date"),
                        F.when(F.col("id") % 4 == 0, F.lit("CARD")).otherwise(F.lit("CASH")).alias("method"),
                        F.col("total_amount").cast("decimal(12,2)").alias("amount"),
-                       F.lit(now).cast("timestamp_ntz").alias("created_at")))
+                       F.to_timestamp_ntz(F.lit(now.isoformat(sep=" "))).alias("created_at")))
     return existing.unionByName(missing)
 
 
