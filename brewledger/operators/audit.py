@@ -2,7 +2,7 @@
 checks, verified on tables that Spark's file readers do not enforce.
 
 Every rule is a set operation: duplicate keys are a grouped count, orphans are
-anti-joins on the reference, and row checks are one filter pass per table. The
+anti-joins on the referenced key, and row checks are one filter pass per table. The
 violating rows themselves can be written to a quarantine folder, partitioned by
 table and rule, for repair.
 """

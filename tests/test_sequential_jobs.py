@@ -48,7 +48,7 @@ def _opts(c):
 
 
 def replay_by_hand(events):
-    """Reference replay: each cart's lines as an ordered list of [key, qty]."""
+    """Plain replay: each cart's lines as an ordered list of [key, qty]."""
     by_cart = {}
     for e in sorted(events, key=lambda e: (e["cart_id"], e["seq"])):
         by_cart.setdefault(e["cart_id"], {})
