@@ -171,6 +171,21 @@ def merge_cart_lines(t: Tables) -> DataFrame:
                     F.col("quantity").cast("bigint").alias("quantity")))
 
 
+MERGE_CART_LINES_SQL = """
+WITH a AS (SELECT * EXCLUDE (rn) FROM (
+             SELECT *, row_number() OVER (PARTITION BY cart_id, seq) AS rn FROM cart_events WHERE action = 'add')
+           WHERE rn = 1),
+k AS (SELECT cart_id, menu_item_id, quantity,
+             CASE WHEN customization IS NULL THEN NULL
+                  ELSE struct_pack(size := customization.size, temperature := customization.temperature,
+                                   sweetness := customization.sweetness, ice := customization.ice,
+                                   toppings := list_sort(customization.toppings)) END AS customization
+      FROM a)
+SELECT cart_id, menu_item_id, customization, CAST(sum(quantity) AS BIGINT) AS quantity
+FROM k GROUP BY cart_id, menu_item_id, customization
+"""
+
+
 def _price_map(prices: dict) -> F.Column:
     pairs = []
     for k, v in prices.items():

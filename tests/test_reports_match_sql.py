@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from brewledger.operators import audit, catalog, dashboard, insights, inventory, menu, orders, register, sales
+from brewledger.operators import audit, carts, catalog, dashboard, insights, inventory, menu, orders, register, sales
 from brewledger.plans import queries as Q
 
 from .compare import duckdb_rows, same_rows
@@ -76,6 +76,7 @@ CASES = [
     (Q.item_price_drift, insights.ITEM_PRICE_DRIFT_SQL, True),
     (Q.cashier_void_rate, insights.CASHIER_VOID_RATE_SQL, True),
     (Q.unpaid_orders, insights.UNPAID_ORDERS_SQL, True),
+    (Q.merge_cart_lines, carts.MERGE_CART_LINES_SQL, False),
 ]
 
 

@@ -395,3 +395,34 @@ def test_running_values_match_prefix_scan(spark):
             s += x
             if y is not None:
                 m = y if m is None else max(m, y)
+
+
+def test_cart_totals_match_hand_pricing(spark):
+    from decimal import ROUND_HALF_UP
+
+    from brewledger.functions import rules
+
+    t = Tables.load(spark, os.path.join(data_root(), "sf0.001"))
+    lines = replay_by_hand([r.asDict(True) for r in t.cart_events.collect()])
+    price = {r.id: r.price for r in t.menu_items.collect()}
+    want = {}
+    for cart, source, item, opts, qty, _ in lines:
+        base = price.get(item)
+        if base is None:
+            unit = None
+        elif source != "kiosk" or opts is None:
+            unit = base
+        else:
+            size, _, _, _, tops = opts
+            unit = base + rules.SIZE_PRICES.get(size, Decimal("0")) + sum(
+                (rules.TOPPING_PRICES.get(x, Decimal("0")) for x in (tops or ())), Decimal("0"))
+        sub = want.setdefault(cart, [source, Decimal("0.00")])
+        if unit is not None:
+            sub[1] += unit * qty
+    got = {r.cart_id: (r.source, r.subtotal, r.tax, r.total) for r in carts.cart_totals(t).collect()}
+    expect = {}
+    for cart, (source, sub) in want.items():
+        tax = (sub * rules.TAX_RATE).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) if source == "kiosk" \
+            else Decimal("0.00")
+        expect[cart] = (source, sub.quantize(Decimal("0.01")), tax, (sub + tax).quantize(Decimal("0.01")))
+    assert got == expect
