@@ -1,6 +1,6 @@
-"""A five-order shop with worked results: each case pins one rule (the sales basis,
-gross against net, elapsed days, repeated recipe links, the cash top-up, half-up
-tax, soft and hard deletes)."""
+"""A five-order shop, made up for the test, with worked results: each case pins one
+rule (the sales basis, gross against net, elapsed days, repeated recipe links, the
+cash top-up, half-up tax, soft and hard deletes)."""
 
 from __future__ import annotations
 

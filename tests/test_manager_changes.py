@@ -15,6 +15,7 @@ T = dt.datetime(2025, 1, 6, 12, 0)
 
 
 def test_interleaved_log(spark):
+    # A small shop and console log made up for the test.
     frames = {
         "employees": spark.createDataFrame([(1, "Manager", "All", "All"), (2, "Cashier", None, None)],
                                            SCHEMAS["employees"]),

@@ -124,6 +124,7 @@ def _opt(size="Medium", tops=("Boba",), sweet="100%"):
 
 
 def odd_cart_events(spark):
+    """Cart events made up for the test, covering every action and odd input."""
     t = dt.datetime(2025, 1, 1, 12, 0)
     e = []
 
