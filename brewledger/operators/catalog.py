@@ -184,7 +184,17 @@ def delete_ingredients(t: Tables) -> DataFrame:
 
 # Menu items
 
-def add_menu_items(t: Tables) -> DataFrame:
+def _unknown_recipe_seqs(reqs: DataFrame, t: Tables, bad_recipes: DataFrame | None) -> DataFrame:
+    """Requests (by seq) naming an ingredient that does not exist: against the
+    ingredients table, or as given by ``bad_recipes`` (a column of seqs)."""
+    if bad_recipes is not None:
+        return bad_recipes.select("seq").distinct().withColumn("_bad_ing", F.lit(True))
+    known_ingr = t.ingredients.select(F.col("id").alias("_ing"))
+    return (reqs.select("seq", F.explode("_recipe").alias("_ing"))
+            .join(known_ingr, "_ing", "left_anti").select("seq").distinct().withColumn("_bad_ing", F.lit(True)))
+
+
+def add_menu_items(t: Tables, bad_recipes: DataFrame | None = None) -> DataFrame:
     """New menu items with their recipes, in seq order.
 
     Refusals, first one wins: 'missing_name', 'bad_price' (NULL or below 0),
@@ -198,9 +208,7 @@ def add_menu_items(t: Tables) -> DataFrame:
     reqs = requests_of(t.manager_actions, "add_menu_item").withColumn(
         "_recipe", F.when(F.col("ingredient_text").isNull(), F.array().cast("array<bigint>"))
         .otherwise(parse_recipe_text("ingredient_text")))
-    known_ingr = t.ingredients.select(F.col("id").alias("_ing"))
-    unknown = (reqs.select("seq", F.explode("_recipe").alias("_ing"))
-               .join(known_ingr, "_ing", "left_anti").select("seq").distinct().withColumn("_bad_ing", F.lit(True)))
+    unknown = _unknown_recipe_seqs(reqs, t, bad_recipes)
     existing = t.menu_items.select(F.col("id").alias("target_id")).withColumn("_exists", F.lit(True))
     r = reqs.join(unknown, "seq", "left").join(existing, "target_id", "left")
     static_reason = (F.when(F.col("name").isNull(), F.lit("missing_name"))
@@ -259,15 +267,13 @@ class PatchedMenu:
     links: DataFrame
 
 
-def patch_menu(t: Tables) -> PatchedMenu:
+def patch_menu(t: Tables, bad_recipes: DataFrame | None = None) -> PatchedMenu:
     """Apply menu patches in seq order: 'bad_price', 'unknown_item' (missing item
     with recipe text) and 'unknown_ingredient' are refused; otherwise non-NULL
     fields replace and recipe text replaces the item's links."""
     reqs = requests_of(t.manager_actions, "patch_menu_item").withColumn(
         "_recipe", F.when(F.col("ingredient_text").isNotNull(), parse_recipe_text("ingredient_text")))
-    known_ingr = t.ingredients.select(F.col("id").alias("_ing"))
-    unknown = (reqs.select("seq", F.explode("_recipe").alias("_ing"))
-               .join(known_ingr, "_ing", "left_anti").select("seq").distinct().withColumn("_bad_ing", F.lit(True)))
+    unknown = _unknown_recipe_seqs(reqs, t, bad_recipes)
     existing = t.menu_items.select(F.col("id").alias("target_id")).withColumn("_exists", F.lit(True))
     r = reqs.join(unknown, "seq", "left").join(existing, "target_id", "left")
     reason = (F.when(F.col("price") < 0, F.lit("bad_price"))

@@ -117,6 +117,23 @@ def _manager_known_at(voids: DataFrame, staff: StaffState, t: Tables) -> DataFra
                         .otherwise(F.col("_initial").isNotNull())))
 
 
+def _recipes_unknown_at_seq(acts: DataFrame, initial: DataFrame, created: DataFrame,
+                            deletes: DataFrame) -> DataFrame:
+    """Seqs of menu adds and patches whose recipe names an ingredient that does not
+    exist at that seq: neither in the table nor added earlier, or deleted earlier."""
+    recipes = (acts.where(F.col("kind").isin("add_menu_item", "patch_menu_item")
+                          & F.col("ingredient_text").isNotNull())
+               .select("seq", F.explode(catalog.parse_recipe_text("ingredient_text")).alias("_ing")))
+    born = (initial.select(F.col("id").alias("_ing"), F.lit(-1).cast("bigint").alias("_born"))
+            .unionByName(created.select(F.col("id").alias("_ing"), F.col("seq").alias("_born"))))
+    died = deletes.groupBy(F.col("target_id").alias("_ing")).agg(F.min("seq").alias("_died"))
+    life = born.join(died, "_ing", "left")
+    checked = recipes.join(life, "_ing", "left")
+    alive = (F.col("_born").isNotNull() & (F.col("_born") < F.col("seq"))
+             & (F.col("_died").isNull() | (F.col("_died") > F.col("seq"))))
+    return checked.where(~alive).select("seq").distinct()
+
+
 @dataclass
 class ManagerChanges:
     outcomes: DataFrame
@@ -160,15 +177,20 @@ def apply_manager_changes(t: Tables) -> ManagerChanges:
                          .withColumn("status", F.lit("ignored")), "delete_ingredient"))
     outs.append(_outcome(del_early.withColumn("status", F.lit("ignored")), "delete_ingredient"))
 
-    # Menu: adds create ids; patches and retires act on items existing at their seq.
+    # Menu: adds create ids; patches and retires act on items existing at their seq,
+    # and a recipe may name only ingredients that exist at that seq.
+    bad_recipes = _recipes_unknown_at_seq(acts, t.ingredients, made,
+                                          del_ok.join(gone.removed.where(F.col("table_name") == "ingredients")
+                                                      .select(F.col("id").alias("target_id")), "target_id",
+                                                      "left_semi"))
     t_menu = t.replace(ingredients=gone.ingredients, menu_item_ingredients=gone.links)
-    menu_added = _cut(catalog.add_menu_items(t_menu))
+    menu_added = _cut(catalog.add_menu_items(t_menu, bad_recipes))
     outs.append(_outcome(menu_added, "add_menu_item", "id"))
     menu_items, links = (_cut(x) for x in catalog.tables_after_add_menu_items(t_menu, menu_added))
     made_items = menu_added.where(F.col("status") == "accepted").select("id", "seq")
     mpatch_ok, mpatch_early = _known_after(acts, "patch_menu_item", made_items)
     patched = catalog.patch_menu(t_menu.replace(menu_items=menu_items, menu_item_ingredients=links,
-                                                manager_actions=mpatch_ok))
+                                                manager_actions=mpatch_ok), bad_recipes)
     patched = catalog.PatchedMenu(patched.outcomes, _cut(patched.menu_items), _cut(patched.links))
     outs.append(_outcome(patched.outcomes, "patch_menu_item"))
     outs.append(_outcome(mpatch_early.withColumn("status", F.when(F.col("ingredient_text").isNotNull(),

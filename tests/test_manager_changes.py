@@ -41,6 +41,9 @@ def test_interleaved_log(spark):
         {"seq": 12, "kind": "close_day", "business_date": dt.date(2025, 1, 6), "manager_id": 1},
         {"seq": 13, "kind": "close_day", "business_date": dt.date(2025, 1, 6), "manager_id": 1},
         {"seq": 14, "kind": "Void_Order", "target_id": 3, "manager_id": 1},
+        {"seq": 15, "kind": "add_menu_item", "name": "Too Early", "price": D("4.00"), "ingredient_text": "3"},
+        {"seq": 16, "kind": "add_ingredient", "name": "Boba", "quantity": D("1.000")},
+        {"seq": 17, "kind": "add_menu_item", "name": "In Time", "price": D("4.00"), "ingredient_text": "3"},
     ]
     t = Tables(spark, frames).replace(manager_actions=actions(spark, log))
     result = apply_manager_changes(t)
@@ -53,6 +56,10 @@ def test_interleaved_log(spark):
     assert got[11][1] == "accepted"
     assert got[12][1] == "accepted" and got[13] == ("close_day", "rejected", "already_closed")
     assert got[14][1] == "ignored"
+    # A recipe may only name an ingredient that exists at the time of the action.
+    assert got[10] == ("add_menu_item", "accepted", None)
+    assert got[15] == ("add_menu_item", "rejected", "unknown_ingredient")
+    assert got[17] == ("add_menu_item", "accepted", None)
     stock = {r.id: r.quantity for r in result.tables["inventory"].collect()}
     assert stock[2] == D("8.000")
     menu = {r.id: r.price for r in result.tables["menu_items"].collect()}
