@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontamination, personal_data, quality, sharding, simhash, weighted_sampling
+from . import (bpe, decontamination, katz, licences, personal_data, quality, secrets, sharding, simhash,
+               weighted_sampling)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +56,19 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.shard(_table(spark, data_dir, "documents"), shards=16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability, with a seventh of the documents held out from training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return katz.score(_table(spark, data_dir, "documents"), held_out)
+
+
+def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence notices by family."""
+    return licences.find_licences(_table(spark, data_dir, "documents"))
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's passwords, access keys and other secrets."""
+    return secrets.secret_spans(_table(spark, data_dir, "documents"))
