@@ -15,12 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from .storage import stored
-
 #: Places of a fingerprint: a similarity is known to about half of 1 / sqrt(PLACES).
-PLACES, SHARED = 32, 4
+PLACES, SHARED = 48, 4
 #: Ids whose documents are sorted together to find each one's successor.
-ID_RANGE = 2_000
+ID_RANGE = 500
 _GAP = r"[\x20\x09-\x0D]+"
 _SAMPLE = (1 << 24) - 1
 
@@ -106,7 +104,7 @@ def edited_likeness(docs: DataFrame, share: int = 4, places: int = PLACES) -> Da
              .select("range", "place", F.xxhash64("word").alias("word"), "own", (F.col("word") != "").cast("int").alias("one"))
              .groupBy("range", "place", "word").agg(F.sum(F.col("one") * F.col("own")).alias("fingerprint"),
                                                     F.sum(F.col("one") * (1 - F.col("own"))).alias("edited_fingerprint")))
-    prints = stored(samples(words, ["range", "place"], ["fingerprint", "edited_fingerprint"], places))
+    prints = samples(words, ["range", "place"], ["fingerprint", "edited_fingerprint"], places)
     facts = both.select("range", "place", "border", "doc_id", F.char_length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
     following = F.lead("fingerprint").over(Window.partitionBy("range").orderBy("place"))
     return (facts.join(prints.withColumn("next", following), ["range", "place"]).where(~F.col("border")).select(
