@@ -42,7 +42,8 @@ def parse_recipe_text(text: str | F.Column) -> F.Column:
     c = F.col(text) if isinstance(text, str) else text
     parts = F.transform(F.split(c, ","), lambda p: strip_ws(p))
     kept = F.filter(parts, lambda p: p.rlike(r"^[+-]?[0-9]+$"))
-    return F.transform(kept, lambda p: p.cast("bigint"))
+    # No ingredient has a negative id, so a number too long for an id is an unknown ingredient.
+    return F.transform(kept, lambda p: F.coalesce(p.try_cast("bigint"), F.lit(-1)))
 
 
 def recipe_links_from_text(t: Tables) -> DataFrame:

@@ -18,7 +18,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.ids import checkpoint_dir
+from ..functions.ids import assign_dense_ids, checkpoint_dir
 from ..operators import catalog, orders, register
 from ..sources.schemas import REPORT_SCHEMAS, SCHEMAS
 from ..sources.tables import Tables
@@ -180,6 +180,22 @@ def patch_menu_items(t: Tables, out_dir: str) -> DataFrame:
     return catalog.menu_ingredient_ids(after.menu_items, after.menu_item_ingredients)
 
 
+def reload_recipe_range(t: Tables, out_dir: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    """Recipe links after the recipes of menu items ``lo`` to ``hi`` (all by default) are reloaded.
+
+    Every item of the range, patched by the manager log or not, gets one link for each
+    ingredient it has after the patches, with link ids from 1 upward.
+    """
+    least, most = t.menu_items.agg(F.min("id"), F.max("id")).first()
+    lo, hi = (least or 0) if lo is None else lo, (most or 0) if hi is None else hi
+    patched = catalog.patch_menu(t)
+    recipes = (catalog.menu_ingredient_ids(patched.menu_items, patched.links).where(F.col("id").between(lo, hi))
+               .select(F.col("id").alias("menu_item_id"), F.explode("ingredient_ids").alias("ingredient_id")))
+    replacements = assign_dense_ids(recipes, ["menu_item_id", "ingredient_id"], 0)
+    written = write_tables(out_dir, {"menu_item_ingredients": catalog.reload_recipe_range(t.menu_item_ingredients, replacements, lo, hi)})
+    return snapshot(t, out_dir, written).menu_item_ingredients.orderBy("id")
+
+
 def retire_menu_items(t: Tables, out_dir: str) -> DataFrame:
     r = catalog.retire_menu(t)
     write_tables(out_dir, {"menu_items": r.menu_items, "menu_item_ingredients": r.links})

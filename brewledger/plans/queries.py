@@ -298,6 +298,10 @@ def patch_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.patch_menu_items(_t(spark, data_dir), jobs.fresh_dir(spark, "patch-menu-items"))
 
 
+def reload_recipe_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.reload_recipe_range(_t(spark, data_dir), jobs.fresh_dir(spark, "reload-recipe-range"))
+
+
 def retire_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.retire_menu_items(_t(spark, data_dir), jobs.fresh_dir(spark, "retire-menu-items"))
 
@@ -373,15 +377,15 @@ def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
 
 def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "hourly-sales")
-    q = live.stream_hourly_sales(table_stream(spark, data_dir, "pos_orders", single_file=True),
-                                 table_stream(spark, data_dir, "order_voids", single_file=True), out, ckpt)
+    q = live.stream_hourly_sales(table_stream(spark, data_dir, "pos_orders", named=True),
+                                 table_stream(spark, data_dir, "order_voids", named=True), out, ckpt)
     q.awaitTermination()
     return live.hourly_sales_result(spark, out)
 
 
 def stream_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "stock-levels")
-    q = live.stream_stock_levels(table_stream(spark, data_dir, "order_items", single_file=True), out, ckpt)
+    q = live.stream_stock_levels(table_stream(spark, data_dir, "order_items", named=True), out, ckpt)
     q.awaitTermination()
     t = _t(spark, data_dir)
     return live.stock_levels_result(spark, out, t.inventory, t.ingredients, t.menu_item_ingredients)
@@ -389,17 +393,17 @@ def stream_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_x_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "x-report")
-    q = live.stream_x_report(table_stream(spark, data_dir, "pos_orders", single_file=True),
-                             table_stream(spark, data_dir, "order_payments", single_file=True),
-                             table_stream(spark, data_dir, "order_voids", single_file=True),
-                             table_stream(spark, data_dir, "manager_actions", single_file=True), out, ckpt)
+    q = live.stream_x_report(table_stream(spark, data_dir, "pos_orders", named=True),
+                             table_stream(spark, data_dir, "order_payments", named=True),
+                             table_stream(spark, data_dir, "order_voids", named=True),
+                             table_stream(spark, data_dir, "manager_actions", named=True), out, ckpt)
     q.awaitTermination()
     return live.x_report_result(spark, out)
 
 
 def stream_order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "order-intake")
-    q = intake.stream_order_intake(table_stream(spark, data_dir, "order_requests", single_file=True),
+    q = intake.stream_order_intake(table_stream(spark, data_dir, "order_requests", named=True),
                                    _t(spark, data_dir), out, ckpt)
     q.awaitTermination()
     return intake.intake_result(spark, out)

@@ -72,4 +72,4 @@ def sales_summary_report(t: Tables, k: int = 5) -> DataFrame:
 
 def write_json_document(report: DataFrame, path: str) -> None:
     """Write a one-row report as a single JSON document (one file) under ``path``."""
-    report.coalesce(1).write.mode("overwrite").json(path)
+    report.coalesce(1).write.mode("overwrite").json(path, ignoreNullFields=False)

@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.ids import checkpoint_dir
 from .schemas import FACT_TIME_COLUMNS, SCHEMAS
@@ -33,13 +34,21 @@ def read_export(spark: SparkSession, src_dir: str, name: str, fmt: str = "parque
         text_schema = schema
         bools = [f.name for f in schema.fields if f.dataType.typeName() == "boolean"]
         if bools:
-            from pyspark.sql import types as T
             text_schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name in bools else f
                                         for f in schema.fields])
-        t = Tables(spark, path=src_dir, fmt=fmt)
+        t = Tables(spark)
         path = os.path.join(src_dir, f"{name}.csv")
         try:
-            df = spark.read.schema(text_schema).csv(path, header=True, mode="FAILFAST", escape='"')
+            # Older exports lack the last columns: the header says which are there.
+            there = spark.read.csv(path, header=True, escape='"').columns
+            known = [f for f in text_schema.fields if f.name in there]
+            if len(known) < len(there):
+                raise ValueError(f"{path} has columns that {name} does not: {there}")
+            df = spark.read.schema(T.StructType(sorted(known, key=lambda f: there.index(f.name)))).csv(
+                path, header=True, mode="FAILFAST", escape='"')
+            for f in text_schema.fields:
+                if f.name not in there:
+                    df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
@@ -49,7 +58,7 @@ def read_export(spark: SparkSession, src_dir: str, name: str, fmt: str = "parque
             df = df.withColumn(b, F.when(low.isin("t", "true", "1", "yes", "y"), F.lit(True))
                                .when(low.isin("f", "false", "0", "no", "n"), F.lit(False)))
         return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    return Tables(spark, path=src_dir, fmt=fmt)[name]
+    return Tables(spark, path=src_dir, fmt=fmt, optional=True)[name]
 
 
 def conform_orders(orders: DataFrame) -> DataFrame:
@@ -66,8 +75,8 @@ def _with_month(name: str, df: DataFrame, orders: DataFrame) -> DataFrame:
     if name in FACT_TIME_COLUMNS:
         return df.withColumn(MONTH, F.date_format(F.col(FACT_TIME_COLUMNS[name]), "yyyy-MM"))
     if name == "order_items":
-        months = orders.select(F.col("id").alias("order_id"),
-                               F.date_format("order_time", "yyyy-MM").alias(MONTH))
+        # One month for each id, so that a repeated order row does not repeat its lines.
+        months = orders.groupBy(F.col("id").alias("order_id")).agg(F.date_format(F.min("order_time"), "yyyy-MM").alias(MONTH))
         return df.join(months, "order_id", "left").select(*df.columns, MONTH)
     return df
 

@@ -20,13 +20,15 @@ class Tables(Mapping[str, DataFrame]):
     """Named DataFrames of one snapshot of the shop's tables.
 
     Tables can be given directly (tests, in-memory changes) or loaded from a folder
-    holding ``<name>.parquet`` files. A name without a frame reads as an empty table
-    with its declared schema, so every operator has one form whatever the layout.
+    holding ``<name>.parquet`` files. Tables that only some folders have (past closes, or all
+    with ``optional``) read as empty ones with their declared schema where they are missing,
+    as do names without a frame if there is no folder; any other missing table is an error.
     """
 
     def __init__(self, spark: SparkSession, frames: Mapping[str, DataFrame] | None = None,
-                 path: str | None = None, fmt: str = "parquet"):
+                 path: str | None = None, fmt: str = "parquet", optional: bool = False):
         self.spark = spark
+        self.optional = optional
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self.path = path
         self.fmt = fmt
@@ -46,7 +48,7 @@ class Tables(Mapping[str, DataFrame]):
             try:
                 return reader.format(self.fmt).load(location)
             except AnalysisException as err:
-                if "PATH_NOT_FOUND" not in str(err):
+                if "PATH_NOT_FOUND" not in str(err) or (name in SCHEMAS and not self.optional):
                     raise
         if schema is None:
             raise KeyError(name)
@@ -75,5 +77,5 @@ class Tables(Mapping[str, DataFrame]):
         """A new bundle with some tables swapped, e.g. after a mutation."""
         merged = {n: self[n] for n in self._frames}
         merged.update(frames)
-        return Tables(self.spark, merged, self.path, self.fmt)
+        return Tables(self.spark, merged, self.path, self.fmt, self.optional)
 

@@ -21,19 +21,18 @@ from pyspark.sql.streaming import StreamingQuery
 from ..sources.schemas import SCHEMAS
 
 
-def table_stream(spark: SparkSession, path: str, name: str, single_file: bool = False,
+def table_stream(spark: SparkSession, path: str, name: str, named: bool = False,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A table read as a stream with its declared schema.
 
-    ``path`` is a folder of Parquet files of the table, or (``single_file``) the
-    folder holding ``<name>.parquet``. New files are picked up as they land.
+    ``path`` is a folder of Parquet files of the table, or (``named``) the folder holding
+    ``<name>.parquet``, a file or a folder of files. New files are picked up as they land.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if single_file:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
-    return reader.parquet(path)
+    # As a pattern the name may stand for a single file, which a stream does not take as its path.
+    return reader.parquet(os.path.join(path, f"{name}.parque[t]") if named else path)
 
 
 class Versions:

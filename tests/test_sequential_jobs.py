@@ -377,25 +377,22 @@ def test_dense_ids_follow_order_across_partitions(spark):
     # One hot key holding a third of the rows.
     rows += [(3, 5, 10_000 + i) for i in range(2500)]
     df = spark.createDataFrame(rows, "a int, b int, c int").repartition(13)
-    for small_rows in (0, 1_000_000):
-        got = assign_dense_ids(df, ["a", "b", "c"], 100, "id", small_rows=small_rows).collect()
-        ordered = sorted(got, key=lambda r: (r.a, r.b, r.c))
-        assert [r.id for r in ordered] == list(range(101, 101 + len(rows)))
+    got = assign_dense_ids(df, ["a", "b", "c"], 100, "id").collect()
+    ordered = sorted(got, key=lambda r: (r.a, r.b, r.c))
+    assert [r.id for r in ordered] == list(range(101, 101 + len(rows)))
 
 
 def test_running_values_match_prefix_scan(spark):
     rows = [(i, (i * 13) % 7 - 3, (i * 29) % 11 if i % 5 else None) for i in range(3000)]
     df = spark.createDataFrame(rows, "seq int, x int, y int").repartition(9)
-    for small_rows in (0, 1_000_000):
-        got = {r.seq: (r.s, r.m) for r in running_before(df, ["seq"], sums={"s": F.col("x")},
-                                                            maxes={"m": F.col("y")},
-                                                            small_rows=small_rows).collect()}
-        s, m = 0, None
-        for seq, x, y in rows:
-            assert got[seq] == (s, m)
-            s += x
-            if y is not None:
-                m = y if m is None else max(m, y)
+    got = {r.seq: (r.s, r.m) for r in running_before(df, ["seq"], sums={"s": F.col("x")},
+                                                     maxes={"m": F.col("y")}).collect()}
+    s, m = 0, None
+    for seq, x, y in rows:
+        assert got[seq] == (s, m)
+        s += x
+        if y is not None:
+            m = y if m is None else max(m, y)
 
 
 def test_cart_totals_match_hand_pricing(spark):

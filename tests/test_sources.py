@@ -46,7 +46,7 @@ def test_old_layout_and_blank_sources_become_cashier(spark):
     assert got == {1: "cashier", 2: "cashier", 3: "Kiosk", 4: "KIOSK "}
 
 
-def test_missing_tables_read_empty(spark):
-    t = Tables.load(spark, tempfile.mkdtemp(prefix="empty-"))
+def test_optional_tables_read_empty_where_missing(spark):
+    t = Tables(spark, path=tempfile.mkdtemp(prefix="empty-"), optional=True)
     assert t.order_items.count() == 0
     assert t.order_items.columns == ["id", "order_id", "quantity", "price_charged", "menu_item_id"]
