@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from .storage import stored
+
 #: Places of a fingerprint: a similarity is known to about half of 1 / sqrt(PLACES).
 PLACES, SHARED = 48, 4
 #: Ids whose documents are sorted together to find each one's successor.
@@ -87,8 +89,9 @@ def edited_likeness(docs: DataFrame, share: int = 4, places: int = PLACES) -> Da
     # A range's last document is followed by the first one of the next range: that one joins both.
     firsts = rows.groupBy("range").agg(F.min("doc_id").alias("first_id"))
     by_range = Window.orderBy("range")  # one row for each range of ids
-    before = firsts.select(F.col("range").alias("own"), "first_id", F.coalesce(
-        F.lag("range").over(by_range), F.last("range").over(by_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("before"))
+    # Stored, so that its true size decides how it is joined: while it is small no text is shuffled for it.
+    before = stored(firsts.select(F.col("range").alias("own"), "first_id", F.coalesce(
+        F.lag("range").over(by_range), F.last("range").over(by_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("before")))
     border = rows.join(before, (F.col("range") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
     ordered = Window.partitionBy("range").orderBy("border", "doc_id", "text")
     both = (rows.withColumn("border", F.lit(False))
