@@ -165,10 +165,12 @@ def place_orders(t: Tables, requests: DataFrame | None = None, tax_rate: Decimal
                                    F.col("total_amount").cast(MONEY12).alias("amount"),
                                    F.col("request_time").alias("created_at"))
     # A payment that replaces a stored one keeps the time at which that one was made.
-    made = t.order_payments.groupBy("order_id").agg(F.min("created_at").alias("_made"))
+    made = (t.order_payments.join(new_payments.select("order_id"), "order_id", "left_semi")
+            .groupBy("order_id").agg(F.min("created_at").alias("_made")))
+    new_payments = (new_payments.join(made, "order_id", "left")
+                    .withColumn("created_at", F.coalesce("_made", "created_at")).drop("_made"))
     payments = (t.order_payments.join(new_payments.select("order_id"), "order_id", "left_anti")
-                .unionByName(new_payments.join(made, "order_id", "left")
-                             .withColumn("created_at", F.coalesce("_made", "created_at")).drop("_made")))
+                .unionByName(new_payments))
     units = new_lines.groupBy("menu_item_id").agg(F.sum("quantity").alias("units"))
     stock = apply_depletion(t.inventory, usage_per_ingredient(units, t.menu_item_ingredients))
     rejects = rejected.select("request_id", "received_at", "request_time", "reason", "bad_item_id")

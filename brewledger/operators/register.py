@@ -237,11 +237,14 @@ def close_archive(t: Tables, start_id: int = 0, tax_rate: Decimal = rules.TAX_RA
 
 
 def close_rejects(t: Tables) -> DataFrame:
-    """Refused close and reopen actions with their reason."""
-    return (close_actions(t.manager_actions).where(~F.col("accepted"))
-            .select("seq", "kind", "business_date",
-                    F.when(F.col("kind") == "close_day", F.lit("already_closed"))
-                    .otherwise(F.lit("not_closed")).alias("reason")))
+    """Refused close and reopen actions with their reason; those without a date are refused too."""
+    refused = (close_actions(t.manager_actions).where(~F.col("accepted"))
+               .select("seq", "kind", "business_date",
+                       F.when(F.col("kind") == "close_day", F.lit("already_closed"))
+                       .otherwise(F.lit("not_closed")).alias("reason")))
+    undated = t.manager_actions.where(F.col("kind").isin("close_day", "reopen_day") & F.col("business_date").isNull())
+    return refused.unionByName(undated.dropDuplicates().select("seq", "kind", "business_date",
+                                                               F.lit("missing_date").alias("reason")))
 
 
 def close_status(t: Tables) -> DataFrame:

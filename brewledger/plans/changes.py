@@ -1,11 +1,11 @@
 """The whole manager console log applied at once, all kinds interleaved by seq.
 
-Each kind of change is applied by its own set-based job, in an order where later
-kinds see the tables earlier kinds produced. What makes the log interleaved is
-handled through seq: a row created by the log (an ingredient, a menu item, an
-employee) only exists for actions after the one that created it, and a manager's
-standing when voiding is read as of the void's seq. The result is the outcome of
-every log row, and the job writes every changed table.
+No row is replayed on its own. Every ingredient and menu item has a life, from the
+action that adds it to the one that removes it, and an action counts only within the
+life of its target. Field changes are resolved per target by the last value in seq
+order, retiring a sold item being one of them. A manager's standing is read as of
+each void, and a day's stored totals are those at its last close. The result is the
+outcome of every log row, and the job writes every changed table.
 """
 
 from __future__ import annotations
@@ -13,12 +13,13 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ids import checkpoint_dir
 from ..operators import catalog, orders, register
 from ..sources.tables import Tables
+from . import jobs
 
 OUTCOME = "seq bigint, kind string, target_id bigint, status string, reason string"
 
@@ -33,14 +34,26 @@ def _outcome(df: DataFrame, kind: str | None, target: str | None = "target_id")
                      status.cast("string").alias("status"), reason.cast("string").alias("reason"))
 
 
-def _known_after(actions: DataFrame, kind: str, created: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split ``kind`` rows into those whose target exists at their seq and those
-    that act on a row the log creates only later."""
-    rows = actions.where(F.col("kind") == kind)
-    early = (rows.join(created.select(F.col("id").alias("target_id"), F.col("seq").alias("_made")), "target_id")
-             .where(F.col("seq") < F.col("_made")).select("seq").withColumn("_early", F.lit(True)))
-    marked = rows.join(early, "seq", "left")
-    return marked.where(F.col("_early").isNull()).drop("_early"), marked.where(F.col("_early")).drop("_early")
+def _lives(stored: DataFrame, created: DataFrame, removals: DataFrame) -> DataFrame:
+    """When each row of a table exists: after ``born`` (-1 for stored rows, else the seq of its
+    add) and up to ``died``, the seq of its first removal since then (NULL: never removed)."""
+    born = (stored.select("id", F.lit(-1).cast("bigint").alias("born"))
+            .unionByName(created.select("id", F.col("seq").alias("born"))).groupBy("id").agg(F.min("born").alias("born")))
+    died = (removals.select(F.col("target_id").alias("id"), "seq").join(born, "id").where(F.col("seq") > F.col("born"))
+            .groupBy("id").agg(F.min("seq").alias("died")))
+    return born.join(died, "id", "left")
+
+
+def _exists() -> Column:
+    """Whether a row joined to its life exists at ``seq``, its removal included."""
+    return F.coalesce((F.col("born") < F.col("seq")) & (F.col("died").isNull() | (F.col("seq") <= F.col("died"))),
+                      F.lit(False))
+
+
+def _by_existence(rows: DataFrame, lives: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Actions whose target exists at their seq, and the others."""
+    marked = rows.join(lives.withColumnRenamed("id", "target_id"), "target_id", "left").withColumn("_is", _exists())
+    return tuple(marked.where(cond).drop("born", "died", "_is") for cond in ("_is", "NOT _is"))
 
 
 @dataclass
@@ -88,7 +101,8 @@ def staff_state(t: Tables) -> StaffState:
     employees = untouched.unionByName(rebuilt)
     outcomes = _outcome(ev.withColumn("status", F.when((F.col("kind") == "delete_employee") & ~F.col("_before"),
                                                        F.lit("ignored")).otherwise(F.lit("accepted"))), None)
-    events = ev.select("target_id", "seq", "kind")
+    # Only events that change whether the employee exists: repeated upserts say nothing new.
+    events = ev.where((F.col("kind") == "upsert_employee") != F.col("_before")).select("target_id", "seq", "kind")
     deletes = ev.where((F.col("kind") == "delete_employee") & F.col("_before")).select("target_id", "seq")
     return StaffState(employees, events, deletes, outcomes)
 
@@ -100,10 +114,6 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _cols():
-    return ["seq", "kind", "target_id", "status", "reason"]
-
-
 def _manager_known_at(voids: DataFrame, staff: StaffState, t: Tables) -> DataFrame:
     """For each void request, whether its manager is an employee at the void's seq."""
     ev = staff.events.select(F.col("target_id").alias("manager_id"), F.col("seq").alias("_eseq"), "kind")
@@ -117,21 +127,11 @@ def _manager_known_at(voids: DataFrame, staff: StaffState, t: Tables) -> DataFra
                         .otherwise(F.col("_initial").isNotNull())))
 
 
-def _recipes_unknown_at_seq(acts: DataFrame, initial: DataFrame, created: DataFrame,
-                            deletes: DataFrame) -> DataFrame:
-    """Seqs of menu adds and patches whose recipe names an ingredient that does not
-    exist at that seq: neither in the table nor added earlier, or deleted earlier."""
-    recipes = (acts.where(F.col("kind").isin("add_menu_item", "patch_menu_item")
-                          & F.col("ingredient_text").isNotNull())
-               .select("seq", F.explode(catalog.parse_recipe_text("ingredient_text")).alias("_ing")))
-    born = (initial.select(F.col("id").alias("_ing"), F.lit(-1).cast("bigint").alias("_born"))
-            .unionByName(created.select(F.col("id").alias("_ing"), F.col("seq").alias("_born"))))
-    died = deletes.groupBy(F.col("target_id").alias("_ing")).agg(F.min("seq").alias("_died"))
-    life = born.join(died, "_ing", "left")
-    checked = recipes.join(life, "_ing", "left")
-    alive = (F.col("_born").isNotNull() & (F.col("_born") < F.col("seq"))
-             & (F.col("_died").isNull() | (F.col("_died") > F.col("seq"))))
-    return checked.where(~alive).select("seq").distinct()
+def _recipes_unknown_at_seq(acts: DataFrame, lives: DataFrame) -> DataFrame:
+    """Seqs of menu adds and patches whose recipe names an ingredient that does not exist then."""
+    recipes = (acts.where(F.col("kind").isin("add_menu_item", "patch_menu_item") & F.col("ingredient_text").isNotNull())
+               .select("seq", F.explode(catalog.parse_recipe_text("ingredient_text")).alias("id")))
+    return recipes.join(lives, "id", "left").where(~_exists()).select("seq").distinct()
 
 
 @dataclass
@@ -147,70 +147,64 @@ def apply_manager_changes(t: Tables) -> ManagerChanges:
     t = t.replace(manager_actions=acts)
     outs = []
 
+    def of(kind: str) -> DataFrame:
+        return acts.where(F.col("kind") == kind)
+
+    def refused(rows: DataFrame, status: str, reason: str | Column | None = None) -> None:
+        why = F.lit(reason) if reason is None or isinstance(reason, str) else reason
+        outs.append(_outcome(rows.withColumn("status", F.lit(status)).withColumn("reason", why), None))
+
     # Staff first: voids need the managers' standing at their seq.
     staff = staff_state(t)
     outs.append(staff.outcomes)
+    refused(acts.where(F.col("kind").isin("upsert_employee", "delete_employee") & F.col("target_id").isNull()),
+            "rejected", "missing_id")
 
-    # Ingredients: adds create ids; patches and deletes of an id before its add do nothing.
+    # Ingredients: patches and deletes act on those that exist at their seq.
     added = _cut(catalog.add_ingredients(t))
     outs.append(_outcome(added, "add_ingredient", None))
     ingredients, inventory = catalog.tables_after_add_ingredients(t, added)
     made = added.where(F.col("status") == "accepted").select(F.col("ingredient_id").alias("id"), "seq")
-    patch_ok, patch_early = _known_after(acts, "patch_inventory", made)
-    t_ing = t.replace(ingredients=ingredients, inventory=inventory, manager_actions=patch_ok)
-    stock = catalog.patch_stock(t_ing)
-    known_ing = ingredients.select(F.col("id").alias("target_id"))
-    outs.append(_outcome(patch_ok.join(known_ing, "target_id", "left_semi"), "patch_inventory"))
-    outs.append(_outcome(patch_ok.join(known_ing, "target_id", "left_anti").withColumn("status", F.lit("ignored")),
-                         "patch_inventory"))
-    outs.append(_outcome(patch_early.withColumn("status", F.lit("ignored")), "patch_inventory"))
-    del_ok, del_early = _known_after(acts, "delete_ingredient", made)
+    ingredient_lives = _cut(_lives(t.ingredients, made, of("delete_ingredient")))
+    patches, vain_patches = _by_existence(of("patch_inventory"), ingredient_lives)
+    deletes, vain_deletes = _by_existence(of("delete_ingredient"), ingredient_lives)
+    stock = catalog.patch_stock(t.replace(ingredients=ingredients, inventory=inventory, manager_actions=patches))
     gone = catalog.remove_ingredients(t.replace(ingredients=stock.ingredients, inventory=stock.inventory,
-                                                manager_actions=del_ok))
-    gone = catalog.DeletedIngredients(gone.removed, _cut(gone.ingredients), _cut(gone.inventory),
-                                      _cut(gone.links))
-    outs.append(_outcome(del_ok.join(gone.removed.where(F.col("table_name") == "ingredients")
-                                     .select(F.col("id").alias("target_id")), "target_id", "left_semi"),
-                         "delete_ingredient"))
-    outs.append(_outcome(del_ok.join(gone.removed.where(F.col("table_name") == "ingredients")
-                                     .select(F.col("id").alias("target_id")), "target_id", "left_anti")
-                         .withColumn("status", F.lit("ignored")), "delete_ingredient"))
-    outs.append(_outcome(del_early.withColumn("status", F.lit("ignored")), "delete_ingredient"))
-
-    # Menu: adds create ids; patches and retires act on items existing at their seq,
-    # and a recipe may name only ingredients that exist at that seq.
-    bad_recipes = _recipes_unknown_at_seq(acts, t.ingredients, made,
-                                          del_ok.join(gone.removed.where(F.col("table_name") == "ingredients")
-                                                      .select(F.col("id").alias("target_id")), "target_id",
-                                                      "left_semi"))
-    t_menu = t.replace(ingredients=gone.ingredients, menu_item_ingredients=gone.links)
-    menu_added = _cut(catalog.add_menu_items(t_menu, bad_recipes))
+                                                manager_actions=deletes))
+    outs += [_outcome(patches, None), _outcome(deletes, None)]
+    refused(vain_patches.unionByName(vain_deletes), "ignored")
+
+    # Menu: a recipe may name only ingredients that exist at its seq. An id once used stays taken.
+    bad_recipes = _cut(_recipes_unknown_at_seq(acts, ingredient_lives))
+    menu_added = _cut(catalog.add_menu_items(t, bad_recipes))
     outs.append(_outcome(menu_added, "add_menu_item", "id"))
-    menu_items, links = (_cut(x) for x in catalog.tables_after_add_menu_items(t_menu, menu_added))
+    menu_items, links = (_cut(x) for x in catalog.tables_after_add_menu_items(t, menu_added))
     made_items = menu_added.where(F.col("status") == "accepted").select("id", "seq")
-    mpatch_ok, mpatch_early = _known_after(acts, "patch_menu_item", made_items)
-    patched = catalog.patch_menu(t_menu.replace(menu_items=menu_items, menu_item_ingredients=links,
-                                                manager_actions=mpatch_ok), bad_recipes)
-    patched = catalog.PatchedMenu(patched.outcomes, _cut(patched.menu_items), _cut(patched.links))
-    outs.append(_outcome(patched.outcomes, "patch_menu_item"))
-    outs.append(_outcome(mpatch_early.withColumn("status", F.when(F.col("ingredient_text").isNotNull(),
-                                                                  F.lit("rejected")).otherwise(F.lit("ignored")))
-                         .withColumn("reason", F.when(F.col("ingredient_text").isNotNull(),
-                                                      F.lit("unknown_item"))), "patch_menu_item"))
-    retire_ok, retire_early = _known_after(acts, "retire_menu_item", made_items)
-    retired = catalog.retire_menu(t_menu.replace(menu_items=patched.menu_items, menu_item_ingredients=patched.links,
-                                                 manager_actions=retire_ok))
-    retired = catalog.RetiredMenu(retired.outcomes, _cut(retired.menu_items), _cut(retired.links))
-    outs.append(_outcome(retire_ok.join(retired.outcomes.select(F.col("id").alias("target_id"), "outcome"),
-                                        "target_id", "left")
-                         .withColumn("status", F.when(F.col("outcome").isNotNull(), F.lit("accepted"))
-                                     .otherwise(F.lit("ignored")))
-                         .withColumn("reason", F.col("outcome")), "retire_menu_item"))
-    outs.append(_outcome(retire_early.withColumn("status", F.lit("ignored")), "retire_menu_item"))
+    # Retiring an item that was ever sold hides it, as a patch of its availability would; others are deleted.
+    sold = t.order_items.select(F.col("menu_item_id").alias("target_id")).distinct().withColumn("_sold", F.lit(True))
+    retires = _cut(of("retire_menu_item").join(sold, "target_id", "left"))
+    item_lives = _cut(_lives(t.menu_items, made_items, retires.where("_sold IS NULL")))
+    retired, vain_retires = _by_existence(retires, item_lives)
+    changes, vain_changes = _by_existence(of("patch_menu_item"), item_lives)
+    hidden = retired.where("_sold").select("seq", "target_id", F.lit("patch_menu_item").alias("kind"),
+                                           F.lit(False).alias("availability"))
+    patched = catalog.patch_menu(
+        t.replace(menu_items=menu_items, menu_item_ingredients=links,
+                  manager_actions=changes.unionByName(hidden, allowMissingColumns=True)), bad_recipes)
+    outs.append(_outcome(patched.outcomes.join(hidden.select("seq"), "seq", "left_anti"), "patch_menu_item"))
+    refused(vain_changes.where("price < 0"), "rejected", "bad_price")
+    vain_changes = vain_changes.where("price IS NULL OR price >= 0")
+    refused(vain_changes.where("ingredient_text IS NOT NULL"), "rejected", "unknown_item")
+    refused(vain_changes.where("ingredient_text IS NULL"), "ignored")
+    refused(retired, "accepted", F.when(F.col("_sold"), F.lit("unavailable")).otherwise(F.lit("deleted")))
+    refused(vain_retires, "ignored")
+    deleted_items = retired.where("_sold IS NULL").select(F.col("target_id").alias("id")).distinct()
+    menu_items = patched.menu_items.join(deleted_items, "id", "left_anti")
+    links = (_cut(patched.links).join(deleted_items.withColumnRenamed("id", "menu_item_id"), "menu_item_id", "left_anti")
+             .join(deletes.select(F.col("target_id").alias("ingredient_id")), "ingredient_id", "left_anti"))
 
     # Voids, with each manager's standing as of the void.
-    void_reqs = acts.where(F.col("kind") == "void_order")
-    checked = _manager_known_at(void_reqs, staff, t)
+    checked = _manager_known_at(of("void_order"), staff, t)
     voided = _cut(orders.void_outcomes(t.replace(manager_actions=checked.drop("_e", "_initial")),
                                        manager_ok="_manager_ok"))
     outs.append(_outcome(voided.withColumnRenamed("order_id", "target_id"), "void_order"))
@@ -229,42 +223,38 @@ def apply_manager_changes(t: Tables) -> ManagerChanges:
                            F.when(F.col("_g").isNull() | (F.col("_vseq") > F.col("_dseq")), F.col("manager_id"))
                            .alias("manager_id")))
 
-    # Register closes over the tables after the voids.
-    t_reg = t.replace(order_voids=order_voids, pos_orders=pos_orders)
-    closes = register.close_actions(acts)
-    outs.append(_outcome(closes.withColumn("status", F.when(F.col("accepted"), F.lit("accepted"))
-                                           .otherwise(F.lit("rejected")))
-                         .withColumn("reason", F.when(~F.col("accepted") & (F.col("kind") == "close_day"),
-                                                      F.lit("already_closed"))
-                                     .when(~F.col("accepted"), F.lit("not_closed"))), None, None))
-    day_totals = register.apply_day_closes(t_reg)
+    # A close stores the day as it stood then: voids that follow the date's last close do not count.
+    closes = register.close_actions(acts).where("accepted")
+    outs.append(_outcome(closes, None, None))
+    outs.append(_outcome(register.close_rejects(t).withColumn("status", F.lit("rejected")), None, None))
+    last_close = closes.where("kind = 'close_day'").groupBy("business_date").agg(F.max("seq").alias("_cseq"))
+    counted = (stamped.join(last_close, "business_date", "left")
+               .where("_vseq IS NULL OR _cseq IS NULL OR _vseq < _cseq").select(*t.order_voids.columns))
+    t_close = t.replace(order_voids=counted)
+    day_totals, archive = jobs.register_after_closes(t_close, _cut(register.apply_day_closes(t_close)))
 
     known = ("upsert_employee", "delete_employee", "add_ingredient", "patch_inventory", "delete_ingredient",
              "add_menu_item", "patch_menu_item", "retire_menu_item", "void_order", "close_day", "reopen_day")
-    outs.append(_outcome(acts.where(~F.col("kind").isin(*known)).withColumn("status", F.lit("ignored"))
-                         .withColumn("reason", F.lit("unknown_kind")), None))
+    refused(acts.where(~F.coalesce(F.col("kind").isin(*known), F.lit(False))), "ignored", "unknown_kind")
     outcomes = outs[0]
     for o in outs[1:]:
-        outcomes = outcomes.unionByName(o.select(*_cols()))
+        outcomes = outcomes.unionByName(o)
     tables = t.replace(employees=staff.employees, ingredients=gone.ingredients, inventory=gone.inventory,
-                       menu_items=retired.menu_items, menu_item_ingredients=retired.links,
-                       order_voids=order_voids, pos_orders=pos_orders, report_daily_totals=day_totals)
+                       menu_items=menu_items, menu_item_ingredients=links, order_voids=order_voids,
+                       pos_orders=pos_orders, report_daily_totals=day_totals, z_report_archive=archive)
     return ManagerChanges(outcomes.orderBy("seq"), tables)
 
 
 CATALOGUE_OUTPUTS = ("employees", "ingredients", "inventory", "menu_items", "menu_item_ingredients",
-                     "report_daily_totals")
+                     "report_daily_totals", "z_report_archive")
 
 
 def write_manager_changes(result: ManagerChanges, base: Tables, out_dir: str) -> None:
     """Write the outcome log and the changed tables under ``out_dir``: catalogue and
     register tables whole; for orders and voids only the new or changed rows."""
-    from .jobs import report_rows, write_deltas, write_tables
-
     result.outcomes.write.mode("overwrite").parquet(os.path.join(out_dir, "outcomes"))
     whole = {name: result.tables[name] for name in CATALOGUE_OUTPUTS}
-    whole["report_daily_totals"] = report_rows(whole["report_daily_totals"])
-    write_tables(out_dir, whole)
+    jobs.write_tables(out_dir, whole)
     # Staff deletions only ever clear a cashier or a manager: those rows changed.
     had_cashier = base.pos_orders.where(F.col("cashier").isNotNull()).select("id")
     orders_changed = (result.tables["pos_orders"].where(F.col("cashier").isNull())
@@ -274,5 +264,5 @@ def write_manager_changes(result: ManagerChanges, base: Tables, out_dir: str) ->
     voids_new = result.tables["order_voids"].join(stored, "order_id", "left_anti")
     voids_changed = (result.tables["order_voids"].where(F.col("manager_id").isNull())
                      .join(had_manager, "order_id", "left_semi"))
-    write_deltas(out_dir, appends={"order_voids": voids_new},
-                 updates={"pos_orders": orders_changed, "order_voids": voids_changed})
+    jobs.write_deltas(out_dir, appends={"order_voids": voids_new},
+                      updates={"pos_orders": orders_changed, "order_voids": voids_changed})

@@ -18,7 +18,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.ids import assign_dense_ids, checkpoint_dir
+from ..functions.ids import assign_dense_ids, checkpoint_dir, next_id
 from ..operators import catalog, orders, register
 from ..sources.schemas import REPORT_SCHEMAS, SCHEMAS
 from ..sources.tables import Tables
@@ -117,19 +117,23 @@ def apply_day_closes(t: Tables, out_dir: str) -> DataFrame:
     """Store each closed day's totals (upserted by date), keep the close archive
     (reopened dates lose theirs) and write refused actions."""
     state = once(register.apply_day_closes(t))
-    totals = report_rows(state)
-    stored = t["report_daily_totals"].join(totals.select("business_date"), "business_date", "left_anti")
-    existing_archive = t["z_report_archive"]
-    start = existing_archive.agg(F.max("id")).first()[0] or 0
-    archive = existing_archive.join(
-        register.close_actions(t.manager_actions).where("accepted AND kind = 'reopen_day'")
-        .select("business_date").distinct(), "business_date", "left_anti")
-    write_tables(out_dir, {"report_daily_totals": stored.unionByName(totals),
-                           "z_report_archive": archive.unionByName(register.close_archive(t, start_id=start)),
+    totals, archive = register_after_closes(t, state)
+    write_tables(out_dir, {"report_daily_totals": totals, "z_report_archive": archive,
                            "rejects": register.close_rejects(t)})
     return state
 
 
+def register_after_closes(t: Tables, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored daily totals and the close archive once the log's closes, with the
+    final ``state`` per date, are added; reopened dates lose their archived rows."""
+    totals = report_rows(state)
+    stored = t["report_daily_totals"].join(totals.select("business_date"), "business_date", "left_anti")
+    reopened = register.close_actions(t.manager_actions).where("accepted AND kind = 'reopen_day'")
+    archive = t["z_report_archive"].join(reopened.select("business_date").distinct(), "business_date", "left_anti")
+    added = register.close_archive(t, start_id=next_id(t["z_report_archive"]))
+    return stored.unionByName(totals), archive.unionByName(added)
+
+
 def report_rows(state: DataFrame) -> DataFrame:
     """Stored daily-totals rows from the close state per date; returns, discards,
     discounts and service charges are not tracked and stored as 0."""

@@ -68,3 +68,45 @@ def test_interleaved_log(spark):
     voids = {r.order_id: r.manager_id for r in result.tables["order_voids"].collect()}
     # Manager 7 was deleted later, so the stored void no longer names a manager.
     assert voids == {1: None}
+
+
+def test_actions_meet_the_tables_as_they_stand(spark):
+    # Another small shop and log made up for the test: item 1 was sold, item 2 never.
+    day = dt.date(2025, 1, 6)
+    frames = {
+        "employees": spark.createDataFrame([(1, "Manager", "All", "All")], SCHEMAS["employees"]),
+        "ingredients": spark.createDataFrame([(1, "Milk", "oz", True), (2, "Tea", "oz", True)], SCHEMAS["ingredients"]),
+        "inventory": spark.createDataFrame([(1, 1, D("10.000"), D("2.000"))], SCHEMAS["inventory"]),
+        "menu_items": spark.createDataFrame([(1, "House Milk Tea", D("4.00"), True), (2, "Plain Tea", D("2.00"), True)],
+                                            SCHEMAS["menu_items"]),
+        "menu_item_ingredients": spark.createDataFrame([(1, 1, 1), (2, 2, 1)], SCHEMAS["menu_item_ingredients"]),
+        "pos_orders": spark.createDataFrame([(1, T, D("7.00"), 1, "cashier"), (2, T, D("5.00"), 1, "cashier")],
+                                            SCHEMAS["pos_orders"]),
+        "order_items": spark.createDataFrame([(1, 1, 1, D("4.00"), 1)], SCHEMAS["order_items"]),
+    }
+    log = [
+        {"seq": 1, "kind": "retire_menu_item", "target_id": 1},
+        {"seq": 2, "kind": "patch_menu_item", "target_id": 1, "availability": True, "ingredient_text": "1, 2"},
+        {"seq": 3, "kind": "retire_menu_item", "target_id": 2},
+        {"seq": 4, "kind": "patch_menu_item", "target_id": 2, "ingredient_text": "1"},
+        {"seq": 5, "kind": "delete_ingredient", "target_id": 2},
+        {"seq": 6, "kind": "patch_inventory", "target_id": 2, "quantity": D("3.000")},
+        {"seq": 7, "kind": "close_day", "business_date": day, "manager_id": 1},
+        {"seq": 8, "kind": "void_order", "target_id": 1, "manager_id": 1},
+        {"seq": 9, "kind": "close_day"},
+        {"seq": 10, "kind": "upsert_employee", "permission": "Cashier"},
+        {"seq": 11},
+    ]
+    result = apply_manager_changes(Tables(spark, frames).replace(manager_actions=actions(spark, log)))
+    rows = result.outcomes.collect()
+    assert [r.seq for r in rows] == list(range(1, 12))
+    assert [(r.status, r.reason) for r in rows] == [
+        ("accepted", "unavailable"), ("accepted", None), ("accepted", "deleted"), ("rejected", "unknown_item"),
+        ("accepted", None), ("ignored", None), ("accepted", None), ("accepted", None), ("rejected", "missing_date"),
+        ("rejected", "missing_id"), ("ignored", "unknown_kind")]
+    assert [(r.id, r.availability) for r in result.tables["menu_items"].collect()] == [(1, True)]
+    assert [(r.menu_item_id, r.ingredient_id) for r in result.tables["menu_item_ingredients"].collect()] == [(1, 1)]
+    assert [r.order_id for r in result.tables["order_voids"].collect()] == [1]
+    # The void came after the close, so neither the stored totals nor the archive know of it.
+    for name in ("report_daily_totals", "z_report_archive"):
+        assert [(r.business_date, r.sales, r.voids) for r in result.tables[name].collect()] == [(day, D("12.00"), 0)]
