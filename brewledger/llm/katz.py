@@ -1,31 +1,41 @@
 """Language-model scores: a Katz backoff model of word pairs and words.
 
-Counts cover every training token. Low counts are discounted by Good-Turing estimates, and what a
-context loses goes to the words not kept for it, in proportion to their own probability, with
-a weight that makes each context's distribution sum to 1. A word pair is kept if it makes up
-at least ``1/PAIRS`` of all tokens, so at most ``PAIRS`` are kept whatever the corpus; in the same way at most
-``WORDS`` frequent words are known to every task. All other words are looked up in the table of words.
+Counts cover every training token and are kept in tables that grow with the corpus. Low counts are
+discounted by Good-Turing estimates. What a context loses goes to the words that have no pair
+with it, in proportion to their own probability and with a weight that makes each context's
+distribution sum to 1.
+
+A token's log probability is its pair's, or else the context's backoff weight plus the word's own. As
+every text follows an end and closes with one, its contexts are its tokens. So its score is a sum
+of one figure for each token (own probability and backoff weight) and one for each known pair (what
+the pair adds to backing off). Every task holds the figures of frequent words and pairs, whose
+number is bounded; those of all others are joined from the tables, in which no key is frequent.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from .storage import stored
 
-#: Bounds of what every task holds, as shares of the corpus: at most so many words and pairs reach them.
-WORDS, PAIRS = 1 << 20, 1 << 21
-_SHIFT = 21
-#: Counts up to this are discounted.
-LOW = 5
+#: A word or pair is frequent if it makes up at least this part of all tokens, so at most so many are.
+WORDS, PAIRS = 1 << 20, 1 << 22
+#: Counts up to this are discounted. Pairs seen less often than ``LEAST_PAIR`` are left to backoff, as is usual.
+LOW, LEAST_PAIR = 5, 2
+#: Bits of the filter that spares most look-ups of pairs that the table does not have.
+FILTER_BITS = 28
+_PAGE = 15
+_TEXTS = 1000
 
 
 def _tokens(text: str | None) -> list[bytes]:
@@ -34,7 +44,8 @@ def _tokens(text: str | None) -> list[bytes]:
 
 
 def _hash(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word) - (1 << 63)
+    """A negative number of 63 bits."""
+    return ~(xxhash.xxh64_intdigest(word) >> 1)
 
 
 def discounts(of_counts: list[int]) -> np.ndarray:
@@ -51,55 +62,74 @@ def discounts(of_counts: list[int]) -> np.ndarray:
     return np.concatenate(([0.0], np.where((found > 0) & (found < 1), found, (r - 0.5) / r)))
 
 
-def _kept(counts: np.ndarray, low: np.ndarray) -> np.ndarray:
-    return counts * np.where(counts <= LOW, low[np.minimum(counts, LOW)], 1.0)
+class _Ids(dict):
+    """Word to its id: its place among the frequent words, or else its hash, which is negative."""
 
+    def __init__(self, frequent: np.ndarray):
+        self.frequent = frequent
 
-class Model(NamedTuple):
-    """Frequent words and kept pairs with their probabilities, sorted for look-up; all logarithms are decimal."""
+    def __missing__(self, word: bytes) -> int:
+        key = _hash(word)
+        at = int(np.searchsorted(self.frequent, key))
+        found = at if at < len(self.frequent) and self.frequent[at] == key else key
+        if len(self) < 1_000_000:
+            self[word] = found
+        return found
 
-    tokens: int
-    types: int
-    low: np.ndarray
-    unseen: float
-    words: np.ndarray
-    counts: np.ndarray
-    pairs: np.ndarray
-    pair_scores: np.ndarray
-    backoff: np.ndarray
+    def of(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' token ids in one array, and how many each text has."""
+        lists = [_tokens(t) for t in texts]
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        return np.fromiter(map(self.__getitem__, chain.from_iterable(lists)), np.int64, sizes.sum()), sizes
 
-    def word_score(self, counts: np.ndarray) -> np.ndarray:
-        """Log probability of words by their counts."""
-        return np.log10(np.where(counts > 0, _kept(counts, self.low) / (self.tokens + 1), self.unseen))
 
+def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A hash of 63 bits for each pair of ids; never negative, unlike the hashes of words."""
+    mixed = before.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64)
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(factor)
+    return ((mixed ^ (mixed >> np.uint64(31))) >> np.uint64(1)).view(np.int64)
 
-class _Codes(dict):
-    """Word to its place among the frequent words, or -1."""
 
-    def __init__(self, words: np.ndarray):
-        self.words = words
+def _low_counts(table: DataFrame) -> list[int]:
+    return list(table.agg(*[F.count_if(F.col("n") == r) for r in range(1, LOW + 2)]).first())
 
-    def __missing__(self, word: bytes) -> int:
-        key = _hash(word)
-        at = int(np.searchsorted(self.words, key))
-        code = at if at < len(self.words) and self.words[at] == key else -1
-        if len(self) < 1_000_000:
-            self[word] = code
-        return code
 
+def _kept(n: Column, low: np.ndarray) -> Column:
+    """What discounting leaves of a count."""
+    return n * F.get(F.lit([*map(float, low), 1.0]), F.least(n, F.lit(LOW + 1)).cast("int"))
 
-def _pairs(codes: np.ndarray, end: int) -> np.ndarray:
-    """Each token's pair with the word before it, or -1 if either is rare. A text starts after an end."""
-    before = np.concatenate(([end], codes[:-1]))
-    return np.where((codes >= 0) & (before >= 0), (before << _SHIFT) + codes, -1)
 
+def _with(rows: DataFrame, by_id: DataFrame, column: str) -> DataFrame:
+    """``rows`` joined to ``by_id`` on a column of word ids.
+
+    Frequent words, of which there are at most ``WORDS``, are broadcast: only rows of rare words are shuffled.
+    """
+    return (rows.join(F.broadcast(by_id.where(F.col(column) >= 0)), column)
+            .unionByName(rows.join(by_id.where(F.col(column) < 0), column)))
+
+
+class Model(NamedTuple):
+    """Counts and probabilities; all logarithms are decimal.
+
+    ``words(word, n, chance)`` and ``pairs(before, word, key, n, chance, more)`` go by word ids, ``backoff(before,
+    weight)`` has the contexts with pairs. ``more`` is what a pair adds to backing off. ``frequent`` holds the hashes
+    of frequent words, whose places are their ids. ``unseen`` is the probability of words outside the training texts.
+    """
+
+    tokens: int
+    types: int
+    unseen: float
+    frequent: np.ndarray
+    words: DataFrame
+    pairs: DataFrame
+    backoff: DataFrame
 
-def _low_counts(table: DataFrame) -> list[int]:
-    return list(table.agg(*[F.count_if(F.col("n") == r) for r in range(1, LOW + 2)]).first())
 
+def train(docs: DataFrame, frequent_words: int = WORDS) -> Model:
+    """The model of all texts of ``docs(text)``; ``frequent_words`` bounds memory and changes no probability."""
+    spark = docs.sparkSession
 
-def train(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of all texts of ``docs(text)``, and the table ``(word, n)`` of all words' counts by hash."""
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen = Counter()
@@ -108,92 +138,108 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
             yield pd.DataFrame({"word": [_hash(w) for w in seen], "n": list(seen.values())}, dtype="int64")
 
     texts = docs.select("text")
-    words = stored(texts.mapInPandas(count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
-    tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    low = discounts(_low_counts(words))
-    lost = words.where(F.col("n") <= LOW).groupBy("n").agg(F.count(F.lit(1)).alias("types")).collect()
-    unseen = (1 + sum(r["types"] * r["n"] * (1 - low[r["n"]]) for r in lost)) / (tokens + 1)
-    # At most WORDS rows: no more words can each make up 1/WORDS of all tokens.
-    frequent = words.where(F.col("n") * WORDS >= tokens).orderBy("word").toPandas()
-    known, counts = frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
-    end = _Codes(known)[b""]
+    counts = stored(texts.mapInPandas(count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
+    tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    low = discounts(_low_counts(counts))
+    lost = counts.where(F.col("n") <= LOW).groupBy("n").agg(F.count(F.lit(1)).alias("types")).collect()
+    unseen = float((1 + sum(r["types"] * r["n"] * (1 - low[r["n"]]) for r in lost)) / (tokens + 1))
+    is_frequent = F.col("n") * frequent_words >= tokens
+    most = counts.where(is_frequent).orderBy("word").toPandas()  # at most ``frequent_words`` rows
+    frequent = most["word"].to_numpy(np.int64)
+    by_place = spark.createDataFrame(pa.table({"word": pa.array(range(len(most)), pa.int64()), "n": pa.array(most["n"], pa.int64())}))
+    words = by_place.unionByName(counts.where(~is_frequent)).withColumn("chance", F.log10(_kept(F.col("n"), low) / (tokens + 1)))
 
     def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = _Codes(known)
+        ids = _Ids(frequent)
         for batch in batches:
-            found = []
-            for text in batch["text"]:
-                own = _tokens(text)
-                found.append(_pairs(np.fromiter(map(codes.__getitem__, own), np.int64, len(own)), end))
-            pair, n = np.unique(np.concatenate(found), return_counts=True) if found else (np.empty(0, np.int64),) * 2
-            yield pd.DataFrame({"pair": pair[pair >= 0], "n": n[pair >= 0]})
-
-    counted = stored(texts.mapInPandas(count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-                     .groupBy(F.when((F.col("n") > 1) & (F.col("n") * PAIRS >= tokens), F.col("pair")).alias("pair"), "n")
-                     .agg(F.count(F.lit(1)).alias("pairs")))  # pairs that are not kept count by their number only
-    of_counts = counted.groupBy("n").agg(F.sum("pairs").alias("pairs")).where(F.col("n") <= LOW + 1).collect()
-    pair_low = discounts([next((r["pairs"] for r in of_counts if r["n"] == k), 0) for k in range(1, LOW + 2)])
-    # At most PAIRS rows, for the same reason.
-    kept = counted.where("pair is not null").select("pair", "n").orderBy("pair").toPandas()
-    pairs, n = kept["pair"].to_numpy(np.int64), kept["n"].to_numpy(np.int64)
-    before, word = pairs >> _SHIFT, pairs & ((1 << _SHIFT) - 1)
-    model = Model(tokens, types, low, unseen, known, counts, pairs, np.empty(0), np.empty(0))
-    chance = _kept(n, pair_low) / (counts[before] + 1)
-    left = 1 - np.bincount(before, chance, len(known))
-    others = 1 - np.bincount(before, 10 ** model.word_score(counts[word]), len(known))
-    return model._replace(pair_scores=np.log10(chance), backoff=np.log10(left / others)), words
-
-
-def log_probability(codes: np.ndarray, counts: np.ndarray, end: int, model: Model) -> np.ndarray:
-    """Log probability of each token: its pair's if that is kept, else the context's backoff and the word's own."""
-    pairs = _pairs(codes, end)
-    at = np.minimum(np.searchsorted(model.pairs, pairs), max(len(model.pairs) - 1, 0))
-    hit = model.pairs[at] == pairs if len(model.pairs) else np.zeros(len(pairs), bool)
-    before = np.concatenate(([end], codes[:-1]))
-    shorter = np.where(before >= 0, model.backoff[before] if len(model.backoff) else 0.0, 0.0) + model.word_score(counts)
-    return np.where(hit, model.pair_scores[at] if len(model.pairs) else 0.0, shorter)
-
-
-def score(docs: DataFrame, held_out: Column) -> DataFrame:
+            word, _ = ids.of(batch["text"])
+            before = np.roll(word, 1)  # a text's first word follows the end of the one before it
+            _, at, n = np.unique(_pair_keys(before, word), return_index=True, return_counts=True)
+            yield pd.DataFrame({"before": before[at], "word": word[at], "n": n})
+
+    once = Observation()
+    seen = (texts.mapInPandas(count_pairs, "before bigint, word bigint, n bigint").groupBy("before", "word").agg(F.sum("n").alias("n"))
+            .observe(once, F.count_if(F.col("n") == 1).alias("pairs")))
+    kept = stored(seen.where(F.col("n") >= LEAST_PAIR))
+    pair_low = discounts([once.get.get("pairs") or 0, *_low_counts(kept)[1:]])
+    of_context = words.select(F.col("word").alias("before"), F.col("n").alias("contexts"))
+    chances = stored(_with(_with(kept, words.select("word", F.col("chance").alias("alone")), "word"), of_context, "before")
+                     .select("before", "word", "n", "alone", F.log10(_kept(F.col("n"), pair_low) / (F.col("contexts") + 1)).alias("chance")))
+    left = lambda c: 1 - F.sum(F.pow(F.lit(10.0), c))
+    backoff = stored(chances.groupBy("before").agg(F.log10(left("chance") / left("alone")).alias("weight")))
+    key = F.pandas_udf(lambda a, b: pd.Series(_pair_keys(a.to_numpy(), b.to_numpy())), "bigint")
+    pairs = stored(_with(chances, backoff, "before").select(
+        "before", "word", key("before", "word").alias("key"), "n", "chance", (F.col("chance") - F.col("weight") - F.col("alone")).alias("more")))
+    return Model(tokens, types, unseen, frequent, words, pairs, backoff)
+
+
+def _filter(keys: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit set for each of ``keys(key)``: most other keys find theirs unset."""
+    place = F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    pages = (keys.groupBy(F.shiftright(place, _PAGE).alias("page"))
+             .agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << _PAGE) - 1))).alias("bits")))
+    out = np.zeros((1 << (FILTER_BITS - _PAGE), 1 << (_PAGE - 3)), np.uint8)
+    for row in pages.toLocalIterator():
+        out[row["page"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.reshape(-1)
+
+
+def score(docs: DataFrame, held_out: Column, frequent_words: int = WORDS, frequent_pairs: int = PAIRS) -> DataFrame:
     """Scores of all whole texts of ``docs(doc_id, text)`` by a model of the rows where ``held_out`` is false.
 
     Returns for each row ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (add-one estimates of single words) and ``score``, both the sum of
-    the tokens' decimal log probabilities. NULL texts count as empty. Words outside the
-    training texts share one probability.
+    the tokens' decimal log probabilities. NULL texts count as empty. Words outside the training texts
+    share one probability. The bounds on frequent words and pairs change memory and shuffles, not results.
     """
     rows = docs.select("doc_id", held_out.alias("held_out"), "text")
-    model, words = train(rows.where(~F.col("held_out")))
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
-    total = model.tokens + model.types + 1
+    model = train(rows.where(~F.col("held_out")), frequent_words)
+    total, log_unseen = model.tokens + model.types + 1, float(np.log10(model.unseen))
+    figures = (model.words.join(model.backoff.withColumnRenamed("before", "word"), "word", "left")
+               .select("word", "n", (F.col("chance") + F.coalesce("weight", F.lit(0.0))).alias("own")))
+    of_frequent = figures.where("word >= 0").orderBy("word").toPandas()
+    is_frequent = F.col("n") * frequent_pairs >= model.tokens
+    most = model.pairs.where(is_frequent).select("key", "more").orderBy("key").toPandas()  # at most ``frequent_pairs`` rows
+    others = model.pairs.where(~is_frequent).select("key", "more")
+    # A last entry that nothing matches spares the case of empty arrays.
+    shared = docs.sparkSession.sparkContext.broadcast((
+        model.frequent, np.append(of_frequent["n"].to_numpy(np.int64), 0), np.append(of_frequent["own"].to_numpy(float), 0.0),
+        np.append(most["key"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(most["more"].to_numpy(float), 0.0), _filter(others)))
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = Model(*shared.value)
-        codes = _Codes(own.words)
-        end = codes[b""]
-        for batch in batches:
-            out = []
-            for text in batch["text"]:
-                tokens = _tokens(text)
-                code = np.fromiter(map(codes.__getitem__, tokens), np.int64, len(tokens))
-                rare = code < 0
-                count = np.where(rare, 0, own.counts[code] if len(own.counts) else 0)
-                scores = log_probability(code, count, end, own)
-                # Rare words count as unseen here; the table of words corrects those it has.
-                out.append((len(tokens), int((~rare).sum()), float(np.log10((count + 1) / total).sum()), float(scores.sum()),
-                            [_hash(tokens[i]) for i in np.flatnonzero(rare)]))
-            yield pd.concat([batch[["doc_id", "held_out"]], pd.DataFrame(
-                out, columns=["n_tokens", "n_known", "base_score", "score", "rare"], index=batch.index)], axis=1)
-
-    first = stored(rows.mapInPandas(partial, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
-                                    "base_score double, score double, rare array<bigint>")
-                   .withColumn("row", F.monotonically_increasing_id()))
-    seen = words.where(F.col("n") * WORDS < model.tokens)
-    kept = F.col("n") * F.get(F.lit([*map(float, model.low), 1.0]), F.least(F.col("n"), F.lit(LOW + 1)).cast("int"))
-    more = (first.select("row", F.explode("rare").alias("word")).join(seen, "word").groupBy("row").agg(
-        F.count(F.lit(1)).alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("base"),
-        F.sum(F.log10(kept / (model.tokens + 1)) - float(np.log10(model.unseen))).alias("more")))
+        frequent, counts, own, keys, more, bits = shared.value
+        ids = _Ids(frequent)
+        for batch in (whole.iloc[at:at + _TEXTS] for whole in batches for at in range(0, len(whole), _TEXTS)):
+            word, sizes = ids.of(batch["text"])
+            known, place = word >= 0, np.maximum(word, -1)
+            pair = _pair_keys(np.roll(word, 1), word)
+            at = np.searchsorted(keys, pair)
+            hit = keys[at] == pair
+            bit = pair & ((1 << FILTER_BITS) - 1)
+            asked = ~hit & ((bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1).astype(bool)
+            # Rare words count as unseen here; what the tables know of them and of rare pairs is added later.
+            scores = np.where(known, own[place], log_unseen) + np.where(hit, more[at], 0.0)
+            row = np.repeat(np.arange(len(batch)), sizes)
+            of_row = np.concatenate((row[~known], row[asked]))
+            order = np.argsort(of_row, kind="stable")
+            ask = np.concatenate((word[~known], pair[asked]))[order]
+            first = np.cumsum(sizes) - sizes
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"].array, "held_out": batch["held_out"].array, "n_tokens": sizes,
+                "n_known": np.add.reduceat(known.astype(np.int64), first),
+                "base_score": np.add.reduceat(np.log10((np.where(known, counts[place], 0) + 1) / total), first),
+                "score": np.add.reduceat(scores, first),
+                "ask": np.split(ask, np.cumsum(np.bincount(of_row, minlength=len(batch)))[:-1])})
+
+    first = stored(rows.withColumn("doc_id", F.col("doc_id").cast("bigint")).mapInPandas(
+        partial, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double, ask array<bigint>")
+        .withColumn("row", F.monotonically_increasing_id()))
+    answers = (figures.where("word < 0").select(F.col("word").alias("key"), F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"),
+                                                (F.col("own") - log_unseen).alias("more"))
+               .unionByName(others.select("key", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "more")))
+    found = (first.select("row", F.explode("ask").alias("key")).join(answers, "key").groupBy("row")
+             .agg(*[F.sum(c).alias(c) for c in ("known", "base", "more")]))
     add = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    return first.drop("rare").join(more, "row", "left").select(
+    return first.drop("ask").join(found, "row", "left").select(
         "doc_id", "held_out", "n_tokens", add("n_known", "known"), F.lit(model.tokens).cast("bigint").alias("train_tokens"),
         add("base_score", "base"), add("score", "more"))
