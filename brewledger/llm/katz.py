@@ -33,8 +33,9 @@ WORDS, PAIRS = 1 << 20, 1 << 22
 #: Counts up to this are discounted. Pairs seen less often than ``LEAST_PAIR`` are left to backoff, as is usual.
 LOW, LEAST_PAIR = 5, 2
 #: Bits of the filter that spares most look-ups of pairs that the table does not have.
-FILTER_BITS = 28
+FILTER_BITS = 27
 _PAGE = 15
+#: Texts whose tokens are in memory together.
 _TEXTS = 1000
 
 
@@ -62,6 +63,12 @@ def discounts(of_counts: list[int]) -> np.ndarray:
     return np.concatenate(([0.0], np.where((found > 0) & (found < 1), found, (r - 0.5) / r)))
 
 
+def _few(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for at in range(0, len(batch), _TEXTS):
+            yield batch.iloc[at:at + _TEXTS]
+
+
 class _Ids(dict):
     """Word to its id: its place among the frequent words, or else its hash, which is negative."""
 
@@ -151,7 +158,7 @@ def train(docs: DataFrame, frequent_words: int = WORDS) -> Model:
 
     def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids = _Ids(frequent)
-        for batch in batches:
+        for batch in _few(batches):
             word, _ = ids.of(batch["text"])
             before = np.roll(word, 1)  # a text's first word follows the end of the one before it
             _, at, n = np.unique(_pair_keys(before, word), return_index=True, return_counts=True)
@@ -176,8 +183,9 @@ def train(docs: DataFrame, frequent_words: int = WORDS) -> Model:
 def _filter(keys: DataFrame) -> np.ndarray:
     """A bitmap of fixed size with a bit set for each of ``keys(key)``: most other keys find theirs unset."""
     place = F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    pages = (keys.groupBy(F.shiftright(place, _PAGE).alias("page"))
-             .agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << _PAGE) - 1))).alias("bits")))
+    bits = keys.select(F.shiftright(place, _PAGE).cast("int").alias("page"), place.bitwiseAND(F.lit((1 << _PAGE) - 1)).alias("bit"))
+    # Dealt by page first: whole pages from every task would be more to shuffle than the bits that are set.
+    pages = bits.repartition("page").groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits"))
     out = np.zeros((1 << (FILTER_BITS - _PAGE), 1 << (_PAGE - 3)), np.uint8)
     for row in pages.toLocalIterator():
         out[row["page"]] = np.frombuffer(row["bits"], np.uint8)
@@ -209,7 +217,7 @@ def score(docs: DataFrame, held_out: Column, frequent_words: int = WORDS, freque
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frequent, counts, own, keys, more, bits = shared.value
         ids = _Ids(frequent)
-        for batch in (whole.iloc[at:at + _TEXTS] for whole in batches for at in range(0, len(whole), _TEXTS)):
+        for batch in _few(batches):
             word, sizes = ids.of(batch["text"])
             known, place = word >= 0, np.maximum(word, -1)
             pair = _pair_keys(np.roll(word, 1), word)
