@@ -1,15 +1,17 @@
-"""Licence notices, found by a trained paragraph classifier and confirmed by templates.
+"""Licence notices, found by a trained passage classifier and named by templates.
 
 A logistic regression over hashed word n-grams tells the licence families and ordinary text apart.
-It learns from cut-outs of the families' notices and from a bounded sample of the corpus's own
-paragraphs. A family is only named if its probability exceeds what ordinary held-out paragraphs
-reach (else the paragraph is unknown) and if most words of one of its templates stand in it.
+It learns from the families' notices and from a bounded sample of the corpus's own lines. It judges
+every line, every run of ``SPAN`` words in it, and the words around each licence's name. A
+notice belongs to a family if the family's name and most words of one of its templates stand together
+in it. What the model takes for a notice and is worded like one, but fits no template, is ``unknown``.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,28 +19,42 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Usual notices by licence family.
+_CC = {"": "", "-SA": "-ShareAlike", "-ND": "-NoDerivatives", "-NC": "-NonCommercial",
+       "-NC-SA": "-NonCommercial-ShareAlike", "-NC-ND": "-NonCommercial-NoDerivatives"}
+#: Usual notices by licence family. The words between asterisks are the name that must stand in a notice as it is.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
-                   "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-                   "SPDX-License-Identifier: Apache-2.0"],
-    "MIT": ["Released under the MIT License.", "SPDX-License-Identifier: MIT",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-            "Use of this source code is governed by a BSD-style license.", "SPDX-License-Identifier: BSD-3-Clause"],
-    "GPL": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-            "Released under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-or-later"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"],
-    "CC-BY": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "SPDX-License-Identifier: CC-BY-4.0"],
-    "proprietary": ["All rights reserved.", "Copyright. All rights reserved. No part of this publication may be reproduced without permission."],
+    "Apache-2.0": ["Licensed under the *Apache License*.", "SPDX-License-*Identifier: Apache*"],
+    "MIT": ["Released under the *MIT License*.", "SPDX-License-*Identifier: MIT*",
+            "*Permission is hereby granted*, free of charge, to any person obtaining a copy of this software and associated documentation files"],
+    "BSD": ["*Redistribution and use* in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+            "Use of this source code is governed by a *BSD-style* license.", "Released under the *BSD License*.", "SPDX-License-*Identifier: BSD*"],
+    "ISC": ["*Permission to use, copy, modify*, and/or distribute this software for any purpose with or without fee is hereby granted",
+            "Released under the *ISC License*.", "SPDX-License-*Identifier: ISC*"],
+    **{family: [f"This program is free software: you can redistribute it and/or modify it under the terms of the *GNU {name}* License",
+                f"Released under the *GNU {name}* License.", f"Released under the *GNU {family}*.", f"SPDX-License-*Identifier: {family}*"]
+       for family, name in (("GPL", "General Public"), ("LGPL", "Lesser General Public"), ("AGPL", "Affero General Public"))},
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the *Mozilla Public* License, v. 2.0.",
+                "Released under the *Mozilla Public* License.", "SPDX-License-*Identifier: MPL*"],
+    "EPL": ["Released under the *Eclipse Public* License.", "SPDX-License-*Identifier: EPL*"],
+    "Unlicense": ["This is free and unencumbered software *released into the public domain*.", "SPDX-License-*Identifier: Unlicense*"],
+    "CC0": ["Released under *CC0 1.0* Universal.", "SPDX-License-*Identifier: CC0*"],
+    **{f"CC-BY{short}": [f"This work is licensed under a *Creative Commons Attribution{name}* 4.0 International License.",
+                         f"Licensed under *CC BY{short}* 4.0.", f"SPDX-License-*Identifier: CC-BY{short}*"] for short, name in _CC.items()},
+    "proprietary": ["*All rights reserved*."],
 }
 FAMILIES = list(TEMPLATES)
 SLOTS = 1 << 16
-#: Paragraphs of the corpus that stand for ordinary text, at most; half of them set the threshold.
+#: Paragraphs of the corpus that stand for ordinary text, at most.
 SAMPLE_ROWS = 4000
-#: Share of a template's words that a paragraph must hold, and passes of training.
+#: Share of a template's words that a notice must hold, and passes of training.
 OVERLAP, PASSES = 0.8, 30
+#: Words of a run that is judged by itself, and words from one run's start to the next one's.
+SPAN, STEP = 16, 4
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
+#: Wordings of notices, in lower-cased words. Lines with one are no sample of ordinary text.
+_NOTICE = re.compile(r"\b(?:(?:licen[cs]ed|released|distributed|available|published|provided) (?:\w+ ){0,3}?under|under (?:\w+ ){1,6}?licen[cs]e|"
+                     r"terms of (?:\w+ ){1,6}?licen[cs]e|licen[cs]e identifier|all rights reserved|copyright|public domain|"
+                     r"permission (?:\w+ ){0,12}?granted|redistribution and use|governed by (?:\w+ ){1,6}?licen[cs]e)\b")
 
 
 def _words(text: str) -> list[str]:
@@ -54,24 +70,58 @@ class _Hashes(dict):
 
 
 def _slots(words: list[str], hashes: _Hashes) -> np.ndarray:
-    """Slots of single words, then of neighbouring pairs."""
+    """For each word its slot and that of the pair with the word before it; the first has no pair."""
     one = np.fromiter(map(hashes.__getitem__, words), np.int64, len(words))
-    return np.concatenate((one, one[1:] * 31 + one[:-1] * 17 + 7)) % SLOTS
-
-
-def fit(ordinary: list[str]) -> tuple[np.ndarray, float]:
-    """Weights by slot and class, the last class being ordinary text, and the least probability of a family."""
+    pair = np.full(len(words), SLOTS)
+    pair[1:] = (one[1:] * 31 + one[:-1] * 17 + 7) % SLOTS
+    return np.stack((one % SLOTS, pair), axis=1)
+
+
+class _Template(NamedTuple):
+    family: str
+    name: list[str]
+    words: list[str]
+    #: Where the name starts.
+    at: int
+
+
+def _templates() -> dict[tuple[str, str], list[_Template]]:
+    """All templates by the first two words of their names, those with the longest names first."""
+    found: dict[tuple[str, str], list[_Template]] = {}
+    for family, texts in TEMPLATES.items():
+        for text in texts:
+            before, name, _ = text.split("*")
+            one = _Template(family, _words(name), _words(text), len(_words(before)))
+            found.setdefault((one.name[0], one.name[1]), []).append(one)
+    return {k: sorted(v, key=lambda t: -len(t.name)) for k, v in found.items()}
+
+
+def _named(words: list[str], at: int, templates: list[_Template]) -> tuple[str, int, int] | None:
+    """The family whose name starts at a word and whose notice stands around it, with the notice's first word and end."""
+    fits = [t for t in templates if words[at:at + len(t.name)] == t.name]
+    for t in fits:
+        if len(t.name) < len(fits[0].name):
+            break  # a shorter name inside a longer one is another licence's
+        first, room, wanted = at - t.at, max(2, len(t.words) // 4), set(t.words)
+        around = words[max(0, first - room):first + len(t.words) + room]
+        if len(wanted.intersection(around)) >= OVERLAP * len(wanted):
+            return t.family, max(0, first), min(len(words), first + len(t.words))
+    return None
+
+
+def fit(ordinary: list[str]) -> np.ndarray:
+    """Weights by slot and family, relative to ordinary text."""
     hashes, rng = _Hashes(), np.random.default_rng(0)
     rows = []
     for y, family in enumerate(FAMILIES):
         for template in TEMPLATES[family]:
             words = _words(template)
-            for _ in range(12):  # the notice among other words, as in a longer paragraph
+            for _ in range(12):  # the notice among other words, as in a longer text
                 around = _words(ordinary[rng.integers(len(ordinary))])[:int(rng.integers(0, 12))] if ordinary else []
-                rows.append((_slots(words + around, hashes), y))
-            rows.append((_slots(words, hashes), y))
-    rows += [(_slots(_words(p), hashes), len(FAMILIES)) for p in ordinary[::2]]
-    weights = np.zeros((SLOTS, len(FAMILIES) + 1))
+                rows.append((_slots(words + around, hashes).ravel(), y))
+            rows.append((_slots(words, hashes).ravel(), y))
+    rows += [(_slots(_words(p), hashes).ravel(), len(FAMILIES)) for p in ordinary]
+    weights = np.zeros((SLOTS + 1, len(FAMILIES) + 1))
     for turn in range(PASSES):
         for i in rng.permutation(len(rows)):
             slots, y = rows[i]
@@ -79,8 +129,8 @@ def fit(ordinary: list[str]) -> tuple[np.ndarray, float]:
                 p = probabilities(weights[slots].mean(axis=0))
                 p[y] -= 1
                 np.subtract.at(weights, slots, 4 / (1 + turn / 8) * p)
-    held = [probabilities(weights[s].mean(axis=0))[:-1].max() for p in ordinary[1::2] if len(s := _slots(_words(p), hashes))]
-    return weights.astype(np.float32), max(0.5, float(np.quantile(held, 0.999)) if held else 0.5)
+                weights[SLOTS] = 0
+    return (weights[:, :-1] - weights[:, -1:]).astype(np.float32)
 
 
 def probabilities(margins: np.ndarray) -> np.ndarray:
@@ -89,24 +139,68 @@ def probabilities(margins: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
+def _licensed(margins: np.ndarray) -> np.ndarray:
+    """The probability of any family, from the families' margins over ordinary text."""
+    return 1 - 1 / (1 + np.exp(np.minimum(margins, 50)).sum(axis=-1))
+
+
+def _starts(words: int) -> np.ndarray:
+    """Every ``STEP``-th word, up to the first whose run of ``SPAN`` words reaches the end."""
+    return np.arange(0, max(1, words - SPAN + STEP), STEP)
+
+
+def _runs(each: np.ndarray) -> np.ndarray:
+    """Margins of the runs of words that start at ``_starts``, from those of the words."""
+    starts = _starts(len(each))
+    parts = np.add.reduceat(each, np.arange(0, len(each), STEP), axis=0)
+    sums = parts[:len(starts)].copy()
+    for k in range(1, SPAN // STEP):
+        more = parts[k:k + len(starts)]
+        sums[:len(more)] += more
+    return sums / (2 * np.minimum(SPAN, len(each) - starts))[:, None]
+
+
 def find_licences(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """For each row of ``docs(doc_id, text)``: its licence families and the paragraphs that name them.
+    """For each row of ``docs(doc_id, text)``: its licence families and the lines where their notices start.
 
     Returns ``doc_id``, ``n_paragraphs`` (lines with a word), ``families`` (sorted, joined by commas, empty if
-    none) and ``notices``, an array of ``(paragraph, family, probability)`` by number of the line. NULL and
+    none) and ``notices``, an array of ``(paragraph, family, probability)`` by number of the line, the probability
+    being that of a licence notice. The family of a notice that fits no template is ``unknown``. NULL and
     empty texts have no paragraphs. The sample of ordinary text is drawn by a hash of the text.
     """
-    templates = {f: [set(_words(t)) for t in TEMPLATES[f]] for f in FAMILIES}
-
-    def confirmed(words: set[str], family: str) -> bool:
-        return any(len(t & words) >= OVERLAP * len(t) for t in templates[family])
-
     one_of = F.split("text", "\n")
     line = F.get(one_of, F.pmod(F.xxhash64("text"), F.size(one_of)).cast("int"))
     drawn = (docs.where("text <> ''").select(line.alias("line"), F.xxhash64("text", F.lit(1)).alias("key")).where("line <> ''")
              .select("key", F.substring("line", 1, 2000).alias("line")).orderBy("key", "line").limit(sample_rows).collect())
-    ordinary = [r["line"] for r in drawn if not any(confirmed(set(_words(r["line"])), f) for f in FAMILIES)]
-    weights, least = fit(ordinary)
+    weights = fit([r["line"] for r in drawn if not _NOTICE.search(" ".join(_words(r["line"])))])
+    templates = _templates()
+    starts_name = np.zeros(SLOTS + 1, bool)
+    starts_name[[_slots(list(two), _Hashes())[1, 1] for two in templates]] = True
+
+    def notices_of(words: list[str], first: np.ndarray, hashes: _Hashes) -> list[tuple[int, str, float]]:
+        """``(first word, family, probability)`` of each notice; ``first`` has the first word of each line."""
+        slots = _slots(words, hashes)
+        each = weights[slots[:, 0]] + weights[slots[:, 1]]
+        found, taken = [], []
+        for at in np.flatnonzero(starts_name[slots[:, 1]]) - 1:
+            if one := _named(words, at, templates.get((words[at], words[at + 1]), [])):
+                family, start, end = one
+                chance = float(_licensed(each[start:end].sum(axis=0) / (2 * (end - start))))
+                if chance >= 0.5:
+                    found.append((start, family, chance))
+                    taken.append((start, end))
+        sizes = np.diff(first, append=len(words))
+        chances = np.concatenate((_licensed(np.add.reduceat(each, first, axis=0) / (2 * sizes)[:, None]), _licensed(_runs(each))))
+        hot = np.flatnonzero(chances >= 0.5)
+        if len(hot):
+            steps = _starts(len(words))
+            begin, end = np.concatenate((first, steps)), np.concatenate((first + sizes, np.minimum(steps + SPAN, len(words))))
+            for k in hot[np.argsort(-chances[hot], kind="stable")]:
+                a, b = int(begin[k]), int(end[k])
+                if all(b <= s or e <= a for s, e in taken) and _NOTICE.search(" ".join(words[a:b])):
+                    found.append((a, "unknown", float(chances[k])))
+                    taken.append((a, b))
+        return sorted(found)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _Hashes()
@@ -115,15 +209,9 @@ def find_licences(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
             for text in batch["text"]:
                 lines = [(i, w) for i, p in enumerate((text or "").split("\n")) if (w := _words(p))]
                 notices = []
-                if lines:
-                    slots = [_slots(w, hashes) for _, w in lines]
-                    starts = np.cumsum([0, *map(len, slots[:-1])])
-                    sums = np.add.reduceat(weights[np.concatenate(slots)], starts, axis=0)
-                    chances = probabilities(sums / np.array([len(s) for s in slots])[:, None])[:, :-1]
-                    for k in np.flatnonzero(chances.max(axis=1) >= least):
-                        family = FAMILIES[int(chances[k].argmax())]
-                        if confirmed(set(lines[k][1]), family):
-                            notices.append({"paragraph": lines[k][0], "family": family, "probability": float(chances[k].max())})
+                for number, words in lines:
+                    for _, family, chance in notices_of(words, np.array([0]), hashes):
+                        notices.append({"paragraph": number, "family": family, "probability": chance})
                 out.append((len(lines), ",".join(sorted({n["family"] for n in notices})), notices))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_paragraphs": [o[0] for o in out],
                                 "families": [o[1] for o in out], "notices": [o[2] for o in out]})
