@@ -2,7 +2,7 @@
 
 A logistic regression over hashed word n-grams tells the licence families and ordinary text apart.
 It learns from the families' notices and from a bounded sample of the corpus's own lines. It judges
-every line, every run of ``SPAN`` words in it, and the words around each licence's name. A
+every line, every run of ``SPAN`` words wherever lines break, and the words around each licence's name. A
 notice belongs to a family if the family's name and most words of one of its templates stand together
 in it. What the model takes for a notice and is worded like one, but fits no template, is ``unknown``.
 """
@@ -48,7 +48,7 @@ SLOTS = 1 << 16
 SAMPLE_ROWS = 4000
 #: Share of a template's words that a notice must hold, and passes of training.
 OVERLAP, PASSES = 0.8, 30
-#: Words of a run that is judged by itself, and words from one run's start to the next one's.
+#: Words of a run that is judged wherever lines break, and words from one run's start to the next one's.
 SPAN, STEP = 16, 4
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 #: Wordings of notices, in lower-cased words. Lines with one are no sample of ordinary text.
@@ -209,8 +209,10 @@ def find_licences(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
             for text in batch["text"]:
                 lines = [(i, w) for i, p in enumerate((text or "").split("\n")) if (w := _words(p))]
                 notices = []
-                for number, words in lines:
-                    for _, family, chance in notices_of(words, np.array([0]), hashes):
+                if lines:
+                    first = np.cumsum([0, *(len(w) for _, w in lines[:-1])])
+                    for at, family, chance in notices_of([x for _, w in lines for x in w], first, hashes):
+                        number = lines[int(np.searchsorted(first, at, "right")) - 1][0]
                         notices.append({"paragraph": number, "family": family, "probability": chance})
                 out.append((len(lines), ",".join(sorted({n["family"] for n in notices})), notices))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_paragraphs": [o[0] for o in out],
