@@ -1,10 +1,11 @@
 """Personal data: fixed patterns, extended by bootstrapped contextual extraction.
 
 What the patterns find with certainty are the seeds. The words beside them are lexical patterns;
-these and the identifier-like tokens that stand beside the same words form a graph. Scores pass
+these and the possible identifiers that stand beside the same words form a graph. Scores pass
 over it in turns: a pattern is as reliable as the instances it selects, an instance as its
 best patterns. Instances that no fixed pattern knows, but that reliable patterns select and
-that look like a seed of that kind, are personal data too.
+that pass a looser check of that kind, are personal data too: numbers written in another way, say,
+or an e-mail address in words.
 """
 
 from __future__ import annotations
@@ -25,8 +26,12 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Tokens that may be identifiers: they hold a digit.
-_TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+_AT = r"(?:\x20(?:at|AT)\x20|\x20?[\[({](?:at|AT)[\])}]\x20?|@)"
+_DOT = r"(?:\x20(?:dot|DOT)\x20|\x20?[\[({](?:dot|DOT)[\])}]\x20?|\.)"
+#: An e-mail address in words or without a domain's ending; plain "at" needs a dot after it.
+_WRITTEN = (rf"[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]++(?![A-Za-z0-9.-])|{_AT}[A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)++)")
+#: What may be an identifier: such an address, digits in groups, or else any token with a digit.
+_TOKEN = (rf"(?<!\S)(?:{_WRITTEN}|[(]?+[0-9](?:[\x20()./-]*+[0-9])++(?=[.,;:!?)\]]*+(?:\s|$))|[^\s0-9]*+[0-9]\S*+)")
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 KINDS = list(PATTERNS)
 
@@ -79,9 +84,12 @@ def _matches(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
             .select("text_key", "kind", "value", (F.col("end") - F.col("size")).alias("start"), "end", "left", "right"))
 
 
-def _form(value: Column) -> Column:
-    """What a value looks like: letters as a, digits as 9, runs shortened."""
-    return F.regexp_replace(F.regexp_replace(value, r"\p{L}+", "a"), "[0-9]+", "9")
+def _plausible(kind: Column, value: Column) -> Column:
+    """A looser check than the fixed patterns': whether a value may be of a kind if its context says so."""
+    digits, address = F.length(_digits(value)), value.rlike(rf"^{_WRITTEN}")
+    return (F.when(kind == "email", address).when(address, False)
+            .when(kind == "ip", value.rlike(r"^[0-9A-Fa-f]*(?:[.:][0-9A-Fa-f]*){3,}$"))
+            .when(kind == "card", digits.between(12, 19)).otherwise(digits.between(7, 15)))
 
 
 def _discovered(seeds: DataFrame, tokens: DataFrame, how: Bootstrap) -> DataFrame:
@@ -92,22 +100,21 @@ def _discovered(seeds: DataFrame, tokens: DataFrame, how: Bootstrap) -> DataFram
 
     def contexts(rows: DataFrame, *more: str) -> DataFrame:
         sides = F.array(*[F.concat(F.lit(side), F.col(side)) for side in ("left", "right")])
-        return (rows.withColumn("form", _form(F.col("value"))).withColumn("pattern", F.explode(sides))
-                .where(~F.col("pattern").isin("left", "right")).select("value", "form", "pattern", *more).distinct())
+        return (rows.withColumn("pattern", F.explode(sides))
+                .where(~F.col("pattern").isin("left", "right")).select("value", "pattern", *more).distinct())
 
     known = contexts(seeds, "kind")
     supported = known.groupBy("pattern", "kind").agg(F.count_distinct("value").alias("n")).where(F.col("n") >= how.support).drop("n")
-    forms = known.select("kind", "form").distinct()
     unknown = contexts(free).join(supported, "pattern")
-    edges = stored(known.join(supported, ["pattern", "kind"]).select("pattern", "kind", "value", "form", F.lit(True).alias("seed"))
-                   .unionByName(unknown.select("pattern", "kind", "value", "form", F.lit(False).alias("seed"))))
+    edges = stored(known.join(supported, ["pattern", "kind"]).select("pattern", "kind", "value", F.lit(True).alias("seed"))
+                   .unionByName(unknown.select("pattern", "kind", "value", F.lit(False).alias("seed"))))
     scores = edges.select("kind", "value", F.col("seed").cast("double").alias("score")).distinct()
     for _ in range(how.turns):
         trust = edges.join(scores, ["kind", "value"]).groupBy("pattern", "kind").agg(F.avg("score").alias("trust"))
         scores = stored(edges.join(trust, ["pattern", "kind"]).groupBy("kind", "value").agg(
             F.when(F.max("seed"), F.lit(1.0)).otherwise(F.max("trust")).alias("score")))
-    chosen = (scores.where(F.col("score") >= how.score)
-              .join(edges.where(~F.col("seed")), ["kind", "value"]).join(forms, ["kind", "form"])
+    chosen = (scores.where((F.col("score") >= how.score) & _plausible(F.col("kind"), F.col("value")))
+              .join(edges.where(~F.col("seed")), ["kind", "value"])
               .groupBy("value").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind")))
     return free.drop("kind").join(chosen, "value").select("text_key", "kind", "start", "end")
 
