@@ -23,15 +23,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
 
 #: A word or pair is frequent if it makes up at least this part of all tokens, so at most so many are.
 WORDS, PAIRS = 1 << 20, 1 << 22
-#: Counts up to this are discounted. Pairs seen less often than ``LEAST_PAIR`` are left to backoff, as is usual.
-LOW, LEAST_PAIR = 5, 2
+#: Counts up to this are discounted.
+LOW = 5
 #: Bits of the filter that spares most look-ups of pairs that the table does not have.
 FILTER_BITS = 27
 _PAGE = 15
@@ -119,7 +119,7 @@ def _with(rows: DataFrame, by_id: DataFrame, column: str) -> DataFrame:
 class Model(NamedTuple):
     """Counts and probabilities; all logarithms are decimal.
 
-    ``words(word, n, chance)`` and ``pairs(before, word, key, n, chance, more)`` go by word ids, ``backoff(before,
+    ``words(word, n, chance)`` goes by word ids, ``pairs(key, n, more)`` by hashes of two, and ``backoff(before,
     weight)`` has the contexts with pairs. ``more`` is what a pair adds to backing off. ``frequent`` holds the hashes
     of frequent words, whose places are their ids. ``unseen`` is the probability of words outside the training texts.
     """
@@ -164,19 +164,16 @@ def train(docs: DataFrame, frequent_words: int = WORDS) -> Model:
             _, at, n = np.unique(_pair_keys(before, word), return_index=True, return_counts=True)
             yield pd.DataFrame({"before": before[at], "word": word[at], "n": n})
 
-    once = Observation()
-    seen = (texts.mapInPandas(count_pairs, "before bigint, word bigint, n bigint").groupBy("before", "word").agg(F.sum("n").alias("n"))
-            .observe(once, F.count_if(F.col("n") == 1).alias("pairs")))
-    kept = stored(seen.where(F.col("n") >= LEAST_PAIR))
-    pair_low = discounts([once.get.get("pairs") or 0, *_low_counts(kept)[1:]])
+    seen = stored(texts.mapInPandas(count_pairs, "before bigint, word bigint, n bigint").groupBy("before", "word").agg(F.sum("n").alias("n")))
+    pair_low = discounts(_low_counts(seen))
     of_context = words.select(F.col("word").alias("before"), F.col("n").alias("contexts"))
-    chances = stored(_with(_with(kept, words.select("word", F.col("chance").alias("alone")), "word"), of_context, "before")
+    chances = stored(_with(_with(seen, words.select("word", F.col("chance").alias("alone")), "word"), of_context, "before")
                      .select("before", "word", "n", "alone", F.log10(_kept(F.col("n"), pair_low) / (F.col("contexts") + 1)).alias("chance")))
     left = lambda c: 1 - F.sum(F.pow(F.lit(10.0), c))
     backoff = stored(chances.groupBy("before").agg(F.log10(left("chance") / left("alone")).alias("weight")))
     key = F.pandas_udf(lambda a, b: pd.Series(_pair_keys(a.to_numpy(), b.to_numpy())), "bigint")
     pairs = stored(_with(chances, backoff, "before").select(
-        "before", "word", key("before", "word").alias("key"), "n", "chance", (F.col("chance") - F.col("weight") - F.col("alone")).alias("more")))
+        key("before", "word").alias("key"), "n", (F.col("chance") - F.col("weight") - F.col("alone")).alias("more")))
     return Model(tokens, types, unseen, frequent, words, pairs, backoff)
 
 
