@@ -5,8 +5,7 @@ word draws, from hashes of itself alone, gamma variates ``r`` and ``c`` of shape
 They fix the word's level ``t = floor(ln S / r + u)`` and its rank ``ln c - r (t - u + 1)``; the word
 of lowest rank is the place's sample. Two texts have the same sample, word and level, with a
 probability equal to the generalised Jaccard similarity of their weights: the sum of the
-smaller weights over the sum of the larger ones. Places in groups of ``SHARED`` use the same
-``r`` and ``u``, which changes the probability of no place.
+smaller weights over the sum of the larger ones. Every place draws on its own.
 """
 
 from __future__ import annotations
@@ -18,7 +17,9 @@ from pyspark.sql.window import Window
 from .storage import stored
 
 #: Places of a fingerprint: a similarity is known to about half of 1 / sqrt(PLACES).
-PLACES, SHARED = 48, 4
+PLACES = 48
+#: Places that are drawn in one row.
+GROUP = 3
 #: Ids whose documents are sorted together to find each one's successor.
 ID_RANGE = 500
 _GAP = r"[\x20\x09-\x0D]+"
@@ -43,22 +44,23 @@ def samples(words: DataFrame, keys: list[str], counts: list[str], places: int =
     words get NULL samples. The fingerprint columns are named as the counts.
     """
     # A row for each group of places keeps the generated code short enough to be compiled.
-    turns = words.withColumn("_g", F.explode(F.sequence(F.lit(0), F.lit(-(-places // SHARED) - 1))))
-    hashed = F.xxhash64("word", -1 - F.col("_g"))
-    drawn = turns.select("*", hashed.alias("_h")).select(
-        "*", _gamma(F.col("_h")).alias("_r"), _uniform(F.shiftrightunsigned("_h", 36)).alias("_u"),
-        *[F.log(_gamma(F.xxhash64("word", F.col("_g") * SHARED + k))).alias(f"_c{k}") for k in range(SHARED)])
-    drawn = drawn.select(*keys, "_g", "word", "_r", "_u", *[f"_c{k}" for k in range(SHARED)], *[
-        F.floor(F.log(F.when(F.col(c) > 0, F.col(c))) / F.col("_r") + F.col("_u")).alias(f"_t_{c}") for c in counts])
+    turns = words.withColumn("_g", F.explode(F.sequence(F.lit(0), F.lit(-(-places // GROUP) - 1))))
+    place = lambda k: F.col("_g") * GROUP + k
+    drawn = turns.select("*", *[F.xxhash64("word", -1 - place(k)).alias(f"_h{k}") for k in range(GROUP)]).select(
+        *keys, "_g", "word", *counts, *[c for k in range(GROUP) for c in (
+            _gamma(F.col(f"_h{k}")).alias(f"_r{k}"), _uniform(F.shiftrightunsigned(f"_h{k}", 36)).alias(f"_u{k}"),
+            F.log(_gamma(F.xxhash64("word", place(k)))).alias(f"_c{k}"))])
+    drawn = drawn.select("*", *[
+        F.floor(F.log(F.when(F.col(c) > 0, F.col(c))) / F.col(f"_r{k}") + F.col(f"_u{k}")).alias(f"_t{k}_{c}") for k in range(GROUP) for c in counts])
 
     def lowest(c: str, k: int) -> Column:
-        t = F.col(f"_t_{c}")
-        rank = F.col(f"_c{k}") - F.col("_r") * (t - F.col("_u") + 1)
+        t = F.col(f"_t{k}_{c}")
+        rank = F.col(f"_c{k}") - F.col(f"_r{k}") * (t - F.col(f"_u{k}") + 1)
         return F.min(F.shiftleft((rank * 2.0 ** 28).cast("bigint"), 24).bitwiseOR(
             F.col("word").bitwiseXOR(t).bitwiseAND(F.lit(_SAMPLE)))).alias(f"{c}_{k}")
 
-    found = drawn.groupBy(*keys, "_g").agg(*[lowest(c, k) for k in range(SHARED) for c in counts])
-    parts = {c: F.array(*[F.col(f"{c}_{k}").bitwiseAND(F.lit(_SAMPLE)) for k in range(SHARED)]) for c in counts}
+    found = drawn.groupBy(*keys, "_g").agg(*[lowest(c, k) for k in range(GROUP) for c in counts])
+    parts = {c: F.array(*[F.col(f"{c}_{k}").bitwiseAND(F.lit(_SAMPLE)) for k in range(GROUP)]) for c in counts}
     return found.groupBy(*keys).agg(*[F.slice(F.flatten(F.transform(
         F.sort_array(F.collect_list(F.struct("_g", part.alias("part")))), lambda x: x["part"])), 1, places).alias(c)
         for c, part in parts.items()])
