@@ -1,7 +1,6 @@
-"""Benchmark items inside training documents, found by size-partitioned MinHash containment search.
+"""Benchmark items inside training documents, found by MinHash containment search.
 
-Items are partitioned by size. An item's sketch is its smallest shingle hashes, as many as its
-partition needs for certainty: an item of ``n`` shingles with at most ``n - ceil(t * n)`` missing
+An item's sketch is its smallest shingle hashes, as many as its size needs for certainty: an item of ``n`` shingles with at most ``n - ceil(t * n)`` missing
 from a document shares at least one of its ``n - ceil(t * n) + 1`` smallest hashes with it,
 however long the document is. Only document shingles whose hash is small enough for some sketch
 take part in the search, and every candidate is confirmed by exact shingle containment.
@@ -53,7 +52,7 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, t
     for width in widths:
         own = sized.where(F.col("width") == width)
         hashed = own.withColumn("hashes", F.sort_array(F.array_distinct(_hashes(F.col("words"), width))))
-        # Sizes whose sketches are equally long form a partition; its largest hash limits its search.
+        # A sketch is as long as its item's size needs; the largest hash of all sketches limits the search.
         needed = F.col("n_shingles") - F.ceil(F.col("n_shingles") * threshold - 1e-9).cast("int") + 1
         sketches = stored(hashed.select("item_id", "words", needed.alias("needed"), "hashes")
                           .select("item_id", F.xxhash64("words").alias("item_key"), F.explode(F.slice("hashes", F.lit(1), F.col("needed"))).alias("hash")))
