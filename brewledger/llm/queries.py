@@ -1,7 +1,7 @@
 """The corpus operators with production parameters, over the tables of one folder.
 
 Each job takes a SparkSession and a folder that holds ``documents.parquet`` and, where named,
-``labels.parquet`` and ``benchmark.parquet``, and returns its whole result as a DataFrame.
+``labels.parquet``, ``benchmark.parquet`` and ``embeddings.parquet``, and returns its whole result as a DataFrame.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (bpe, decontamination, katz, licences, personal_data, quality, secrets, sharding, simhash,
-               weighted_sampling)
+from . import (bpe, decontamination, katz, licences, personal_data, phrases, piece_bpe, quality, secrets, sharding,
+               simhash, weighted_sampling, whitening)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,22 @@ def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's passwords, access keys and other secrets."""
     return secrets.secret_spans(_table(spark, data_dir, "documents"))
+
+
+def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of every document's SentencePiece ids and of the text they decode to."""
+    return piece_bpe.round_trip_digests(_table(spark, data_dir, "documents"), piece_bpe.read_model())
+
+
+def find_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of 2 to 3 words that stick together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"), longest=3, least=10, top=2000)
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's coordinates along the four leading components, with unit variance and no correlation.
+
+    A deviation too large for a long is NULL.
+    """
+    white = whitening.whiten(_table(spark, data_dir, "embeddings"), components=4)
+    return white.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
