@@ -17,6 +17,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
+from operator import add
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,16 +30,18 @@ from sentencepiece import SentencePieceProcessor
 #: Stands for a space in pieces.
 SPACE = "▁"
 #: Words whose ids a task remembers, and their greatest length in characters.
-REMEMBERED, WORD = 200_000, 64
+REMEMBERED, WORD = 1_000_000, 64
 #: Texts whose ids are in memory together.
 TEXTS = 500
 
 
 class Model(NamedTuple):
-    """A model file, its mergeable pieces with ``(minus score, id)``, the ids of single bytes and of unknown signs."""
+    """A model file, its mergeable pieces by place in the order of falling score (shifted by 32 bits) and
+    by id, the ids of single bytes and that of unknown signs."""
 
     file: bytes
-    pieces: dict[str, tuple[float, int]]
+    ranks: dict[str, int]
+    ids: dict[str, int]
     octets: list[int]
     unknown: int
 
@@ -48,70 +51,93 @@ def read_model(path: str | None = None) -> Model:
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         content = file.read()
     library = SentencePieceProcessor(model_proto=content)
-    ids = range(library.get_piece_size())
-    special = {i for i in ids if library.is_control(i) or library.is_unknown(i) or library.is_byte(i)}
-    return Model(content, {library.id_to_piece(i): (-library.get_score(i), i) for i in ids if i not in special},
-                 [i for i in ids if library.is_byte(i)], library.unk_id())
+    every = range(library.get_piece_size())
+    ids = {library.id_to_piece(i): i for i in every
+           if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i))}
+    scores = {piece: library.get_score(i) for piece, i in ids.items()}
+    places = {score: place for place, score in enumerate(sorted(set(scores.values()), reverse=True))}
+    return Model(content, {piece: places[score] << 32 for piece, score in scores.items()}, ids,
+                 [i for i in every if library.is_byte(i)], library.unk_id())
 
 
 def merge(text: str, model: Model) -> list[int]:
     """The ids of a normalised text."""
-    symbols = list(text)
-    after, before = list(range(1, len(text) + 1)), list(range(-1, len(text) - 1))
-
-    def pairs(lefts: Iterable[int]) -> Iterator[tuple[float, int, int, str]]:
-        for left in lefts:
-            right = after[left]
-            joined = symbols[left] + symbols[right]
-            if joined in model.pieces:
-                yield model.pieces[joined][0], left, right, joined
-
-    agenda = list(pairs(range(len(text) - 1)))
+    ranks, symbols, end = model.ranks, list(text), len(text)
+    after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+    # Rank and place of each pair in one number: the least is the best-scoring, leftmost pair.
+    agenda = [ranks[joined] + i for i, joined in enumerate(map(add, symbols, symbols[1:])) if joined in ranks]
     heapify(agenda)
     while agenda:
-        _, left, right, joined = heappop(agenda)
-        # A pair is out of date if one of its symbols has been joined to another since.
-        if not symbols[left] or not symbols[right] or symbols[left] + symbols[right] != joined:
+        top = heappop(agenda)
+        left = top & 0xFFFFFFFF
+        right = after[left]
+        if right == end or not symbols[left]:
+            continue
+        joined = symbols[left] + symbols[right]
+        # The pair may have grown since, and then it has an entry of its own.
+        if ranks.get(joined, -1) + left != top:
             continue
         symbols[left], symbols[right] = joined, ""
-        after[left] = end = after[right]
-        if end < len(text):
-            before[end] = left
-        for pair in pairs([i for i in (before[left], left) if i >= 0 and after[i] < len(text)]):
-            heappush(agenda, pair)
+        after[left] = following = after[right]
+        if following < end:
+            before[following] = left
+            longer = joined + symbols[following]
+            if longer in ranks:
+                heappush(agenda, ranks[longer] + left)
+        previous = before[left]
+        if previous >= 0:
+            longer = symbols[previous] + joined
+            if longer in ranks:
+                heappush(agenda, ranks[longer] + previous)
     ids: list[int] = []
     for symbol in filter(None, symbols):
-        if symbol in model.pieces:
-            ids.append(model.pieces[symbol][1])
+        if symbol in model.ids:
+            ids.append(model.ids[symbol])
         elif model.octets:
-            ids.extend(model.octets[b] for b in symbol.encode())
+            ids.extend([model.octets[b] for b in symbol.encode()])
         elif ids[-1:] != [model.unknown]:
             ids.append(model.unknown)
     return ids
 
 
 class _Words(dict):
-    """Part of a text to its ids; short parts are remembered."""
+    """Part of a text to its ids; short parts are remembered. Tuples of numbers spare the garbage collector."""
 
     def __init__(self, model: Model):
         self.model = model
 
-    def __missing__(self, word: str) -> list[int]:
-        ids = merge(word, self.model)
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = tuple(merge(word, self.model))
         if len(word) <= WORD and len(self) < REMEMBERED:
             self[word] = ids
         return ids
 
 
+def parts_pattern(pieces: Iterable[str]) -> str:
+    """Matches the parts of a text that no piece goes beyond: runs of characters that pieces join, after any spaces.
+
+    The whole text is one part if some piece has a space after another character.
+    """
+    groups: dict[str, set[str]] = {}
+    for piece in pieces:
+        if re.search(f"[^{SPACE}]{SPACE}", piece):
+            return "(?s).+"
+        signs = set(piece) - {SPACE}
+        if len(piece) > 1 and signs:
+            whole = signs.union(*[groups[c] for c in signs if c in groups])
+            groups.update(dict.fromkeys(whole, whole))
+    largest = sorted({id(g): sorted(g) for g in groups.values()}.values(), key=len, reverse=True)
+    return "|".join([f"{SPACE}*[{re.escape(''.join(g))}]+" for g in largest] + [f"{SPACE}+", "(?s:.)"])
+
+
 class Encoder:
-    """Encodes whole texts by their words where no piece goes beyond one, so that a word is merged once a task."""
+    """Encodes whole texts part by part, so that a frequent word is merged once a task."""
 
     def __init__(self, model: Model):
         self.library = SentencePieceProcessor(model_proto=model.file)
         self.words = _Words(model)
-        inside = re.compile(f"[^{SPACE}]{SPACE}")
-        apart = model.octets and not any(map(inside.search, model.pieces))
-        self.parts = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s).+").findall
+        # Neighbouring unknown signs give one id together, so they stay in one part.
+        self.parts = re.compile(parts_pattern(model.ids) if model.octets else "(?s).+").findall
 
     def __call__(self, text: str) -> list[int]:
         return list(chain.from_iterable(map(self.words.__getitem__, self.parts(self.library.normalize(text)))))
@@ -165,9 +191,10 @@ def round_trip_digests(docs: DataFrame, model: Model) -> DataFrame:
 
     def start():
         encoder = Encoder(model)
+        decimal = list(map(str, range(encoder.library.get_piece_size())))
 
         def run(texts: list[str | None]) -> list[tuple]:
-            return [(len(ids := encoder(t or "")), digest(",".join(map(str, ids))), digest(encoder.library.decode(ids)),
+            return [(len(ids := encoder(t or "")), digest(",".join(map(decimal.__getitem__, ids))), digest(encoder.library.decode(ids)),
                      ids == encoder.library.encode(t or "")) for t in texts]
         return run
     return _map(docs, "text", start, "n_tokens bigint, ids_sha256 string, decoded_sha256 string, as_library boolean")
