@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ids import assign_dense_ids, checkpoint_dir, next_id
-from ..operators import catalog, orders, register
+from ..operators import catalog, orders, register, releases
 from ..sources.schemas import REPORT_SCHEMAS, SCHEMAS
 from ..sources.tables import Tables
 from . import reports
@@ -200,6 +200,18 @@ def reload_recipe_range(t: Tables, out_dir: str, lo: int | None = None, hi: int
     return snapshot(t, out_dir, written).menu_item_ingredients.orderBy("id")
 
 
+def load_catalogue_release(t: Tables, release: Tables, out_dir: str) -> DataFrame:
+    """Load a release into the catalogue and write its four tables whole. Returns ``table_name``, ``id`` and
+    ``outcome`` ('inserted', 'skipped', 'replaced' or 'deleted') of every released row and every removed link."""
+    merged = releases.merge_release(t, release)
+    outcomes = None
+    for name, m in merged.items():
+        part = m.outcomes.select(F.lit(name).alias("table_name"), "id", "outcome")
+        outcomes = part if outcomes is None else outcomes.unionByName(part)
+    write_tables(out_dir, {name: m.table for name, m in merged.items()} | {"outcomes": outcomes})
+    return t.spark.read.parquet(os.path.join(out_dir, "outcomes.parquet")).orderBy("table_name", "id")
+
+
 def retire_menu_items(t: Tables, out_dir: str) -> DataFrame:
     r = catalog.retire_menu(t)
     write_tables(out_dir, {"menu_items": r.menu_items, "menu_item_ingredients": r.links})

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import audit, carts, catalog, dashboard, insights, inventory, menu, orders, register, sales
+from ..operators import audit, carts, catalog, dashboard, insights, inventory, menu, orders, planning, register, sales
 from ..sources import ingest
 from ..sources.tables import Tables
 from . import jobs, reports
@@ -433,3 +433,17 @@ def cashier_void_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.unpaid_orders(_t(spark, data_dir))
+
+
+# Planning
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.items_bought_together(_t(spark, data_dir))
+
+
+def stock_runway(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.stock_runway(_t(spark, data_dir))
+
+
+def forecast_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.forecast_hourly_orders(_t(spark, data_dir))

@@ -13,6 +13,15 @@ TABLES = ("employees", "ingredients", "inventory", "menu_items", "menu_item_ingr
           "order_items", "order_payments", "order_voids", "order_requests", "cart_events", "manager_actions")
 
 
+def table(spark, name: str, rows: list[tuple]):
+    """Rows of one of the shop's tables; whole numbers may stand for decimals."""
+    from brewledger.sources.schemas import SCHEMAS
+
+    schema = SCHEMAS[name]
+    exact = [f.dataType.typeName() == "decimal" for f in schema.fields]
+    return spark.createDataFrame([tuple(Decimal(str(v)) if d and v is not None else v for v, d in zip(r, exact)) for r in rows], schema)
+
+
 def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
     import duckdb
 
