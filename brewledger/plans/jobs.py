@@ -60,7 +60,7 @@ def _read_if_written(spark: SparkSession, folder: str, name: str) -> DataFrame |
     from pyspark.errors import AnalysisException
 
     try:
-        return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(folder, f"{name}.parquet"))
+        return spark.read.schema(SCHEMAS.get(name) or REPORT_SCHEMAS[name]).parquet(os.path.join(folder, f"{name}.parquet"))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
             return None
@@ -72,6 +72,8 @@ def after(t: Tables, out_dir: str) -> Tables:
     appended rows are added; its updates replace stored rows with the same key."""
     spark = t.spark
     frames = {}
+    for name in REPORT_SCHEMAS:
+        frames[name] = _read_if_written(spark, out_dir, name) or t[name]
     for name, schema in SCHEMAS.items():
         df = _read_if_written(spark, out_dir, name) or t[name]
         upd = _read_if_written(spark, os.path.join(out_dir, "update"), name)

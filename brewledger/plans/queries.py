@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import audit, carts, catalog, dashboard, insights, inventory, menu, orders, planning, register, sales
 from ..sources import ingest
 from ..sources.tables import Tables
-from . import jobs, reports
+from . import jobs, nightly, reports
 from ..streaming import intake, live
 from ..streaming.feeds import table_stream
 
@@ -447,3 +447,7 @@ def stock_runway(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.forecast_hourly_orders(_t(spark, data_dir))
+
+
+def run_nightly_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nightly.run_nightly_batch(_t(spark, data_dir), jobs.fresh_dir(spark, "nightly"))
