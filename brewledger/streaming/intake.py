@@ -2,9 +2,10 @@
 
 Each micro-batch is placed with the batch job's rules (validation, pricing,
 dense ids, lines, payments) and written under ``batch=<id>`` in every output
-table. A request id that was already placed by an earlier batch is skipped,
-however late its copy arrives; ids continue from the largest id written by the
-earlier batches. A replayed batch reads only earlier batches and overwrites its
+table. The stream's state holds the ids of all requests so far, and nothing else of them: a
+request that was placed by an earlier batch is skipped, however late its copy
+arrives. The last order and line ids are stored with each batch, so no batch reads what
+earlier ones placed. A replayed batch finds the state as it was and overwrites its
 own folder, so a restart neither places a request twice nor skips one.
 """
 
@@ -12,9 +13,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.ids import next_id
@@ -27,14 +28,17 @@ from .feeds import Versions, start
 OUTPUTS = ("outcomes", "orders", "order_items", "order_payments", "rejects", "inventory")
 
 
-def _earlier(spark: SparkSession, out_dir: str, name: str, batch_id: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(os.path.join(out_dir, name))
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    return df.where(F.col("batch") < batch_id).drop("batch")
+LAST_IDS = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("line_id", T.LongType())])
+
+
+def with_new_ids(requests: DataFrame) -> DataFrame:
+    """The requests, and beside them a row with only ``new_id`` for each request id that never came before.
+
+    All copies of a new request reach the batch, which takes the first received; the state needs no more than ids.
+    """
+    new = requests.select("request_id").dropDuplicates(["request_id"])
+    return (requests.withColumn("new_id", F.lit(None).cast("bigint"))
+            .unionByName(new.select(F.col("request_id").alias("new_id")), allowMissingColumns=True))
 
 
 def stream_order_intake(requests: DataFrame, t: Tables, out_dir: str, checkpoint: str,
@@ -46,17 +50,13 @@ def stream_order_intake(requests: DataFrame, t: Tables, out_dir: str, checkpoint
     base_line = next_id(t.order_items)
     stock = Versions(spark, os.path.join(out_dir, "inventory"), SCHEMAS["inventory"])
 
+    last_ids = Versions(spark, os.path.join(out_dir, "last_ids"), LAST_IDS)
+
     def place_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        done = _earlier(spark, out_dir, "outcomes", batch_id)
-        fresh = batch
-        order_base, line_base = base_order, base_line
-        if done is not None:
-            fresh = batch.join(done.select("request_id"), "request_id", "left_anti")
-            placed = _earlier(spark, out_dir, "orders", batch_id)
-            lines = _earlier(spark, out_dir, "order_items", batch_id)
-            order_base = max(base_order, next_id(placed)) if placed is not None else base_order
-            line_base = max(base_line, next_id(lines)) if lines is not None else base_line
+        new = batch.where("new_id IS NOT NULL").select(F.col("new_id").alias("request_id"))
+        fresh = batch.where("new_id IS NULL").drop("new_id").join(new, "request_id", "left_semi")
+        order_base, line_base = last_ids.latest(before=batch_id).first() or (base_order, base_line)
         result = place_orders(t, fresh, order_by=("received_at", "request_id"),
                               order_base=order_base, line_base=line_base)
         frames = {"outcomes": result.outcomes.select(*OUTCOME_COLUMNS), "orders": result.new_orders,
@@ -64,16 +64,18 @@ def stream_order_intake(requests: DataFrame, t: Tables, out_dir: str, checkpoint
                   "rejects": result.rejects}
         for name, df in frames.items():
             df.write.mode("overwrite").parquet(os.path.join(out_dir, name, f"batch={batch_id}"))
+        placed = spark.read.parquet(os.path.join(out_dir, "orders", f"batch={batch_id}"))
         # Stock after this batch: the previous version (or the opening stock) lowered
         # by the lines just written.
         lines = spark.read.parquet(os.path.join(out_dir, "order_items", f"batch={batch_id}"))
+        last_ids.write(spark.createDataFrame([(max(order_base, next_id(placed)), max(line_base, next_id(lines)))], LAST_IDS), batch_id)
         units = lines.groupBy("menu_item_id").agg(F.sum("quantity").alias("units"))
         prior = stock.latest(before=batch_id)
         before = t.inventory if prior.isEmpty() else prior
         stock.write(apply_depletion(before, usage_per_ingredient(units, t.menu_item_ingredients)), batch_id)
         batch.unpersist()
 
-    return start(requests, place_batch, checkpoint, trigger=trigger)
+    return start(with_new_ids(requests), place_batch, checkpoint, trigger=trigger)
 
 
 def intake_result(spark: SparkSession, out_dir: str) -> DataFrame:

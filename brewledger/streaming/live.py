@@ -1,18 +1,17 @@
 """Live reports as Structured Streaming jobs: hourly net sales, stock levels and
 the register's X-report.
 
-A void may arrive long after its order, or before it. Pairing them is a
-stream-stream inner join on the order id, held in Spark's state store: the join
-emits the pair once, whenever the second side arrives. Each order adds itself to
-its hour and each emitted pair subtracts it again, so the sums are exact however
-late a void is. Neither side is bounded by a watermark, because a void can come
-at any time; the state grows with the orders, spread over the state store's
-partitions by order id.
+A void may arrive long after its order, or before it. Orders and payments are kept
+on disk by id as they arrive, and looked up when their void comes; a void that comes first waits in a
+small table for them. Each order adds itself to its hour, and takes itself away again once it
+is voided, so the sums are exact however late a void is. The streams hold no orders in
+their state.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,42 +22,85 @@ from ..functions import rules
 from ..functions.columns import MONEY, payment_kind
 from ..operators import register
 from ..operators.inventory import apply_depletion, stock_status, usage_per_ingredient
-from .feeds import Versions, start
+from .feeds import KeyedRows, Versions, start
 
 HOURLY_SCHEMA = T.StructType([
     T.StructField("business_date", T.DateType()), T.StructField("hour", T.IntegerType()),
     T.StructField("order_count", T.LongType()), T.StructField("sales", MONEY)])
 
 
-def _signed_orders(orders: DataFrame, voids: DataFrame) -> DataFrame:
-    """+1 and the total per order at its date and hour, and -1 and minus the total
-    once its void has also arrived."""
-    o = orders.select(F.col("id").alias("order_id"), F.to_date("order_time").alias("business_date"),
-                      F.hour("order_time").alias("hour"), F.col("total_amount").cast(MONEY).alias("amt"))
-    plus = o.select("business_date", "hour", F.lit(1).cast("bigint").alias("d_count"), F.col("amt").alias("d_sales"))
-    minus = (o.join(voids.select("order_id"), "order_id")
-             .select("business_date", "hour", F.lit(-1).cast("bigint").alias("d_count"),
-                     (-F.col("amt")).cast(MONEY).alias("d_sales")))
-    return plus.unionByName(minus)
+ORDER_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()), T.StructField("business_date", T.DateType()),
+    T.StructField("hour", T.IntegerType()), T.StructField("amount", MONEY)])
+
+PAYMENT_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()), T.StructField("business_date", T.DateType()),
+    T.StructField("method", T.StringType()), T.StructField("amount", MONEY)])
+
+VOID_SCHEMA = T.StructType([T.StructField("order_id", T.LongType())])
+
+#: Orders, payments, voids and close actions as rows of one stream, told apart by ``what``.
+_EVENT = ("what string, order_id bigint, business_date date, hour int, amount decimal(38,2), method string, seq bigint, kind string,"
+          " action_time timestamp_ntz, manager_id bigint, signature string")
+
+
+def _events(what: str, df: DataFrame) -> DataFrame:
+    fields = T.StructType.fromDDL(_EVENT).fields
+    df = df.withColumn("what", F.lit(what))
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields])
+
+
+def _order_events(orders: DataFrame) -> DataFrame:
+    return _events("order", orders.select(F.col("id").alias("order_id"), F.to_date("order_time").alias("business_date"),
+                                          F.hour("order_time").alias("hour"), F.col("total_amount").alias("amount")))
+
+
+class Voided:
+    """Finds the rows that voids take back: stored ones when their void arrives, new ones whose void was there first."""
+
+    def __init__(self, spark: SparkSession, base: str, schema: T.StructType):
+        self.rows = KeyedRows(spark, f"{base}/rows", schema)
+        self.waiting = Versions(spark, f"{base}/waiting", VOID_SCHEMA)
+
+    def take(self, new: DataFrame, voids: DataFrame, batch_id: int) -> DataFrame:
+        """Keep a batch's new rows and return all rows that are voided from this batch on."""
+        self.rows.add(new, batch_id)
+        new = new.select(*self.rows.schema.names)
+        early = self.waiting.latest(before=batch_id)
+        open_voids = early.unionByName(voids.select("order_id")).distinct()
+        taken = new.join(open_voids, "order_id", "left_semi").unionByName(self.rows.find(voids, before=batch_id)).persist()
+        self.waiting.write(open_voids.join(taken.select("order_id"), "order_id", "left_anti"), batch_id)
+        return taken
 
 
 # Hourly net sales
 
+def _merge_hours(hourly: Versions, orders: DataFrame, voided: DataFrame, batch_id: int) -> None:
+    """Add orders to their hours and take voided ones away."""
+    def change(df: DataFrame, sign: int) -> DataFrame:
+        return df.select("business_date", "hour", F.lit(sign).cast("bigint").alias("order_count"),
+                         (F.col("amount") * sign).cast(MONEY).alias("sales"))
+    hourly.write(hourly.latest(before=batch_id).unionByName(change(orders, 1)).unionByName(change(voided, -1))
+                 .groupBy("business_date", "hour")
+                 .agg(F.sum("order_count").alias("order_count"), F.sum("sales").alias("sales")), batch_id)
+
+
 def stream_hourly_sales(orders: DataFrame, voids: DataFrame, out_dir: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Keep net order count and sales per (business date, hour) up to date."""
     spark = orders.sparkSession
     hourly = Versions(spark, f"{out_dir}/hourly", HOURLY_SCHEMA)
+    voided_orders = Voided(spark, f"{out_dir}/orders", ORDER_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        delta = (batch.groupBy("business_date", "hour")
-                 .agg(F.sum("d_count").alias("order_count"), F.sum("d_sales").alias("sales")))
-        merged = (hourly.latest(before=batch_id).unionByName(delta)
-                  .groupBy("business_date", "hour")
-                  .agg(F.sum("order_count").alias("order_count"), F.sum("sales").cast(MONEY).alias("sales")))
-        hourly.write(merged, batch_id)
+        batch.persist()
+        new = batch.where("what = 'order'")
+        voided = voided_orders.take(new, batch.where("what = 'void'"), batch_id)
+        _merge_hours(hourly, new, voided, batch_id)
+        voided.unpersist()
+        batch.unpersist()
 
-    return start(_signed_orders(orders, voids), merge, checkpoint, trigger=trigger)
+    return start(_order_events(orders).unionByName(_events("void", voids)), merge, checkpoint, trigger=trigger)
 
 
 def hourly_sales_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -76,13 +118,14 @@ def stream_stock_levels(lines: DataFrame, out_dir: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Keep units sold per menu item (each exact line once, however late) up to date.
 
-    The running sum per item is Spark's streaming aggregation in update mode; each
+    Lines of one id are copies, so the stream's state needs one id a line. The running
+    sum per item is Spark's streaming aggregation in update mode; each
     batch brings the items whose totals changed, which replace theirs in the stored
     version.
     """
     spark = lines.sparkSession
     usage = Versions(spark, f"{out_dir}/usage", USAGE_SCHEMA)
-    units = lines.dropDuplicates().groupBy("menu_item_id").agg(F.sum("quantity").alias("units"))
+    units = lines.dropDuplicates(["id"]).groupBy("menu_item_id").agg(F.sum("quantity").alias("units"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("menu_item_id", F.col("units").cast("bigint").alias("units"))
@@ -102,13 +145,6 @@ def stock_levels_result(spark: SparkSession, out_dir: str, inventory: DataFrame,
 
 # The register's X-report
 
-_DELTA_COLS = {
-    "business_date": "date", "hour": "int", "d_count": "bigint", "d_sales": "decimal(38,2)",
-    "d_voids": "bigint", "d_cash": "decimal(38,2)", "d_card": "decimal(38,2)", "d_other": "decimal(38,2)",
-    "seq": "bigint", "kind": "string", "action_time": "timestamp_ntz", "manager_id": "bigint",
-    "signature": "string",
-}
-
 TOTALS_SCHEMA = T.StructType([
     T.StructField("business_date", T.DateType()), T.StructField("sales", MONEY),
     T.StructField("voids", T.LongType()), T.StructField("cash_payments", MONEY),
@@ -120,32 +156,6 @@ ACTIONS_SCHEMA = T.StructType([
     T.StructField("manager_id", T.LongType()), T.StructField("signature", T.StringType())])
 
 
-def _shape(df: DataFrame) -> DataFrame:
-    return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(tp).alias(c)
-                       for c, tp in _DELTA_COLS.items()])
-
-
-def register_events(orders: DataFrame, payments: DataFrame, voids: DataFrame, actions: DataFrame) -> DataFrame:
-    """One stream of signed changes to the register's per-date measures, plus the
-    close and reopen actions."""
-    sales = _signed_orders(orders, voids)
-    void_rows = voids.select("business_date", F.lit(1).cast("bigint").alias("d_voids"))
-    pays = payments.dropDuplicates()
-    kind = payment_kind("method")
-
-    def by_kind(sign: int) -> list:
-        a = F.col("amount").cast(MONEY) * F.lit(sign)
-        return [F.when(kind == "cash", a).alias("d_cash"), F.when(kind == "card", a).alias("d_card"),
-                F.when(kind == "other", a).alias("d_other")]
-
-    pay_plus = pays.select("business_date", *by_kind(1))
-    pay_minus = pays.join(voids.select("order_id"), "order_id").select("business_date", *by_kind(-1))
-    closes = (actions.where(F.col("kind").isin("close_day", "reopen_day"))
-              .select("seq", "kind", "business_date", "action_time", "manager_id", "signature"))
-    return (_shape(sales).unionByName(_shape(void_rows)).unionByName(_shape(pay_plus))
-            .unionByName(_shape(pay_minus)).unionByName(_shape(closes)))
-
-
 def stream_x_report(orders: DataFrame, payments: DataFrame, voids: DataFrame, actions: DataFrame,
                     out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep per-date register measures, hourly sales and the close log up to date.
@@ -159,26 +169,39 @@ def stream_x_report(orders: DataFrame, payments: DataFrame, voids: DataFrame, ac
     hourly = Versions(spark, f"{out_dir}/hourly", HOURLY_SCHEMA)
     log = Versions(spark, f"{out_dir}/close_log", ACTIONS_SCHEMA)
 
+    voided_orders = Voided(spark, f"{out_dir}/orders", ORDER_SCHEMA)
+    voided_payments = Voided(spark, f"{out_dir}/payments", PAYMENT_SCHEMA)
+    kind = payment_kind("method")
+
+    def change(df: DataFrame, sign: int, **measures) -> DataFrame:
+        """Signed amounts per date, in the columns of the totals."""
+        return df.select("business_date", *[(measures.get(f.name, F.lit(0)) * sign).cast(f.dataType).alias(f.name)
+                                            for f in TOTALS_SCHEMA.fields[1:]])
+
+    def paid(df: DataFrame, sign: int) -> DataFrame:
+        return change(df, sign, **{f"{k}_payments": F.when(kind == k, F.col("amount")).otherwise(0) for k in ("cash", "card", "other")})
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        measures = batch.where(F.col("kind").isNull() & F.col("business_date").isNotNull())
-        delta = measures.groupBy("business_date").agg(
-            F.sum("d_sales").alias("sales"), F.sum("d_voids").alias("voids"), F.sum("d_cash").alias("cash_payments"),
-            F.sum("d_card").alias("card_payments"), F.sum("d_other").alias("other_payments"))
-        merged = (totals.latest(before=batch_id).unionByName(delta).groupBy("business_date")
-                  .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in
-                         ("sales", "voids", "cash_payments", "card_payments", "other_payments")]))
-        totals.write(merged, batch_id)
-        hours = (measures.where(F.col("hour").isNotNull()).groupBy("business_date", "hour")
-                 .agg(F.sum("d_count").alias("order_count"), F.sum("d_sales").alias("sales")))
-        hmerged = (hourly.latest(before=batch_id).unionByName(hours).groupBy("business_date", "hour")
-                   .agg(F.sum("order_count").alias("order_count"), F.sum("sales").alias("sales")))
-        hourly.write(hmerged, batch_id)
-        acts = batch.where(F.col("kind").isNotNull()).select(*[f.name for f in ACTIONS_SCHEMA.fields])
+        orders, voids = batch.where("what = 'order'"), batch.where("what = 'void'")
+        # Payments of one order are copies, also when one comes in a later batch.
+        payments = batch.where("what = 'payment'").dropDuplicates(["order_id"])
+        payments = payments.join(voided_payments.rows.find(payments, before=batch_id).select("order_id"), "order_id", "left_anti").persist()
+        gone_orders, gone_payments = voided_orders.take(orders, voids, batch_id), voided_payments.take(payments, voids, batch_id)
+        amount = F.col("amount")
+        changes = [change(orders, 1, sales=amount), change(gone_orders, -1, sales=amount), change(voids, 1, voids=F.lit(1)),
+                   paid(payments, 1), paid(gone_payments, -1)]
+        totals.write(reduce(DataFrame.unionByName, changes, totals.latest(before=batch_id)).where("business_date IS NOT NULL")
+                     .groupBy("business_date").agg(*[F.sum(f.name).alias(f.name) for f in TOTALS_SCHEMA.fields[1:]]), batch_id)
+        _merge_hours(hourly, orders, gone_orders, batch_id)
+        acts = batch.where("what = 'action'").select(*[f.name for f in ACTIONS_SCHEMA.fields])
         log.write(log.latest(before=batch_id).unionByName(acts), batch_id)
-        batch.unpersist()
+        for df in (payments, gone_orders, gone_payments, batch):
+            df.unpersist()
 
-    return start(register_events(orders, payments, voids, actions), merge, checkpoint, trigger=trigger)
+    closes = actions.where(F.col("kind").isin("close_day", "reopen_day"))
+    events = [_events("payment", payments), _events("void", voids), _events("action", closes)]
+    return start(reduce(DataFrame.unionByName, events, _order_events(orders)), merge, checkpoint, trigger=trigger)
 
 
 def x_report_result(spark: SparkSession, out_dir: str, signature: str = rules.DEFAULT_SIGNATURE,

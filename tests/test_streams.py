@@ -18,7 +18,7 @@ from brewledger.operators.inventory import stock_levels_after_sales
 from brewledger.sources.schemas import SCHEMAS
 from brewledger.sources.tables import Tables
 from brewledger.streaming import intake, live
-from brewledger.streaming.feeds import table_stream
+from brewledger.streaming.feeds import KeyedRows, Versions, table_stream
 
 from .compare import same_rows
 
@@ -164,3 +164,29 @@ def test_order_intake_stream_matches_batch_placement(spark, small, work):
     rows = accepted.orderBy("received_at", "request_id").collect()
     start = t.pos_orders.agg(F.max("id")).first()[0]
     assert [r.order_id for r in rows] == list(range(start + 1, start + 1 + len(rows)))
+
+
+def test_old_versions_go_and_replays_read_the_one_before(spark, work):
+    schema = SCHEMAS["menu_item_ingredients"]
+    versions = Versions(spark, os.path.join(work, "v"), schema, keep=2)
+    assert versions.latest(before=0).isEmpty() and versions.latest().isEmpty()
+    for i in range(4):
+        versions.write(spark.createDataFrame([(i, i, i)], schema), i)
+    assert sorted(os.listdir(os.path.join(work, "v"))) == ["version=2", "version=3"]
+    assert versions.latest().first().id == 3 and versions.latest(before=3).first().id == 2
+    # Another object, as after a restart, leaves what it did not write.
+    Versions(spark, os.path.join(work, "v"), schema, keep=1).write(spark.createDataFrame([(9, 9, 9)], schema), 4)
+    assert len(os.listdir(os.path.join(work, "v"))) == 3
+
+
+def test_rows_are_found_by_id_in_earlier_batches_only(spark, work):
+    schema = SCHEMAS["menu_item_ingredients"]
+    rows = KeyedRows(spark, os.path.join(work, "k"), schema)
+    ids = [1, 2, 5_000_000, -3, 2**62]
+    keys = spark.createDataFrame([(i,) for i in ids + [77]], "id bigint")
+    assert rows.find(keys, before=3).isEmpty()
+    for batch_id in (0, 1, 1):
+        rows.add(spark.createDataFrame([(i, batch_id, 0) for i in ids], schema), batch_id)
+    assert sorted(r.id for r in rows.find(keys, before=1).collect()) == sorted(ids)
+    assert rows.find(keys, before=2).count() == 2 * len(ids)
+    assert [r.id for r in rows.find(keys.where("id = 5000000"), before=1).collect()] == [5_000_000]
