@@ -1,34 +1,27 @@
 """Kiosk and till carts: rebuilding carts from their event logs, merging lines,
 screen prices and quotes, and the checkout request each cart turns into.
 
-Replaying a cart is an ordered fold over its events (an edit moves a line and may
-merge it into another), which no set expression states. Events are hash-partitioned
-by cart and sorted by (cart, seq) on the JVM; one Arrow-batched pass per partition
-then folds each cart's events in order. Option structs are flattened and toppings
-sorted before the pass, so the Python side only compares plain values.
+Replaying a cart is an ordered fold over its events, as an edit moves a line and may merge it
+into another. Events before a cart's last clearing have no effect and are dropped first; the rest are
+gathered by cart, which the cart's own length bounds, and folded by Spark's ``aggregate``.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.columns import MONEY12, tax_of
+from ..functions.ids import checkpoint_dir
 from ..sources.tables import Tables
 
 _FIELDS = ("size", "temperature", "sweetness", "ice")
 _OPTIONS_TYPE = ("struct<size:string,temperature:string,sweetness:string,ice:string,"
                  "toppings:array<string>>")
 
-_FOLD_SCHEMA = ("cart_id bigint, source string, menu_item_id bigint, c_null boolean, c_size string,"
-                " c_temperature string, c_sweetness string, c_ice string, c_toppings array<string>,"
-                " quantity int, line_pos int")
-
-
 def _options_columns(struct_col: str, prefix: str) -> list:
     c = F.col(struct_col)
     return ([c.isNull().alias(f"{prefix}_null")]
@@ -43,117 +36,44 @@ def _options_struct(prefix: str) -> F.Column:
     return F.when(F.col(f"{prefix}_null"), F.lit(None).cast(_OPTIONS_TYPE)).otherwise(s)
 
 
-_COLS = ["cart_id", "source", "menu_item_id", "c_null", "c_size", "c_temperature", "c_sweetness", "c_ice",
-         "c_toppings", "quantity", "line_pos"]
-
-
-def make_cart_fold():
-    """The per-partition fold over events sorted by (cart, seq).
-
-    Everything it uses is defined inside, so Spark ships it to the Python workers by
-    value and the workers need nothing installed but pandas.
-    """
-    columns = list(_COLS)
-
-    def key_of(menu_item_id, row, prefix):
-        if getattr(row, f"{prefix}_null"):
-            return (menu_item_id, True, None, None, None, None, None)
-        tops = getattr(row, f"{prefix}_toppings")
-        return (menu_item_id, False, getattr(row, f"{prefix}_size"), getattr(row, f"{prefix}_temperature"),
-                getattr(row, f"{prefix}_sweetness"), getattr(row, f"{prefix}_ice"),
-                None if tops is None else tuple(tops))
-
-    def as_int(v):
-        if v is None or v is pd.NA or (isinstance(v, float) and v != v):
-            return None
-        return int(v)
-
-    class Cart:
-        """Lines of one cart while its events are folded in seq order."""
-
-        def __init__(self, cart_id, source):
-            self.cart_id = cart_id
-            self.source = source
-            self.kiosk = source == "kiosk"
-            self.lines = {}
-            self.next_pos = 0
-
-        def put(self, key, qty):
-            if key in self.lines:
-                self.lines[key][0] += qty
-            else:
-                self.lines[key] = [qty, self.next_pos]
-                self.next_pos += 1
-
-        def apply(self, ev):
-            action = ev.action
-            item = as_int(ev.menu_item_id)
-            qty = as_int(ev.quantity)
-            if action == "add":
-                self.put(key_of(item, ev, "c"), 1 if self.kiosk else max(1, 1 if qty is None else qty))
-            elif action == "adjust":
-                key = key_of(item, ev, "c")
-                if key in self.lines:
-                    new = max(0, self.lines[key][0] + (qty or 0))
-                    if new == 0:
-                        del self.lines[key]
-                    else:
-                        self.lines[key][0] = new
-            elif action == "remove":
-                self.lines.pop(key_of(item, ev, "c"), None)
-            elif action == "clear":
-                self.lines.clear()
-            elif action == "edit":
-                old = key_of(item, ev, "c")
-                new = key_of(item, ev, "n")
-                if self.kiosk:
-                    if old not in self.lines:
-                        return
-                    moved = self.lines.pop(old)[0]
-                else:
-                    self.lines.pop(old, None)
-                    moved = max(1, 1 if qty is None else qty)
-                self.put(new, moved)
-
-        def rows(self):
-            for key, (qty, pos) in self.lines.items():
-                item, null, size, temp, sweet, ice, tops = key
-                yield (self.cart_id, self.source, item, null, size, temp, sweet, ice,
-                       None if tops is None else list(tops), qty, pos)
-
-    def fold(batches):
-        cart = None
-        last_seq = None
-        for pdf in batches:
-            out = []
-            for ev in pdf.itertuples(index=False):
-                if cart is None or ev.cart_id != cart.cart_id:
-                    if cart is not None:
-                        out.extend(cart.rows())
-                    cart = Cart(ev.cart_id, ev.source)
-                    last_seq = None
-                if last_seq is not None and ev.seq == last_seq:
-                    continue
-                last_seq = ev.seq
-                cart.apply(ev)
-            if out:
-                yield pd.DataFrame(out, columns=columns)
-        if cart is not None:
-            rest = list(cart.rows())
-            if rest:
-                yield pd.DataFrame(rest, columns=columns)
-
-    return fold
+_LINES_TYPE = f"array<struct<line:struct<menu_item_id:bigint,options:{_OPTIONS_TYPE}>,quantity:int,line_pos:bigint>>"
+
+
+def _put(lines: str, line: str, quantity: str) -> str:
+    """SQL for ``lines`` with a quantity added to the line of that drink and options, or to a new last line."""
+    return f"""IF(exists({lines}, l -> l.line <=> {line}),
+        transform({lines}, l -> IF(l.line <=> {line}, named_struct('line', l.line, 'quantity', l.quantity + {quantity}, 'line_pos', l.line_pos), l)),
+        concat({lines}, array(named_struct('line', {line}, 'quantity', {quantity}, 'line_pos', e.seq))))"""
+
+
+_UNITS = "greatest(1, coalesce(e.quantity, 1))"
+_FOUND = "filter(lines, l -> l.line <=> e.line)"
+_OTHERS = "filter(lines, l -> NOT l.line <=> e.line)"
+#: What each event makes of a cart's lines. A kiosk adds one at a time, and its edits keep the quantity.
+REPLAY = f"""aggregate(events, CAST(array() AS {_LINES_TYPE}), (lines, e) -> CASE
+    WHEN e.action = 'add' THEN {_put("lines", "e.line", f"IF(source = 'kiosk', 1, {_UNITS})")}
+    WHEN e.action = 'adjust' THEN filter(transform(lines, l -> IF(l.line <=> e.line,
+        named_struct('line', l.line, 'quantity', greatest(0, l.quantity + coalesce(e.quantity, 0)), 'line_pos', l.line_pos), l)), l -> l.quantity > 0)
+    WHEN e.action = 'remove' THEN {_OTHERS}
+    WHEN e.action = 'edit' AND source = 'kiosk' AND size({_FOUND}) = 0 THEN lines
+    WHEN e.action = 'edit' THEN {_put(_OTHERS, "e.new_line", f"IF(source = 'kiosk', {_FOUND}[0].quantity, {_UNITS})")}
+    ELSE lines END)"""
 
 
 def replayed_lines(events: DataFrame) -> DataFrame:
-    """Remaining cart lines with their place in the cart (``line_pos``)."""
-    flat = events.select("cart_id", "seq", "source", "action", "menu_item_id", "quantity",
-                         *_options_columns("customization", "c"), *_options_columns("new_customization", "n"))
-    ordered = flat.repartition("cart_id").sortWithinPartitions("cart_id", "seq")
-    folded = ordered.mapInPandas(make_cart_fold(), _FOLD_SCHEMA)
-    return folded.select("cart_id", "source", "menu_item_id", _options_struct("c").alias("customization"),
-                         "quantity", "line_pos")
+    """Remaining cart lines with the event that opened them as their place in the cart (``line_pos``)."""
+    def line(options: str) -> F.Column:
+        c = F.col(options)
+        sorted_ = F.struct(*[c[f].alias(f) for f in _FIELDS], F.array_sort(c["toppings"]).alias("toppings"))
+        return F.struct("menu_item_id", F.when(c.isNotNull(), sorted_).alias("options"))
+    cleared = (events.where("action = 'clear'").groupBy(F.col("cart_id").alias("_cart"))
+               .agg(F.max("seq").alias("_cleared")))
+    event = F.struct("seq", "action", "quantity", line("customization").alias("line"), line("new_customization").alias("new_line"))
+    # Copies of an event are equal, so the set holds it once.
+    carts = (events.join(cleared, F.col("cart_id") == F.col("_cart"), "left").where("_cleared IS NULL OR seq > _cleared")
+             .groupBy("cart_id").agg(F.min_by("source", "seq").alias("source"), F.array_sort(F.collect_set(event)).alias("events")))
+    return (carts.select("cart_id", "source", F.inline(F.expr(REPLAY)))
+            .select("cart_id", "source", "line.menu_item_id", F.col("line.options").alias("customization"), "quantity", "line_pos"))
 
 
 def replay_cart_events(t: Tables) -> DataFrame:
@@ -253,7 +173,9 @@ def quote_vs_charge_gap(t: Tables, tax_rate: Decimal = rules.TAX_RATE) -> DataFr
     (menu price, tax for both sources; NULL if the request would be refused)."""
     from .orders import _checked, _priced
 
-    lines = replayed_lines(t.cart_events)
+    # Both sides read the same lines, so the carts are replayed once.
+    checkpoint_dir(t.spark)
+    lines = replayed_lines(t.cart_events).checkpoint()
     quoted = _cart_totals(priced_lines(lines, t.menu_items), tax_rate)
     reqs = _requests_from_lines(lines).select(
         F.col("cart_id").alias("request_id"), "source",

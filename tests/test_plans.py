@@ -17,7 +17,8 @@ LAZY = ["order_totals", "weekly_sales", "peak_days_by_top_orders", "top_items",
         "void_impact_by_day", "menu_with_ingredients", "search_menu", "menu_price_bounds", "ingredient_usage",
         "stock_levels_after_sales", "payment_breakdown", "daily_totals", "x_report", "z_preview",
         "validate_order_requests", "price_order_requests", "merge_cart_lines", "recipe_links_from_text",
-        "patch_inventory", "upsert_employees", "item_price_drift", "unpaid_orders"]
+        "patch_inventory", "upsert_employees", "item_price_drift", "unpaid_orders",
+        "replay_cart_events", "cart_totals", "carts_to_requests", "cart_option_demand", "stock_count_variance"]
 
 
 def plan_of(spark, df) -> str:
@@ -34,11 +35,6 @@ def test_no_cartesian_or_python(spark, name):
         assert bad not in plan, f"{name} plans a {bad}"
 
 
-def test_cart_replay_is_the_only_python_pass(spark):
-    plan = plan_of(spark, Q.replay_cart_events(spark, os.path.join(data_root(), "sf0.01")))
-    assert plan.count("- MapInPandas") == 1
-
-
 def test_scans_prune_columns(spark):
     plan = plan_of(spark, Q.hourly_sales(spark, os.path.join(data_root(), "sf0.01")))
     # Only the order time and the total are read from the headers.
