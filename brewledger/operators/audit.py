@@ -127,6 +127,50 @@ def quarantine(t: Tables, out_dir: str) -> DataFrame:
     return t.spark.read.parquet(path)
 
 
+# Parents before the tables that refer to them.
+REPAIR_ORDER = ("employees", "ingredients", "menu_items", "pos_orders", "inventory", "menu_item_ingredients", "order_items",
+                "order_payments", "order_voids")
+
+# References that are cleared where the parent is missing; rows with other missing parents go.
+CLEARED = ("cashier", "manager_id")
+
+
+def repaired(t: Tables, name: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """The distinct rows of a table, mended where a value can be, given its repaired ``parents``.
+
+    Besides the table's columns: ``_removed`` for rows that still break a rule, ``_changed`` with the names of mended
+    columns, and ``_stored`` with the row as it was. Rows that differ but share a key all go. Exact repeats and shared keys are
+    found in one aggregation by key.
+    """
+    df = t[name]
+    key, row = _key(df), F.struct(*df.columns)
+    rows = (df.groupBy(F.col(key).alias("_key")).agg(F.min(row).alias("_stored"), F.max(row).alias("_other"))
+            .select("_stored", "_stored.*", (~F.col("_stored").eqNullSafe(F.col("_other"))).alias("_removed")))
+    changed = []
+    for child, column, parent, pkey in REFERENCES:
+        if child == name:
+            keys = parents[parent].select(F.col(pkey).alias("_parent"))
+            rows = rows.join(keys, F.col(column) == F.col("_parent"), "left")
+            missing = F.col(column).isNotNull() & F.col("_parent").isNull()
+            if column in CLEARED:
+                rows = rows.withColumn(column, F.when(~missing, F.col(column)))
+                changed.append(column)
+            else:
+                rows = rows.withColumn("_removed", F.col("_removed") | missing)
+            rows = rows.drop("_parent")
+    if name == "pos_orders":
+        source = F.col("order_source")
+        rows = rows.withColumn("order_source", F.when(source.isin(*ORDER_SOURCES), source).otherwise("cashier"))
+        changed.append("order_source")
+    bad = [F.col(c).isNull() for c in REQUIRED.get(name, ())] + [F.col(c) < 0 for table, c in NON_NEGATIVE if table == name]
+    if name == "order_items":
+        bad.append(F.col("quantity") <= 0)
+    for b in bad:
+        rows = rows.withColumn("_removed", F.col("_removed") | F.coalesce(b, F.lit(False)))
+    names = F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_stored")[c]), F.lit(c)) for c in changed]).cast("array<string>")
+    return rows.withColumn("_changed", F.array_compact(names))
+
+
 AUDIT_CONSTRAINTS_SQL = """
 WITH v AS (
   SELECT 'employees' AS table_name, 'duplicate_key' AS rule, CAST(id AS VARCHAR) AS key FROM employees GROUP BY id HAVING count(*) > 1

@@ -188,3 +188,23 @@ def quote_vs_charge_gap(t: Tables, tax_rate: Decimal = rules.TAX_RATE) -> DataFr
     return (quoted.join(charged, "cart_id", "left")
             .select("cart_id", "source", F.col("total").alias("quoted_total"), "charged_total",
                     (F.col("total") - F.col("charged_total")).cast(MONEY12).alias("gap")))
+
+
+def cart_option_demand(t: Tables) -> DataFrame:
+    """How many drinks in finished carts ask for each size, temperature, sweetness, ice level and topping.
+
+    ``drinks`` counts a line that lists a topping twice once, ``portions`` as often as it lists it.
+    Orders do not record options, so the carts are the only source for planning toppings.
+    """
+    one = "named_struct('option', '{0}', 'value', c.{0}, 'times', 1)"
+    toppings = """transform(array_distinct(coalesce(c.toppings, array())), t ->
+                  named_struct('option', 'topping', 'value', t, 'times', size(filter(c.toppings, x -> x = t))))"""
+    chosen = F.expr(f"concat(array({', '.join(one.format(f) for f in _FIELDS)}), {toppings})")
+    lines = replayed_lines(t.cart_events).where("customization IS NOT NULL").withColumnRenamed("customization", "c")
+    # Summed by cart first: that counts the carts without a distinct count, and a popular value is spread over them.
+    by_cart = (lines.select("cart_id", F.col("quantity").cast("bigint").alias("quantity"), F.inline(chosen)).where("value IS NOT NULL")
+               .groupBy("option", "value", "cart_id")
+               .agg(F.sum("quantity").alias("drinks"), F.sum(F.col("quantity") * F.col("times")).alias("portions")))
+    return (by_cart.groupBy("option", "value")
+            .agg(F.sum("drinks").alias("drinks"), F.sum("portions").alias("portions"), F.count(F.lit(1)).alias("carts"))
+            .orderBy("option", "value"))

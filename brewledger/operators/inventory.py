@@ -7,7 +7,7 @@ recipe links and the stock rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import STOCK
@@ -115,3 +115,59 @@ SELECT d.id, d.ingredient_id, g.name, g.unit, g.availability, d.quantity, d.thre
        d.quantity <= d.threshold AS low_stock
 FROM d JOIN ingredients g ON g.id = d.ingredient_id ORDER BY d.ingredient_id, d.id
 """
+
+
+def stock_count_variance(t: Tables) -> DataFrame:
+    """Each stock count against what the count before it, deliveries and sales since should have left.
+
+    Sales up to a moment are those of all dates before plus those of the date itself, so the lines are summed once
+    per ingredient and date, and only a count's own date is looked at line by line.
+    """
+    patches = (t.manager_actions.where("kind = 'patch_inventory'").dropDuplicates()
+               .join(t.ingredients.select(F.col("id").alias("target_id"), F.col("name").alias("ingredient")), "target_id")
+               .select("seq", F.col("target_id").alias("ingredient_id"), "ingredient", "action_time", "quantity",
+                       F.coalesce("delta", F.lit(0)).cast("decimal(38,3)").alias("delta")))
+    order = Window.partitionBy("ingredient_id").orderBy("action_time", "seq")
+    counts = (patches.withColumn("_in", F.coalesce(F.sum("delta").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .where("quantity IS NOT NULL").withColumn("day", F.to_date("action_time")))
+
+    lines = (t.order_items.dropDuplicates().join(t.pos_orders.select(F.col("id").alias("order_id"), "order_time"), "order_id")
+             .groupBy("menu_item_id", "order_time").agg(F.sum("quantity").alias("units")).withColumn("day", F.to_date("order_time")))
+    recipes = t.menu_item_ingredients.select("menu_item_id", "ingredient_id").distinct()
+    daily = (lines.groupBy("menu_item_id", "day").agg(F.sum("units").alias("units")).join(recipes, "menu_item_id")
+             .groupBy("ingredient_id", "day").agg(F.sum("units").alias("units")))
+    # One row per ingredient and date, whatever the sales.
+    past = Window.partitionBy("ingredient_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = daily.select("ingredient_id", "day").union(counts.select("ingredient_id", "day")).distinct()
+    before = (days.join(daily, ["ingredient_id", "day"], "left")
+              .select("ingredient_id", "day", F.coalesce(F.sum("units").over(past), F.lit(0)).alias("_before")))
+    same_day = (counts.select("seq", "ingredient_id", "day", "action_time").join(recipes, "ingredient_id").join(lines, ["menu_item_id", "day"])
+                .where("order_time <= action_time").groupBy("seq").agg(F.sum("units").alias("_today")))
+    measured = (counts.join(before, ["ingredient_id", "day"]).join(same_day, "seq", "left")
+                .withColumn("_out", F.col("_before") + F.coalesce("_today", F.lit(0))))
+
+    def since_last(column: str) -> F.Column:
+        return F.col(column) - F.lag(column).over(order)
+    compared = (measured.select("seq", "ingredient_id", F.col("ingredient").alias("name"), F.col("action_time").alias("counted_at"),
+                                F.col("quantity").alias("counted"), F.lag("quantity").over(order).alias("_last"),
+                                since_last("_in").cast("decimal(38,3)").alias("delivered"), since_last("_out").cast("bigint").alias("used"))
+                .where("_last IS NOT NULL")
+                .withColumn("expected", (F.col("_last") + F.col("delivered") - F.col("used")).cast("decimal(38,3)")))
+    return (compared.withColumn("missing", (F.col("expected") - F.col("counted")).cast("decimal(38,3)")).drop("_last").orderBy("seq"))
+
+
+STOCK_COUNT_VARIANCE_SQL = """
+WITH p AS (SELECT DISTINCT m.*, g.name AS ingredient FROM manager_actions m JOIN ingredients g ON g.id = m.target_id WHERE kind = 'patch_inventory'),
+c AS (SELECT *, lag(seq) OVER w AS pseq, lag(action_time) OVER w AS ptime, lag(quantity) OVER w AS pquantity
+      FROM p WHERE quantity IS NOT NULL WINDOW w AS (PARTITION BY target_id ORDER BY action_time, seq)),
+s AS (SELECT DISTINCT i.*, o.order_time FROM order_items i JOIN pos_orders o ON o.id = i.order_id),
+r AS (SELECT DISTINCT menu_item_id, ingredient_id FROM menu_item_ingredients),
+x AS (SELECT c.seq, c.target_id, c.ingredient, c.action_time, c.quantity, c.pquantity,
+      CAST(coalesce((SELECT sum(delta) FROM p WHERE p.target_id = c.target_id AND (p.action_time, p.seq) >= (c.ptime, c.pseq)
+                     AND (p.action_time, p.seq) < (c.action_time, c.seq)), 0) AS DECIMAL(38,3)) AS delivered,
+      CAST(coalesce((SELECT sum(s.quantity) FROM s JOIN r ON r.menu_item_id = s.menu_item_id
+                     WHERE r.ingredient_id = c.target_id AND s.order_time > c.ptime AND s.order_time <= c.action_time), 0) AS BIGINT) AS used
+      FROM c WHERE pseq IS NOT NULL)
+SELECT seq, target_id, ingredient, action_time, quantity, delivered, used, CAST(pquantity + delivered - used AS DECIMAL(38,3)),
+       CAST(pquantity + delivered - used - quantity AS DECIMAL(38,3)) FROM x ORDER BY 1
+"""

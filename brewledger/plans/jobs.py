@@ -14,12 +14,14 @@ from __future__ import annotations
 import os
 import uuid
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ids import assign_dense_ids, checkpoint_dir, next_id
-from ..operators import catalog, orders, register, releases
+from ..operators import audit, catalog, orders, register, releases
+from ..operators.sales_table import sales_table
 from ..sources.schemas import REPORT_SCHEMAS, SCHEMAS
 from ..sources.tables import Tables
 from . import reports
@@ -260,3 +262,33 @@ def sales_summary_report(t: Tables, out_dir: str) -> DataFrame:
     report = once(reports.sales_summary_report(t))
     reports.write_json_document(report, os.path.join(out_dir, "sales_summary.json"))
     return report
+
+
+def build_sales_table(t: Tables, out_dir: str) -> DataFrame:
+    """Write the flat sales table, a few files for each month, and return it."""
+    path = os.path.join(out_dir, "sales")
+    rows = sales_table(t)
+    (rows.withColumn("month", F.date_format("order_time", "yyyy-MM")).hint("rebalance", "month")
+     .write.partitionBy("month").mode("overwrite").parquet(path))
+    return t.spark.read.parquet(path).select(*rows.columns)
+
+
+def repair_tables(t: Tables, out_dir: str) -> DataFrame:
+    """Write the nine tables without anything that the source database would refuse, and removed rows to ``quarantine``.
+
+    Returns ``table_name``, ``key`` and ``change``: 'removed', or the name of a mended column. A row goes with
+    its parent, so parents are repaired first.
+    """
+    mended: dict[str, DataFrame] = {}
+    changes = []
+    for name in audit.REPAIR_ORDER:
+        rows = once(audit.repaired(t, name, mended))
+        write_tables(out_dir, {name: rows.where("NOT _removed")})
+        key = t[name].columns[0]
+        gone = rows.where("_removed").select(F.col(f"_stored.{key}").alias("_gone"))
+        stored = t[name].dropDuplicates().join(gone, F.col(key).eqNullSafe(F.col("_gone")), "left_semi")
+        write_tables(os.path.join(out_dir, "quarantine"), {name: stored})
+        mended[name] = Tables.load(t.spark, out_dir)[name]
+        change = F.when(F.col("_removed"), F.array(F.lit("removed"))).otherwise(F.col("_changed"))
+        changes.append(rows.select(F.lit(name).alias("table_name"), F.col(f"_stored.{key}").cast("string").alias("key"), F.explode(change).alias("change")))
+    return reduce(DataFrame.unionByName, changes).orderBy("table_name", "key", "change")

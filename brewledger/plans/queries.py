@@ -451,3 +451,19 @@ def forecast_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_nightly_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly.run_nightly_batch(_t(spark, data_dir), jobs.fresh_dir(spark, "nightly"))
+
+
+def stock_count_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.stock_count_variance(_t(spark, data_dir))
+
+
+def cart_option_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return carts.cart_option_demand(_t(spark, data_dir))
+
+
+def build_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.build_sales_table(_t(spark, data_dir), jobs.fresh_dir(spark, "sales-table"))
+
+
+def repair_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.repair_tables(_t(spark, data_dir), jobs.fresh_dir(spark, "repaired"))

@@ -13,6 +13,7 @@ from .compare import duckdb_rows, same_rows
 CASES = [
     (Q.items_bought_together, planning.ITEMS_BOUGHT_TOGETHER_SQL, True),
     (Q.stock_runway, planning.STOCK_RUNWAY_SQL, True),
+    (Q.stock_count_variance, inventory.STOCK_COUNT_VARIANCE_SQL, True),
     (Q.order_totals, sales.ORDER_TOTALS_SQL, False),
     (Q.weekly_sales, sales.WEEKLY_SALES_SQL, True),
     (Q.weekly_order_counts, sales.WEEKLY_ORDER_COUNTS_SQL, True),
