@@ -171,8 +171,11 @@ def find_licences(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     one_of = F.split("text", "\n")
     line = F.get(one_of, F.pmod(F.xxhash64("text"), F.size(one_of)).cast("int"))
     drawn = (docs.where("text <> ''").select(line.alias("line"), F.xxhash64("text", F.lit(1)).alias("key")).where("line <> ''")
-             .select("key", F.substring("line", 1, 2000).alias("line")).orderBy("key", "line").limit(sample_rows).collect())
-    weights = fit([r["line"] for r in drawn if not _NOTICE.search(" ".join(_words(r["line"])))])
+             .select("key", F.substring("line", 1, 2000).alias("line"))
+             # A line for each of so many parts of the hashes: tasks send sums of bounded size, and the driver gets one row a part.
+             .groupBy(F.pmod("key", F.lit(sample_rows))).agg(F.min(F.struct("key", "line")).alias("drawn"))
+             .select("drawn.*").collect())
+    weights = fit([r["line"] for r in sorted(drawn) if not _NOTICE.search(" ".join(_words(r["line"])))])
     templates = _templates()
     starts_name = np.zeros(SLOTS + 1, bool)
     starts_name[[_slots(list(two), _Hashes())[1, 1] for two in templates]] = True

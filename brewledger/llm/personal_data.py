@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from .storage import stored
+from .storage import stored, unused
 
 #: Kinds in the order in which spans are listed, with their patterns. A run of characters is tried from its
 #: start only and matched as a whole, so that a long run costs no more than its length.
@@ -110,10 +110,12 @@ def _discovered(seeds: DataFrame, tokens: DataFrame, how: Bootstrap) -> DataFram
                    .unionByName(unknown.select("pattern", "kind", "value", F.lit(False).alias("seed"))))
     scores = edges.select("kind", "value", F.col("seed").cast("double").alias("score")).distinct()
     for _ in range(how.turns):
-        trust = edges.join(scores, ["kind", "value"]).groupBy("pattern", "kind").agg(F.avg("score").alias("trust"))
+        # Only accepted values speak for a pattern; all others with it speak against it.
+        accepted = F.when(F.col("score") >= how.score, F.col("score")).otherwise(0.0)
+        trust = edges.join(scores, ["kind", "value"]).groupBy("pattern", "kind").agg(F.avg(accepted).alias("trust"))
         scores = stored(edges.join(trust, ["pattern", "kind"]).groupBy("kind", "value").agg(
-            F.when(F.max("seed"), F.lit(1.0)).otherwise(F.max("trust")).alias("score")))
-    chosen = (scores.where((F.col("score") >= how.score) & _plausible(F.col("kind"), F.col("value")))
+            F.when(F.max("seed"), F.lit(1.0)).when(_plausible(F.col("kind"), F.col("value")), F.max("trust")).otherwise(0.0).alias("score")))
+    chosen = (scores.where(F.col("score") >= how.score)
               .join(edges.where(~F.col("seed")), ["kind", "value"])
               .groupBy("value").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind")))
     return free.drop("kind").join(chosen, "value").select("text_key", "kind", "start", "end")
@@ -155,9 +157,13 @@ def span_lists(docs: DataFrame, how: Bootstrap = Bootstrap()) -> DataFrame:
 
 
 def redact(docs: DataFrame, how: Bootstrap = Bootstrap()) -> DataFrame:
-    """``docs`` with every span of personal data replaced by its kind in brackets; a column ``n_chars`` follows the text."""
-    spans = personal_spans(docs, how).groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("_spans"))
-    rows = docs.join(spans.withColumnRenamed("text_key", "_text_key"), F.xxhash64(docs["text"]) == F.col("_text_key"), "left")
+    """``docs`` with every span of personal data replaced by its kind in brackets; a column ``n_chars`` follows the text.
+
+    Every row and column stays, repeated rows too; NULL and empty texts stay as they are.
+    """
+    found, key = unused(docs, "spans"), unused(docs, "text_key")
+    spans = personal_spans(docs, how).groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias(found))
+    rows = docs.join(spans.withColumnRenamed("text_key", key), F.xxhash64(docs["text"]) == F.col(key), "left")
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(done: Column, s: Column) -> Column:
@@ -169,6 +175,6 @@ def redact(docs: DataFrame, how: Bootstrap = Bootstrap()) -> DataFrame:
         rest = F.substring(docs["text"], (done["at"] + 1).cast("int"), F.char_length(docs["text"]))
         return F.concat(F.array_join(done["parts"], ""), rest)
 
-    text = F.when(F.col("_spans").isNull(), docs["text"]).otherwise(F.aggregate("_spans", start, step, finish))
+    text = F.when(F.col(found).isNull(), docs["text"]).otherwise(F.aggregate(found, start, step, finish))
     out = rows.select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns])
     return out.withColumn("n_chars", F.char_length("text").cast("bigint")) if "n_chars" in docs.columns else out

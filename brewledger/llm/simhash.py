@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .storage import stored
+from .storage import stored, unused
 
 BITS = 64
 #: Fingerprints of one table that one task compares with each other; fuller buckets are split by more masks.
@@ -139,6 +139,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     marked = near_duplicates(docs, shingle_words, radius)
     kept = (marked.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
             .groupBy("group_key", "component_id").agg(F.min("text_key").alias("text_key")))
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    same = keyed["doc_id"].eqNullSafe(kept["component_id"]) & (keyed["_text_key"] == kept["text_key"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)
+    key = unused(docs, "text_key_of_row")
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    same = keyed["doc_id"].eqNullSafe(kept["component_id"]) & (keyed[key] == kept["text_key"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", key]).select(*docs.columns)
