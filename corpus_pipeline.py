@@ -1,7 +1,8 @@
 """From raw documents to token ids for language-model training, in five stages.
 
 Each stage takes all that the one before kept, as written to Parquet, and returns the columns of
-``documents``; the last returns token ids.
+``documents``; the last returns token ids. Documents with NULL or empty texts pass every stage that their
+score allows, as near-duplicates of each other; of repeated rows one stays. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -10,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewledger.llm import bpe, decontamination, personal_data, quality, simhash
-from brewledger.llm.storage import stored
+from brewledger.llm.storage import stored, unused
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     weights = quality.train(docs, labels.where(~quality.held_out(F.col("doc_id"))))
-    return quality.score(docs, weights, "_score").where("_score >= 0.3").select(*docs.columns)
+    score = unused(docs, "score")
+    return quality.score(docs, weights, score).where(F.col(score) >= 0.3).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,8 +38,10 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document's token ids."""
-    return bpe.encode(docs, bpe.read_vocabulary())
+    """Every document's token ids, and a digest of the bytes that they decode to."""
+    vocabulary = bpe.read_vocabulary()
+    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    return decoded.select("doc_id", "ids", F.sha2("octets", 256).alias("decoded_sha256"))
 
 
 STAGES = [
