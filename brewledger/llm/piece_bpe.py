@@ -62,10 +62,10 @@ def read_model(path: str | None = None) -> Model:
 
 def merge(text: str, model: Model) -> list[int]:
     """The ids of a normalised text."""
-    ranks, symbols, end = model.ranks, list(text), len(text)
+    rank, symbols, end = model.ranks.get, list(text), len(text)
     after, before = list(range(1, end + 1)), list(range(-1, end - 1))
     # Rank and place of each pair in one number: the least is the best-scoring, leftmost pair.
-    agenda = [ranks[joined] + i for i, joined in enumerate(map(add, symbols, symbols[1:])) if joined in ranks]
+    agenda = [r + i for i, r in enumerate(map(rank, map(add, symbols, symbols[1:]))) if r is not None]
     heapify(agenda)
     while agenda:
         top = heappop(agenda)
@@ -75,24 +75,25 @@ def merge(text: str, model: Model) -> list[int]:
             continue
         joined = symbols[left] + symbols[right]
         # The pair may have grown since, and then it has an entry of its own.
-        if ranks.get(joined, -1) + left != top:
+        if rank(joined, -1) + left != top:
             continue
         symbols[left], symbols[right] = joined, ""
         after[left] = following = after[right]
         if following < end:
             before[following] = left
-            longer = joined + symbols[following]
-            if longer in ranks:
-                heappush(agenda, ranks[longer] + left)
+            longer = rank(joined + symbols[following])
+            if longer is not None:
+                heappush(agenda, longer + left)
         previous = before[left]
         if previous >= 0:
-            longer = symbols[previous] + joined
-            if longer in ranks:
-                heappush(agenda, ranks[longer] + previous)
+            longer = rank(symbols[previous] + joined)
+            if longer is not None:
+                heappush(agenda, longer + previous)
     ids: list[int] = []
     for symbol in filter(None, symbols):
-        if symbol in model.ids:
-            ids.append(model.ids[symbol])
+        found = model.ids.get(symbol)
+        if found is not None:
+            ids.append(found)
         elif model.octets:
             ids.extend([model.octets[b] for b in symbol.encode()])
         elif ids[-1:] != [model.unknown]:
