@@ -110,11 +110,13 @@ def _discovered(seeds: DataFrame, tokens: DataFrame, how: Bootstrap) -> DataFram
                    .unionByName(unknown.select("pattern", "kind", "value", F.lit(False).alias("seed"))))
     scores = edges.select("kind", "value", F.col("seed").cast("double").alias("score")).distinct()
     for _ in range(how.turns):
-        # Only accepted values speak for a pattern; all others with it speak against it.
-        accepted = F.when(F.col("score") >= how.score, F.col("score")).otherwise(0.0)
-        trust = edges.join(scores, ["kind", "value"]).groupBy("pattern", "kind").agg(F.avg(accepted).alias("trust"))
-        scores = stored(edges.join(trust, ["pattern", "kind"]).groupBy("kind", "value").agg(
-            F.when(F.max("seed"), F.lit(1.0)).when(_plausible(F.col("kind"), F.col("value")), F.max("trust")).otherwise(0.0).alias("score")))
+        # Only accepted values speak for a pattern, all others with it speak against it, and none speaks for itself.
+        voices = edges.join(scores, ["kind", "value"]).withColumn(
+            "voice", F.when(F.col("score") >= how.score, F.col("score")).otherwise(0.0))
+        trust = voices.groupBy("pattern", "kind").agg(F.sum("voice").alias("sum"), F.count(F.lit(1)).alias("n"))
+        others = F.max(F.try_divide(F.col("sum") - F.col("voice"), F.col("n") - 1))
+        scores = stored(voices.join(trust, ["pattern", "kind"]).groupBy("kind", "value").agg(
+            F.when(F.max("seed"), F.lit(1.0)).when(_plausible(F.col("kind"), F.col("value")), others).otherwise(0.0).alias("score")))
     chosen = (scores.where(F.col("score") >= how.score)
               .join(edges.where(~F.col("seed")), ["kind", "value"])
               .groupBy("value").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind")))
