@@ -2,11 +2,13 @@
 
 Spark splits the texts into pieces; each task encodes its distinct pieces only. A recursive
 query holds a row for each token of each piece: it joins neighbours to the merge table,
-contracts every piece's leftmost pair of lowest rank and goes on until no pair can merge.
+contracts every piece's pairs of lowest rank from the left and goes on until no pair can merge.
 Decoding joins token ids to their bytes and concatenates them in order of position.
 
-The merge rounds of a piece are as many as its tokens that merge, so a single unbroken run of
-letters costs time in proportion to the square of its length; ordinary words take a few rounds.
+All places of the lowest pair merge in one round. That equals merging them one by one, as in a
+vocabulary that was built by merging, every token arises from tokens of lower rank: a new token
+never makes a pair that ranks below it. So an unbroken run of any length takes at most a round
+for each rank that occurs in it.
 """
 
 from __future__ import annotations
@@ -14,12 +16,13 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,22 +35,32 @@ PIECES = (r" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^" + _SPACE + r"\p{L}\p{
 #: Pieces that one recursive query encodes, and tokens that one query decodes.
 PIECES_A_QUERY, TOKENS_A_QUERY = 20_000, 1_000_000
 
+#: Rows of all rounds that one recursive query may hold; with more left to merge, the next one starts from its last round.
+ROWS_A_QUERY = 4_000_000
+#: Longer pieces, in bytes, are parted first where no token goes on.
+LONG = 64
+
 ENCODE_SQL = """
 WITH RECURSIVE step AS (
-    SELECT place, token, 0 AS merged FROM octets
+    SELECT place, size, token, 0 AS round FROM octets
     UNION ALL
-    (WITH best AS (
-        SELECT a.place >> 32 AS piece, min((m.token << 32) + (a.place & 4294967295)) AS pair
-        FROM step a JOIN step b ON b.place = a.place + 1 JOIN merges m ON m.pair = (a.token << 32) + b.token
-        GROUP BY 1)
-    SELECT s.place - ((s.place & 4294967295) > (pair & 4294967295))::BIGINT,
-           CASE WHEN (s.place & 4294967295) = (pair & 4294967295) THEN pair >> 32 ELSE s.token END, s.merged + 1
-    FROM step s JOIN best ON best.piece = s.place >> 32
-    WHERE (s.place & 4294967295) <> (pair & 4294967295) + 1)
-), last AS (SELECT place >> 32 AS piece, max(merged) AS merged FROM step GROUP BY 1)
-SELECT last.piece, list(step.token::INTEGER ORDER BY step.place) AS ids
-FROM step JOIN last ON last.piece = step.place >> 32 AND last.merged = step.merged
-GROUP BY 1 ORDER BY 1
+    (WITH pairs AS (
+        SELECT a.place, b.place AS second, a.size + b.size AS size, m.token
+        FROM step a JOIN step b ON b.place = a.place + a.size JOIN merges m ON m.pair = (a.token << 32) + b.token),
+    best AS (SELECT place >> 32 AS piece, min(token) AS token FROM pairs GROUP BY 1),
+    lowest AS (
+        SELECT pairs.*, row_number() OVER w AS number, lag(second) OVER w IS DISTINCT FROM place AS free
+        FROM pairs JOIN best ON piece = place >> 32 AND best.token = pairs.token WINDOW w AS (ORDER BY place)),
+    chained AS (SELECT *, number - max(CASE WHEN free THEN number END) OVER (ORDER BY place) AS link FROM lowest),
+    touched AS (
+        SELECT place, size, token FROM chained WHERE link % 2 = 0
+        UNION ALL SELECT second, 0, 0 FROM chained WHERE link % 2 = 0)
+    SELECT s.place, coalesce(t.size, s.size), coalesce(t.token, s.token), s.round + 1
+    FROM step s JOIN best ON piece = s.place >> 32 LEFT JOIN touched t ON t.place = s.place
+    WHERE s.round < $rounds AND t.size IS DISTINCT FROM 0)
+), last AS (SELECT place >> 32 AS piece, max(round) AS round FROM step GROUP BY 1)
+SELECT place, size, token, step.round FROM step JOIN last ON piece = place >> 32 AND last.round = step.round
+ORDER BY place
 """
 
 DECODE_SQL = """
@@ -78,10 +91,30 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary({i: t for t, i in ranks.items()}, pairs, merged)
 
 
+def _beginnings(tokens: Iterable[bytes]) -> dict[bytes, bool]:
+    """Every beginning of two or more bytes of a token, and whether it is a token itself."""
+    found = {t[:k]: False for t in tokens for k in range(2, len(t))}
+    return found | {t: True for t in tokens if len(t) > 1}
+
+
+def _parts(piece: bytes, beginnings: dict[bytes, bool]) -> list[bytes]:
+    """A piece cut wherever no token could stand across: its parts merge on their own."""
+    cuts, reach = [0], 1
+    for at in range(len(piece)):
+        if at >= reach:
+            cuts.append(at)
+        end = at + 2
+        while end <= len(piece) and (whole := beginnings.get(piece[at:end])) is not None:
+            reach = max(reach, end) if whole else reach
+            end += 1
+    return [piece[a:b] for a, b in zip(cuts, [*cuts[1:], len(piece)])]
+
+
 def _encoder(vocabulary: Vocabulary) -> Callable[[list[str]], list[np.ndarray]]:
     con = duckdb.connect(config={"threads": 1})
     con.register("given", pa.table({"pair": vocabulary.pairs, "token": vocabulary.merged}))
     con.execute("CREATE TABLE merges AS SELECT * FROM given")
+    beginnings = _beginnings(vocabulary.tokens.values())
     of_octet = np.zeros(256, dtype=np.int64)
     for i, t in vocabulary.tokens.items():
         if len(t) == 1:
@@ -90,13 +123,22 @@ def _encoder(vocabulary: Vocabulary) -> Callable[[list[str]], list[np.ndarray]]:
     def encode(pieces: list[str]) -> list[np.ndarray]:
         out: list[np.ndarray] = []
         for at in range(0, len(pieces), PIECES_A_QUERY):
-            octets = [p.encode() for p in pieces[at:at + PIECES_A_QUERY]]
+            parts = [[o] if len(o) <= LONG else _parts(o, beginnings) for o in map(str.encode, pieces[at:at + PIECES_A_QUERY])]
+            owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+            octets = [o for p in parts for o in p]
             sizes = np.array([len(o) for o in octets])
             first = np.repeat(np.cumsum(sizes) - sizes, sizes)
             place = (np.repeat(np.arange(len(octets)), sizes) << 32) + np.arange(sizes.sum()) - first
-            con.register("octets", pa.table({"place": place, "token": of_octet[np.frombuffer(b"".join(octets), np.uint8)]}))
-            ids = con.sql(ENCODE_SQL).to_arrow_table().column("ids").combine_chunks()
-            out += np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1])
+            rows = pa.table({"place": place, "size": np.ones(len(place), np.int64),
+                             "token": of_octet[np.frombuffer(b"".join(octets), np.uint8)]})
+            rounds = taken = 0
+            while taken == rounds:
+                con.register("octets", rows)
+                rounds = max(1, ROWS_A_QUERY // len(rows))
+                rows = con.sql(ENCODE_SQL, params={"rounds": rounds}).to_arrow_table()
+                taken = pc.max(rows["round"]).as_py()
+            counts = np.bincount(owner[rows["place"].to_numpy() >> 32], minlength=len(parts))
+            out += np.split(rows["token"].to_numpy().astype(np.int32), np.cumsum(counts)[:-1])
         return out
     return encode
 
