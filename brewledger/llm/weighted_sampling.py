@@ -14,14 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..functions.ids import assign_dense_ids
 from .storage import stored
 
 #: Places of a fingerprint: a similarity is known to about half of 1 / sqrt(PLACES).
 PLACES = 48
 #: Places that are drawn in one row.
 GROUP = 3
-#: Ids whose documents are sorted together to find each one's successor.
-ID_RANGE = 500
+#: Ids whose documents are sorted together to find each one's successor, and how many such ranges hold the rows without an id.
+ID_RANGE, NULL_RANGES = 500, 1 << 20
 _GAP = r"[\x20\x09-\x0D]+"
 _SAMPLE = (1 << 24) - 1
 
@@ -84,16 +85,19 @@ def edited_likeness(docs: DataFrame, share: int = 4, places: int = PLACES) -> Da
     or all, of the next document by ascending ``doc_id``; after the last comes the first. Returns for each row
     ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and
     ``near_next``, the likeness to the edited text and to the next document. NULL texts count as
-    empty, NULL ids come first, and rows of equal id are ordered by their texts.
+    empty, rows of equal id are ordered by their texts, and those without an id come first, in a fixed order.
     """
-    ranges = F.coalesce(F.floor(docs["doc_id"] / ID_RANGE), F.lit(-(1 << 62)))
+    ranges = F.coalesce(F.floor(docs["doc_id"] / ID_RANGE), F.pmod(F.xxhash64("text"), F.lit(NULL_RANGES)) - (1 << 62))
     rows = docs.select(ranges.alias("range"), F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     # A range's last document is followed by the first one of the next range: that one joins both.
     firsts = rows.groupBy("range").agg(F.min("doc_id").alias("first_id"))
-    by_range = Window.orderBy("range")  # one row for each range of ids
+    # As many ranges as documents, if ids are sparse: numbered by a distributed sort, not by a window over all.
+    numbered = assign_dense_ids(firsts, ["range"], 0, "number")
+    last = F.lit(numbered.count())
+    follower = F.when(F.col("number") == last, 1).otherwise(F.col("number") + 1)
     # Stored, so that its true size decides how it is joined: while it is small no text is shuffled for it.
-    before = stored(firsts.select(F.col("range").alias("own"), "first_id", F.coalesce(
-        F.lag("range").over(by_range), F.last("range").over(by_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("before")))
+    before = stored(numbered.select(F.col("range").alias("own"), "first_id", "number")
+                    .join(numbered.select(F.col("range").alias("before"), follower.alias("number")), "number").drop("number"))
     border = rows.join(before, (F.col("range") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
     ordered = Window.partitionBy("range").orderBy("border", "doc_id", "text")
     both = (rows.withColumn("border", F.lit(False))
