@@ -2,9 +2,10 @@
 
 A logistic regression over hashed word n-grams tells the licence families and ordinary text apart.
 It learns from the families' notices and from a bounded sample of the corpus's own lines. It judges
-every line, every run of ``SPAN`` words wherever lines break, and the words around each licence's name. A
-notice belongs to a family if the family's name and most words of one of its templates stand together
-in it. What the model takes for a notice and is worded like one, but fits no template, is ``unknown``.
+every line, every run of ``SPAN`` words wherever lines break, and the words around each licence's name. The
+model names a notice's family; a template confirms it if its name and most of its words stand
+together there. What the model takes for a notice and is worded like one, but no template confirms, is
+``unknown``. Its probabilities are calibrated on notices of families, and on lines, that it never learnt from.
 """
 
 from __future__ import annotations
@@ -109,20 +110,25 @@ def _named(words: list[str], at: int, templates: list[_Template]) -> tuple[str,
     return None
 
 
-def fit(ordinary: list[str]) -> np.ndarray:
+def _examples(family: str, ordinary: list[str], hashes: _Hashes, rng: np.random.Generator) -> list[np.ndarray]:
+    """A family's notices, alone and among other words, as in a longer text."""
+    rows = []
+    for template in TEMPLATES[family]:
+        words = _words(template)
+        for _ in range(12):
+            around = _words(ordinary[rng.integers(len(ordinary))])[:int(rng.integers(0, 12))] if ordinary else []
+            rows.append(_slots(words + around, hashes).ravel())
+        rows.append(_slots(words, hashes).ravel())
+    return rows
+
+
+def fit(ordinary: list[str], families: list[str] = FAMILIES, passes: int = PASSES) -> np.ndarray:
     """Weights by slot and family, relative to ordinary text."""
     hashes, rng = _Hashes(), np.random.default_rng(0)
-    rows = []
-    for y, family in enumerate(FAMILIES):
-        for template in TEMPLATES[family]:
-            words = _words(template)
-            for _ in range(12):  # the notice among other words, as in a longer text
-                around = _words(ordinary[rng.integers(len(ordinary))])[:int(rng.integers(0, 12))] if ordinary else []
-                rows.append((_slots(words + around, hashes).ravel(), y))
-            rows.append((_slots(words, hashes).ravel(), y))
-    rows += [(_slots(_words(p), hashes).ravel(), len(FAMILIES)) for p in ordinary]
-    weights = np.zeros((SLOTS + 1, len(FAMILIES) + 1))
-    for turn in range(PASSES):
+    rows = [(slots, y) for y, family in enumerate(families) for slots in _examples(family, ordinary, hashes, rng)]
+    rows += [(_slots(_words(p), hashes).ravel(), len(families)) for p in ordinary]
+    weights = np.zeros((SLOTS + 1, len(families) + 1))
+    for turn in range(passes):
         for i in rng.permutation(len(rows)):
             slots, y = rows[i]
             if len(slots):
@@ -139,9 +145,47 @@ def probabilities(margins: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def _licensed(margins: np.ndarray) -> np.ndarray:
-    """The probability of any family, from the families' margins over ordinary text."""
-    return 1 - 1 / (1 + np.exp(np.minimum(margins, 50)).sum(axis=-1))
+def _evidence(margins: np.ndarray) -> np.ndarray:
+    """The log odds of any family against ordinary text, from the families' margins."""
+    return np.log(np.exp(np.clip(margins, -50, 50)).sum(axis=-1))
+
+
+class Calibration(NamedTuple):
+    """Log odds as measured on held-out passages: a line over those that the model gives."""
+
+    slope: float = 1.0
+    offset: float = 0.0
+
+    def licensed(self, margins: np.ndarray) -> np.ndarray:
+        """The probability of a licence notice of any family, known or not."""
+        return 1 / (1 + np.exp(-np.clip(self.slope * _evidence(margins) + self.offset, -50, 50)))
+
+
+def calibrate(ordinary: list[str]) -> Calibration:
+    """Platt scaling on every fifth family and line, judged by a model that learnt from the others only.
+
+    A held-out family's notices stand for those of licences that the model does not know. Both kinds of
+    passages weigh the same. Without ordinary text the model's own odds stay.
+    """
+    if len(ordinary) < 5:
+        return Calibration()
+    hashes, rng = _Hashes(), np.random.default_rng(1)
+    kept = [p for i, p in enumerate(ordinary) if i % 5]
+    weights = fit(kept, [f for i, f in enumerate(FAMILIES) if i % 5], PASSES // 3)
+    notices = [slots for f in FAMILIES[::5] for slots in _examples(f, ordinary[::5], hashes, rng)]
+    lines = [slots for p in ordinary[::5] if len(slots := _slots(_words(p), hashes).ravel())]
+    if not lines:
+        return Calibration()
+    x = np.array([float(_evidence(weights[slots].mean(axis=0))) for slots in notices + lines])
+    share = np.repeat([0.5 / len(notices), 0.5 / len(lines)], [len(notices), len(lines)])
+    # Platt's targets: never quite 0 or 1, so that passages that are told apart perfectly leave the slope finite.
+    y = np.repeat([(len(notices) + 1) / (len(notices) + 2), 1 / (len(lines) + 2)], [len(notices), len(lines)])
+    design, found = np.stack((x, np.ones_like(x)), axis=1), np.array([1.0, 0.0])
+    for _ in range(50):  # Newton's steps, damped a little
+        p = 1 / (1 + np.exp(-np.clip(design @ found, -35, 35)))
+        curve = design.T @ (design * (share * p * (1 - p))[:, None]) + 1e-4 * np.eye(2)
+        found -= np.clip(np.linalg.solve(curve, design.T @ (share * (p - y)) + 1e-4 * (found - [1.0, 0.0])), -1, 1)
+    return Calibration(*map(float, found))
 
 
 def _starts(words: int) -> np.ndarray:
@@ -165,7 +209,7 @@ def find_licences(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
 
     Returns ``doc_id``, ``n_paragraphs`` (lines with a word), ``families`` (sorted, joined by commas, empty if
     none) and ``notices``, an array of ``(paragraph, family, probability)`` by number of the line, the probability
-    being that of a licence notice. The family of a notice that fits no template is ``unknown``. NULL and
+    being that of a licence notice. The family of a notice that no template confirms is ``unknown``. NULL and
     empty texts have no paragraphs. The sample of ordinary text is drawn by a hash of the text.
     """
     one_of = F.split("text", "\n")
@@ -175,7 +219,8 @@ def find_licences(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
              # A line for each of so many parts of the hashes: tasks send sums of bounded size, and the driver gets one row a part.
              .groupBy(F.pmod("key", F.lit(sample_rows))).agg(F.min(F.struct("key", "line")).alias("drawn"))
              .select("drawn.*").collect())
-    weights = fit([r["line"] for r in sorted(drawn) if not _NOTICE.search(" ".join(_words(r["line"])))])
+    ordinary = [r["line"] for r in sorted(drawn) if not _NOTICE.search(" ".join(_words(r["line"])))]
+    weights, licensed = fit(ordinary), calibrate(ordinary).licensed
     templates = _templates()
     starts_name = np.zeros(SLOTS + 1, bool)
     starts_name[[_slots(list(two), _Hashes())[1, 1] for two in templates]] = True
@@ -188,12 +233,13 @@ def find_licences(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
         for at in np.flatnonzero(starts_name[slots[:, 1]]) - 1:
             if one := _named(words, at, templates.get((words[at], words[at + 1]), [])):
                 family, start, end = one
-                chance = float(_licensed(each[start:end].sum(axis=0) / (2 * (end - start))))
-                if chance >= 0.5:
+                margins = each[start:end].sum(axis=0) / (2 * (end - start))
+                chance = float(licensed(margins))
+                if chance >= 0.5 and FAMILIES[int(margins.argmax())] == family:
                     found.append((start, family, chance))
                     taken.append((start, end))
         sizes = np.diff(first, append=len(words))
-        chances = np.concatenate((_licensed(np.add.reduceat(each, first, axis=0) / (2 * sizes)[:, None]), _licensed(_runs(each))))
+        chances = np.concatenate((licensed(np.add.reduceat(each, first, axis=0) / (2 * sizes)[:, None]), licensed(_runs(each))))
         hot = np.flatnonzero(chances >= 0.5)
         if len(hot):
             steps = _starts(len(words))
