@@ -77,8 +77,8 @@ def _matches(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
     before, after = F.get("gaps", F.col("at")), F.get("gaps", F.col("at") + 1)
     rows = parts.select(
         "text_key", "kind", "at", "value", F.char_length(before).alias("gap"), F.char_length("value").alias("size"),
-        F.lower(F.substring_index(F.rtrim(F.substring(before, -48, 48)), " ", -1)).alias("left"),
-        F.lower(F.substring_index(F.ltrim(F.substring(after, 1, 48)), " ", 1)).alias("right")).dropDuplicates(["text_key", "kind", "at"])  # copies of a text
+        F.lower(F.substring_index(F.rtrim(before), " ", -1)).alias("left"),
+        F.lower(F.substring_index(F.ltrim(after), " ", 1)).alias("right")).dropDuplicates(["text_key", "kind", "at"])  # copies of a text
     so_far = Window.partitionBy("text_key", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     return (rows.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far))
             .select("text_key", "kind", "value", (F.col("end") - F.col("size")).alias("start"), "end", "left", "right"))

@@ -35,7 +35,7 @@ class WordCodes(dict):
         shape = _SHAPES[0].sub(b"a", word)
         for pattern, sign in zip(_SHAPES[1:], (b"AA", b"9", rb"\1\1")):
             shape = pattern.sub(sign, shape)
-        code = (xxhash.xxh32_intdigest(word) << 32) + xxhash.xxh32_intdigest(shape[:16])
+        code = (xxhash.xxh32_intdigest(word) << 32) + xxhash.xxh32_intdigest(shape)
         if len(self) < 1_000_000:
             self[word] = code
         return code
