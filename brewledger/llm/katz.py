@@ -8,8 +8,9 @@ distribution sum to 1.
 A token's log probability is its pair's, or else the context's backoff weight plus the word's own. As
 every text follows an end and closes with one, its contexts are its tokens. So its score is a sum
 of one figure for each token (own probability and backoff weight) and one for each known pair (what
-the pair adds to backing off). Every task holds the figures of frequent words and pairs, whose
-number is bounded; those of all others are joined from the tables, in which no key is frequent.
+the pair adds to backing off). Every task holds the figures of the most frequent words and pairs, whose
+number is bounded. A training text knows the figures of the pairs that occur nowhere else: a filter
+tells them from rare pairs that repeat. All other rare words and pairs are joined from the tables.
 """
 
 from __future__ import annotations
@@ -23,16 +24,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
 
-#: A word or pair is frequent if it makes up at least this part of all tokens, so at most so many are.
+#: So many words and pairs, at most, are frequent: every task holds their figures.
 WORDS, PAIRS = 1 << 20, 1 << 22
 #: Counts up to this are discounted.
 LOW = 5
-#: Bits of the filter that spares most look-ups of pairs that the table does not have.
+#: Bits of the filters that spare look-ups and shuffles of most pairs that have no match.
 FILTER_BITS = 27
 _PAGE = 15
 #: Texts whose tokens are in memory together.
@@ -116,21 +118,41 @@ def _with(rows: DataFrame, by_id: DataFrame, column: str) -> DataFrame:
             .unionByName(rows.join(by_id.where(F.col(column) < 0), column)))
 
 
+def _least(counts: DataFrame, most: int) -> int:
+    """The smallest power of two that at most ``most`` rows of ``counts(n)`` reach."""
+    sizes = counts.groupBy(F.length(F.bin("n")).alias("digits")).agg(F.count(F.lit(1)).alias("rows")).collect()  # at most 63
+    least, rows = 1 << 62, 0
+    for size in sorted(sizes, reverse=True):
+        rows += size["rows"]
+        if rows > most:
+            break
+        least = 1 << (size["digits"] - 1)
+    return least
+
+
 class Model(NamedTuple):
     """Counts and probabilities; all logarithms are decimal.
 
-    ``words(word, n, chance)`` goes by word ids, ``pairs(key, n, more)`` by hashes of two, and ``backoff(before,
-    weight)`` has the contexts with pairs. ``more`` is what a pair adds to backing off. ``frequent`` holds the hashes
-    of frequent words, whose places are their ids. ``unseen`` is the probability of words outside the training texts.
+    ``words(word, n, chance, weight)`` goes by word ids and has each word's own probability and its backoff weight as a
+    context; ``pairs(before, word, n)`` by two of them. ``low`` is what discounting leaves of pairs' low counts.
+    ``frequent`` holds the hashes of frequent words, whose places are their ids. ``unseen`` is the probability of
+    words outside the training texts.
     """
 
     tokens: int
     types: int
     unseen: float
     frequent: np.ndarray
+    low: np.ndarray
     words: DataFrame
     pairs: DataFrame
-    backoff: DataFrame
+
+    def more(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` with what each adds to backing off."""
+        context = self.words.select(F.col("word").alias("before"), F.col("n").alias("contexts"), "weight")
+        chance = F.log10(_kept(F.col("n"), self.low) / (F.col("contexts") + 1))
+        return (_with(_with(pairs, self.words.select("word", "chance"), "word"), context, "before")
+                .withColumn("more", chance - F.col("weight") - F.col("chance")).drop("chance", "contexts", "weight"))
 
 
 def train(docs: DataFrame, frequent_words: int = WORDS) -> Model:
@@ -150,7 +172,7 @@ def train(docs: DataFrame, frequent_words: int = WORDS) -> Model:
     low = discounts(_low_counts(counts))
     lost = counts.where(F.col("n") <= LOW).groupBy("n").agg(F.count(F.lit(1)).alias("types")).collect()
     unseen = float((1 + sum(r["types"] * r["n"] * (1 - low[r["n"]]) for r in lost)) / (tokens + 1))
-    is_frequent = F.col("n") * frequent_words >= tokens
+    is_frequent = F.col("n") >= _least(counts, frequent_words)
     most = counts.where(is_frequent).orderBy("word").toPandas()  # at most ``frequent_words`` rows
     frequent = most["word"].to_numpy(np.int64)
     by_place = spark.createDataFrame(pa.table({"word": pa.array(range(len(most)), pa.int64()), "n": pa.array(most["n"], pa.int64())}))
@@ -164,17 +186,30 @@ def train(docs: DataFrame, frequent_words: int = WORDS) -> Model:
             _, at, n = np.unique(_pair_keys(before, word), return_index=True, return_counts=True)
             yield pd.DataFrame({"before": before[at], "word": word[at], "n": n})
 
-    seen = stored(texts.mapInPandas(count_pairs, "before bigint, word bigint, n bigint").groupBy("before", "word").agg(F.sum("n").alias("n")))
-    pair_low = discounts(_low_counts(seen))
-    of_context = words.select(F.col("word").alias("before"), F.col("n").alias("contexts"))
-    chances = stored(_with(_with(seen, words.select("word", F.col("chance").alias("alone")), "word"), of_context, "before")
-                     .select("before", "word", "n", "alone", F.log10(_kept(F.col("n"), pair_low) / (F.col("contexts") + 1)).alias("chance")))
-    left = lambda c: 1 - F.sum(F.pow(F.lit(10.0), c))
-    backoff = stored(chances.groupBy("before").agg(F.log10(left("chance") / left("alone")).alias("weight")))
-    key = F.pandas_udf(lambda a, b: pd.Series(_pair_keys(a.to_numpy(), b.to_numpy())), "bigint")
-    pairs = stored(_with(chances, backoff, "before").select(
-        key("before", "word").alias("key"), "n", (F.col("chance") - F.col("weight") - F.col("alone")).alias("more")))
-    return Model(tokens, types, unseen, frequent, words, pairs, backoff)
+    pairs = stored(texts.mapInPandas(count_pairs, "before bigint, word bigint, n bigint").groupBy("before", "word").agg(F.sum("n").alias("n")))
+    pair_low = discounts(_low_counts(pairs))
+    sums = (_with(pairs, words.select("word", "chance"), "word").groupBy("before")
+            .agg(F.sum(_kept(F.col("n"), pair_low)).alias("kept"), F.sum(F.pow(F.lit(10.0), "chance")).alias("alone")))
+    # Every training token is the context of the next one, or of the next text's first one.
+    words = stored(_with(words, sums.withColumnRenamed("before", "word"), "word").select(
+        "word", "n", "chance", F.log10((1 - F.col("kept") / (F.col("n") + 1)) / (1 - F.col("alone"))).alias("weight")))
+    return Model(tokens, types, unseen, frequent, pair_low, words, pairs)
+
+
+def _keyed(pairs: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
+    """``pairs(before, word, n)`` with the hash of both ids as ``key``; only those that a filter may hold, if one is given."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = _pair_keys(batch["before"].to_numpy(), batch["word"].to_numpy())
+            batch = batch.append_column("key", pa.array(key))
+            yield batch if wanted is None else batch.filter(pa.array(_held(wanted.value, key)))
+    return pairs.mapInArrow(run, "before bigint, word bigint, n bigint, key bigint")
+
+
+def _held(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether a filter may hold each key: false is certain."""
+    bit = keys & ((1 << FILTER_BITS) - 1)
+    return ((bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1).astype(bool)
 
 
 def _filter(keys: DataFrame) -> np.ndarray:
@@ -192,39 +227,42 @@ def _filter(keys: DataFrame) -> np.ndarray:
 def score(docs: DataFrame, held_out: Column, frequent_words: int = WORDS, frequent_pairs: int = PAIRS) -> DataFrame:
     """Scores of all whole texts of ``docs(doc_id, text)`` by a model of the rows where ``held_out`` is false.
 
-    Returns for each row ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (tokens seen in
+    Where it is NULL, as for a missing id, the row counts as false. Returns for each row ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (add-one estimates of single words) and ``score``, both the sum of
     the tokens' decimal log probabilities. NULL texts count as empty. Words outside the training texts
     share one probability. The bounds on frequent words and pairs change memory and shuffles, not results.
     """
-    rows = docs.select("doc_id", held_out.alias("held_out"), "text")
+    rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     model = train(rows.where(~F.col("held_out")), frequent_words)
-    total, log_unseen = model.tokens + model.types + 1, float(np.log10(model.unseen))
-    figures = (model.words.join(model.backoff.withColumnRenamed("before", "word"), "word", "left")
-               .select("word", "n", (F.col("chance") + F.coalesce("weight", F.lit(0.0))).alias("own")))
-    of_frequent = figures.where("word >= 0").orderBy("word").toPandas()
-    is_frequent = F.col("n") * frequent_pairs >= model.tokens
-    most = model.pairs.where(is_frequent).select("key", "more").orderBy("key").toPandas()  # at most ``frequent_pairs`` rows
-    others = model.pairs.where(~is_frequent).select("key", "more")
+    total, log_unseen, kept_once = model.tokens + model.types + 1, float(np.log10(model.unseen)), float(model.low[1])
+    of_frequent = model.words.where("word >= 0").orderBy("word").toPandas()
+    least = _least(model.pairs, frequent_pairs)
+    most = model.more(_keyed(model.pairs.where(F.col("n") >= least))).select("key", "more").orderBy("key").toPandas()  # at most ``frequent_pairs`` rows
+    rare = model.pairs.where(F.col("n") < least)
     # A last entry that nothing matches spares the case of empty arrays.
     shared = docs.sparkSession.sparkContext.broadcast((
-        model.frequent, np.append(of_frequent["n"].to_numpy(np.int64), 0), np.append(of_frequent["own"].to_numpy(float), 0.0),
-        np.append(most["key"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(most["more"].to_numpy(float), 0.0), _filter(others)))
+        model.frequent, *[np.append(of_frequent[c].to_numpy(), 0) for c in ("n", "chance", "weight")],
+        np.append(most["key"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(most["more"].to_numpy(float), 0.0),
+        _filter(_keyed(rare.where("n > 1")))))
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frequent, counts, own, keys, more, bits = shared.value
+        frequent, counts, chance, weight, keys, more, repeated = shared.value
+        # What a pair seen once adds to backing off, but for its word's own probability.
+        once = np.log10(kept_once / (counts + 1)) - weight
         ids = _Ids(frequent)
         for batch in _few(batches):
             word, sizes = ids.of(batch["text"])
             known, place = word >= 0, np.maximum(word, -1)
+            row = np.repeat(np.arange(len(batch)), sizes)
+            before = np.roll(place, 1)
             pair = _pair_keys(np.roll(word, 1), word)
             at = np.searchsorted(keys, pair)
             hit = keys[at] == pair
-            bit = pair & ((1 << FILTER_BITS) - 1)
-            asked = ~hit & ((bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1).astype(bool)
+            single = ~hit & known & (before >= 0) & ~batch["held_out"].to_numpy(bool)[row] & ~_held(repeated, pair)
+            asked = ~hit & ~single
             # Rare words count as unseen here; what the tables know of them and of rare pairs is added later.
-            scores = np.where(known, own[place], log_unseen) + np.where(hit, more[at], 0.0)
-            row = np.repeat(np.arange(len(batch)), sizes)
+            scores = (np.where(known, chance[place] + weight[place], log_unseen) + np.where(hit, more[at], 0.0)
+                      + np.where(single, once[before] - chance[place], 0.0))
             of_row = np.concatenate((row[~known], row[asked]))
             order = np.argsort(of_row, kind="stable")
             ask = np.concatenate((word[~known], pair[asked]))[order]
@@ -239,10 +277,12 @@ def score(docs: DataFrame, held_out: Column, frequent_words: int = WORDS, freque
     first = stored(rows.withColumn("doc_id", F.col("doc_id").cast("bigint")).mapInPandas(
         partial, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double, ask array<bigint>")
         .withColumn("row", F.monotonically_increasing_id()))
-    answers = (figures.where("word < 0").select(F.col("word").alias("key"), F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"),
-                                                (F.col("own") - log_unseen).alias("more"))
-               .unionByName(others.select("key", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "more")))
-    found = (first.select("row", F.explode("ask").alias("key")).join(answers, "key").groupBy("row")
+    asks = first.select("row", F.explode("ask").alias("key"))
+    wanted = docs.sparkSession.sparkContext.broadcast(_filter(asks.where("key >= 0")))
+    answers = (model.words.where("word < 0").select(F.col("word").alias("key"), F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"),
+                                                    (F.col("chance") + F.col("weight") - log_unseen).alias("more"))
+               .unionByName(model.more(_keyed(rare, wanted)).select("key", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "more")))
+    found = (asks.join(answers, "key").groupBy("row")
              .agg(*[F.sum(c).alias(c) for c in ("known", "base", "more")]))
     add = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
     return first.drop("ask").join(found, "row", "left").select(
