@@ -173,9 +173,9 @@ def train(docs: DataFrame, frequent_words: int = WORDS) -> Model:
     lost = counts.where(F.col("n") <= LOW).groupBy("n").agg(F.count(F.lit(1)).alias("types")).collect()
     unseen = float((1 + sum(r["types"] * r["n"] * (1 - low[r["n"]]) for r in lost)) / (tokens + 1))
     is_frequent = F.col("n") >= _least(counts, frequent_words)
-    most = counts.where(is_frequent).orderBy("word").toPandas()  # at most ``frequent_words`` rows
-    frequent = most["word"].to_numpy(np.int64)
-    by_place = spark.createDataFrame(pa.table({"word": pa.array(range(len(most)), pa.int64()), "n": pa.array(most["n"], pa.int64())}))
+    most = counts.where(is_frequent).orderBy("word").toArrow()  # at most ``frequent_words`` rows
+    frequent = most["word"].to_numpy()
+    by_place = spark.createDataFrame(pa.table({"word": pa.array(range(len(most)), pa.int64()), "n": most["n"]}))
     words = by_place.unionByName(counts.where(~is_frequent)).withColumn("chance", F.log10(_kept(F.col("n"), low) / (tokens + 1)))
 
     def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -235,14 +235,14 @@ def score(docs: DataFrame, held_out: Column, frequent_words: int = WORDS, freque
     rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     model = train(rows.where(~F.col("held_out")), frequent_words)
     total, log_unseen, kept_once = model.tokens + model.types + 1, float(np.log10(model.unseen)), float(model.low[1])
-    of_frequent = model.words.where("word >= 0").orderBy("word").toPandas()
+    of_frequent = model.words.where("word >= 0").orderBy("word").toArrow()
     least = _least(model.pairs, frequent_pairs)
-    most = model.more(_keyed(model.pairs.where(F.col("n") >= least))).select("key", "more").orderBy("key").toPandas()  # at most ``frequent_pairs`` rows
+    most = model.more(_keyed(model.pairs.where(F.col("n") >= least))).select("key", "more").orderBy("key").toArrow()  # at most ``frequent_pairs`` rows
     rare = model.pairs.where(F.col("n") < least)
     # A last entry that nothing matches spares the case of empty arrays.
     shared = docs.sparkSession.sparkContext.broadcast((
         model.frequent, *[np.append(of_frequent[c].to_numpy(), 0) for c in ("n", "chance", "weight")],
-        np.append(most["key"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(most["more"].to_numpy(float), 0.0),
+        np.append(most["key"].to_numpy(), np.iinfo(np.int64).max), np.append(most["more"].to_numpy(), 0.0),
         _filter(_keyed(rare.where("n > 1")))))
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
