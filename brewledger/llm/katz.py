@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from .storage import stored
 
 #: So many words and pairs, at most, are frequent: every task holds their figures.
-WORDS, PAIRS = 1 << 20, 1 << 22
+WORDS, PAIRS = 1 << 18, 1 << 22
 #: Counts up to this are discounted.
 LOW = 5
 #: Bits of the filters that spare look-ups and shuffles of most pairs that have no match.
