@@ -110,6 +110,10 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(F.sort_array(spans), lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _count(spans: str, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
+
+
 def secret_spans(docs: DataFrame) -> DataFrame:
     """For each row of ``docs(doc_id, text)``: counts of the patterns' spans, a digest of them, and all spans.
 
@@ -125,12 +129,13 @@ def secret_spans(docs: DataFrame) -> DataFrame:
                 "tested": [[{"start": a, "end": b, "group": g, "p": p} for a, b, g, p in more] for _, more in found]})
 
     spans = "array<struct<start: int, kind: int, end: int>>"
-    found = stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInPandas(
-        run, f"doc_id bigint, base {spans}, tested array<struct<start: int, end: int, group: string, p: double>>"))
+    ids = F.col("doc_id").cast("bigint").cast("string").alias("doc_id")  # pandas rounds large numbers beside NULLs
+    found = stored(docs.select(ids, "text").mapInPandas(
+        run, f"doc_id string, base {spans}, tested array<struct<start: int, end: int, group: string, p: double>>"))
     least = _thresholds(found.select(F.inline("tested")))
     limits = F.create_map(*[F.lit(x) for pair in least.items() for x in pair]) if least else F.lit(None).cast("map<string, double>")
     chosen = F.transform(F.filter("tested", lambda t: F.coalesce(t["p"] >= F.try_element_at(limits, t["group"]), F.lit(False))),
                          lambda t: F.struct(t["start"], F.when(t["group"].startswith("hex"), 2).otherwise(1).alias("kind"), t["end"]))
     return found.select(
-        "doc_id", *[F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{name}") for k, name in enumerate(KINDS)],
+        F.col("doc_id").cast("bigint").alias("doc_id"), *[_count("base", k).alias(f"n_{name}") for k, name in enumerate(KINDS)],
         F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.concat(F.col("base"), chosen.cast(spans))).alias("spans"))
