@@ -1,9 +1,10 @@
 """Building blocks shared by the reports: de-duplicated lines, active orders and
 per-order line totals.
 
-Order lines are the largest table. Filtering joins (to active orders) run before
-the de-duplication, so the de-duplication reuses the join's partitioning by
-``order_id``; sums per order or per item are combined map-side before they are
+Order lines are the largest table. They are dealt to ``spark.sql.shuffle.partitions``
+tasks before they are de-duplicated: a task then remembers only its share of the lines,
+not all lines of a well-compressed file block. Joins to orders and sums per order reuse
+the partitioning by ``order_id``; sums per order or per item are combined map-side before they are
 shuffled, so a key holding a large share of the lines never lands whole in one
 task, and the join to the headers meets one row per order.
 """
@@ -17,11 +18,24 @@ from ..functions.columns import MONEY
 from ..sources.tables import Tables
 
 
+def _dealt_lines(t: Tables, *by: str) -> DataFrame:
+    """Order lines in ``spark.sql.shuffle.partitions`` parts by the columns ``by``.
+
+    The number is given so that adaptive execution does not merge the parts into larger ones.
+    """
+    return t.order_items.repartition(int(t.spark.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def distinct_lines(t: Tables) -> DataFrame:
     """Order lines with an exactly repeated row counted once."""
     return t.order_items.dropDuplicates()
 
 
+def order_lines(t: Tables) -> DataFrame:
+    """The distinct lines that name an order, those of one order in one task."""
+    return _dealt_lines(t, "order_id").where("order_id IS NOT NULL").dropDuplicates()
+
+
 def line_amount() -> F.Column:
     return F.col("quantity") * F.col("price_charged")
 
@@ -56,7 +70,7 @@ def order_totals(t: Tables) -> DataFrame:
 def net_lines(t: Tables) -> DataFrame:
     """Distinct lines of orders that exist and are not voided."""
     active = active_orders(t).select(F.col("id").alias("order_id"))
-    return t.order_items.join(active, "order_id", "left_semi").dropDuplicates()
+    return order_lines(t).join(active, "order_id", "left_semi")
 
 
 def units_per_item(t: Tables) -> DataFrame:
