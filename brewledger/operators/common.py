@@ -28,7 +28,7 @@ def _dealt_lines(t: Tables, *by: str) -> DataFrame:
 
 def distinct_lines(t: Tables) -> DataFrame:
     """Order lines with an exactly repeated row counted once."""
-    return t.order_items.dropDuplicates()
+    return _dealt_lines(t, *t.order_items.columns).dropDuplicates()
 
 
 def order_lines(t: Tables) -> DataFrame:

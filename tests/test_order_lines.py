@@ -27,3 +27,9 @@ def test_net_lines(shop):
     lines = common.net_lines(shop)
     assert sorted(r.id for r in lines.collect()) == [1, 2]
     assert dealt_to_all_tasks(lines)
+
+
+def test_distinct_lines(shop):
+    lines = common.distinct_lines(shop)
+    assert sorted(r.id for r in lines.collect()) == [1, 2, 3, 4, 5]
+    assert dealt_to_all_tasks(lines)
