@@ -58,7 +58,7 @@ def order_totals(t: Tables) -> DataFrame:
 
     Lines of unknown orders drop out; orders without lines are absent.
     """
-    per_order = (distinct_lines(t)
+    per_order = (order_lines(t)
                  .groupBy("order_id")
                  .agg(F.sum(line_amount()).alias("order_total")))
     headers = t.pos_orders.select(F.col("id").alias("order_id"), "order_time", "cashier")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import STOCK
 from ..sources.tables import Tables
-from .common import units_per_item
+from .common import order_lines, units_per_item
 
 
 def stock_status(inventory: DataFrame, ingredients: DataFrame, low_only: bool = False) -> DataFrame:
@@ -131,7 +131,7 @@ def stock_count_variance(t: Tables) -> DataFrame:
     counts = (patches.withColumn("_in", F.coalesce(F.sum("delta").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
               .where("quantity IS NOT NULL").withColumn("day", F.to_date("action_time")))
 
-    lines = (t.order_items.dropDuplicates().join(t.pos_orders.select(F.col("id").alias("order_id"), "order_time"), "order_id")
+    lines = (order_lines(t).join(t.pos_orders.select(F.col("id").alias("order_id"), "order_time"), "order_id")
              .groupBy("menu_item_id", "order_time").agg(F.sum("quantity").alias("units")).withColumn("day", F.to_date("order_time")))
     recipes = t.menu_item_ingredients.select("menu_item_id", "ingredient_id").distinct()
     daily = (lines.groupBy("menu_item_id", "day").agg(F.sum("units").alias("units")).join(recipes, "menu_item_id")

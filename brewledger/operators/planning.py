@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ids import checkpoint_dir
 from ..sources.tables import Tables
-from .common import active_orders
+from .common import active_orders, order_lines
 from .inventory import stock_status, usage_per_ingredient
 from .register import daily_hourly_sales
 
@@ -59,7 +59,7 @@ GROUP BY 1, 2, 3, 4 ORDER BY 1, 2
 
 def units_between(t: Tables, orders: DataFrame) -> DataFrame:
     """Units per menu item over the distinct lines of ``orders(id, ...)``."""
-    lines = t.order_items.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi").dropDuplicates()
+    lines = order_lines(t).join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
     return lines.groupBy("menu_item_id").agg(F.sum("quantity").alias("units"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import MONEY, category_of, payment_kind
 from ..sources.tables import Tables
-from .common import line_amount, voided_flag
+from .common import line_amount, order_lines, voided_flag
 
 
 def sales_table(t: Tables) -> DataFrame:
@@ -18,8 +18,8 @@ def sales_table(t: Tables) -> DataFrame:
     before it got, so an order's shares add up to its total exactly and none is more than a cent off.
     """
     kinds = (t.order_payments.groupBy(F.col("order_id").alias("id")).agg(F.min(payment_kind("method")).alias("payment_kind")))
-    lines = t.order_items.dropDuplicates().select(F.col("order_id").alias("id"), F.col("id").alias("line_id"), "menu_item_id", "quantity",
-                                                  line_amount().cast(MONEY).alias("line_total"))
+    lines = order_lines(t).select(F.col("order_id").alias("id"), F.col("id").alias("line_id"), "menu_item_id", "quantity",
+                                   line_amount().cast(MONEY).alias("line_total"))
     items = t.menu_items.select(F.col("id").alias("menu_item_id"), F.col("name").alias("item_name"), category_of("name").alias("category"))
     rows = voided_flag(t).join(kinds, "id", "left").join(lines, "id", "left")
     order, so_far = Window.partitionBy("id"), Window.partitionBy("id").orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)

@@ -33,3 +33,15 @@ def test_distinct_lines(shop):
     lines = common.distinct_lines(shop)
     assert sorted(r.id for r in lines.collect()) == [1, 2, 3, 4, 5]
     assert dealt_to_all_tasks(lines)
+
+
+def test_order_totals(shop):
+    """Without broadcasts, as with many orders."""
+    limit = shop.spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    shop.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        totals = common.order_totals(shop)
+        assert {r.order_id: int(r.order_total) for r in totals.collect()} == {1: 10, 2: 5}
+        assert dealt_to_all_tasks(totals)
+    finally:
+        shop.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
