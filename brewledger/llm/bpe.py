@@ -33,7 +33,9 @@ _SPACE = r"\t-\r\x20\x85\xA0  -     　"
 PIECES = (r" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^" + _SPACE + r"\p{L}\p{N}]++"
           r"|[" + _SPACE + r"]+(?![^" + _SPACE + r"])|[" + _SPACE + r"]+")
 #: Pieces that one recursive query encodes, and tokens that one query decodes.
-PIECES_A_QUERY, TOKENS_A_QUERY = 20_000, 1_000_000
+PIECES_A_QUERY, TOKENS_A_QUERY = 20_000, 250_000
+#: Distinct pieces whose ids a task remembers; with more, it starts afresh.
+REMEMBERED = 200_000
 
 #: Rows of all rounds that one recursive query may hold; with more left to merge, the next one starts from its last round.
 ROWS_A_QUERY = 4_000_000
@@ -148,10 +150,12 @@ def encode_batches(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(vocabulary)
         number: dict[str, int] = {}
-        flat, start, size = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
+        none = flat, start, size = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
             # Sliced, so that what is held besides the batch stays small whatever its texts' lengths.
             for few in (batch.slice(at, 1000) for at in range(0, batch.num_rows, 1000)):
+                if len(number) > REMEMBERED:
+                    number, (flat, start, size) = {}, none
                 lists = few.column(1)
                 coded = lists.flatten().dictionary_encode()
                 pieces = coded.dictionary.to_pylist()
@@ -215,6 +219,15 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             .mapInArrow(decode_batches(vocabulary), "doc_id bigint, ids array<int>, octets binary"))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``decode`` of ``encode``: ``(doc_id, ids, octets)`` for every row of ``docs(doc_id, text)``.
+
+    Both run in one pass, so each task needs the memory of one Python process instead of two.
+    """
+    encoded, decoded = encode_batches(vocabulary), decode_batches(vocabulary)
+    return _pieces(docs).mapInArrow(lambda batches: decoded(encoded(batches)), "doc_id bigint, ids array<int>, octets binary")
+
+
 def round_trip_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Digests that show what encoding and decoding every whole text gives.
 

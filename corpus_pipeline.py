@@ -39,8 +39,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document's token ids, and a digest of the bytes that they decode to."""
-    vocabulary = bpe.read_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.encode_and_decode(docs, bpe.read_vocabulary())
     return decoded.select("doc_id", "ids", F.sha2("octets", 256).alias("decoded_sha256"))
 
 

@@ -50,6 +50,12 @@ def test_each_stage_keeps_columns_and_does_its_part(spark, folder):
     assert all(bool(r.ids) == bool(texts[r.doc_id]) for r in tokens)
 
 
+def test_token_ids_need_one_python_process_a_task(spark, folder):
+    tokens = corpus_pipeline.as_token_ids(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    plan = tokens._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_plain_numbers_after_a_common_word_are_no_phones(spark):
     phones = [f"Please quote ref +1 555 010 {i:04d} when you call." for i in range(6)]
     plain = [f"Please quote ref 48{i}7{i}31 when you call." for i in range(5)]
