@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,10 +63,17 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
             at = end
 
 
-def _phrases(lang: str, words: list[bytes], longest: int, hashes: _Hashes) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _numbered(words: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
+    """Each word's place in the list of distinct words, and that list. It starts with the line feed."""
+    number = {w: i for i, w in enumerate(dict.fromkeys(chain([b"\n"], words)))}
+    return np.fromiter(map(number.__getitem__, words), np.int64, len(words)), list(number)
+
+
+def _phrases(lang: str, words: np.ndarray, distinct: list[bytes], longest: int,
+             hashes: _Hashes) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each length from 2 words on: where phrases start, and their hashes."""
-    each = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    inside = np.fromiter((w != b"\n" for w in words), bool, len(words))
+    each = np.fromiter(map(hashes.__getitem__, distinct), np.uint64, len(distinct))[words]
+    inside = words > 0
     mixed = each ^ np.uint64(xxhash.xxh64_intdigest(lang))
     whole = inside.copy()
     for length in range(2, longest + 1):
@@ -83,7 +92,7 @@ def _mine(texts: DataFrame, longest: int, support: int) -> DataFrame:
         hashes = _Hashes()
         for batch in batches:
             for lang, words in _blocks(batch):
-                for _, _, found in _phrases(lang, words, longest, hashes):
+                for _, _, found in _phrases(lang, *_numbered(words), longest, hashes):
                     phrase, n = np.unique(found, return_counts=True)
                     yield pa.record_batch({"phrase": phrase.view(np.int64), "n": n})
     counts = texts.mapInArrow(run, "phrase bigint, n bigint")
@@ -117,23 +126,20 @@ def _count(texts: DataFrame, longest: int, candidates: DataFrame) -> DataFrame:
         hashes, known = _Hashes(), shared.value
         for batch in batches:
             for lang, words in _blocks(batch):
-                number: dict[bytes, int] = {}
-                ids = np.fromiter((number.setdefault(w, len(number)) for w in words), np.int64, len(words))
-                texts_of = list(number)
-                found = [(1, np.flatnonzero(ids != number[b"\n"]), None), *_phrases(lang, words, longest, hashes)]
-                for length, starts, keys in found:
+                ids, distinct = _numbered(words)
+                texts_of = pa.array(distinct, pa.string())
+                for length, starts, keys in chain([(1, np.flatnonzero(ids), None)], _phrases(lang, ids, distinct, longest, hashes)):
                     if keys is not None:
                         bit = keys >> np.uint64(64 - power)
                         starts = starts[(known[bit >> np.uint64(3)] >> (7 - (bit & np.uint64(7))).astype(np.uint8)) & 1 > 0]
                     # Words are compared by their numbers in this block, one column for each place of the phrase.
-                    columns = [ids[starts + place] for place in range(length)]
-                    order = np.lexsort(columns)
-                    sorted_ = np.array([c[order] for c in columns])
-                    first = np.flatnonzero(np.append(True, (sorted_[:, 1:] != sorted_[:, :-1]).any(0))[:len(order)])
-                    phrases = [b" ".join([texts_of[i] for i in row]).decode() for row in sorted_[:, first].T.tolist()]
-                    yield pa.record_batch({"lang": pa.array([lang] * len(first), pa.string()), "phrase": pa.array(phrases, pa.string()),
-                                           "words": pa.array(np.full(len(first), length, np.int32)),
-                                           "f": np.diff(np.append(first, len(order)))})
+                    places = [str(place) for place in range(length)]
+                    found = (pa.table([ids[starts + place] for place in range(length)], places)
+                             .group_by(places, use_threads=False).aggregate([([], "count_all")]).combine_chunks())
+                    phrases = pc.binary_join_element_wise(*[texts_of.take(found[p]) for p in places], " ")
+                    yield from pa.table({"lang": pa.repeat(lang, len(found)), "phrase": phrases,
+                                         "words": pa.repeat(pa.scalar(length, pa.int32()), len(found)),
+                                         "f": found["count_all"]}).to_batches()
     counts = texts.mapInArrow(run, "lang string, phrase string, words int, f bigint")
     return counts.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f"))
 

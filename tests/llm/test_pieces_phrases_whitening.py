@@ -81,6 +81,18 @@ def plain_collocations(rows, longest, least, contained, top):
     return sorted(out)
 
 
+def test_a_block_looks_up_each_word_once():
+    asked = []
+
+    class Hashes(dict):
+        def __getitem__(self, word):
+            asked.append(word)
+            return len(word)
+    found = list(phrases._phrases("en", *phrases._numbered([b"so", b"so", b"it", b"\n"] * 50), 3, Hashes()))
+    assert sorted(asked) == [b"\n", b"it", b"so"]
+    assert [(length, len(starts)) for length, starts, _ in found] == [(2, 100), (3, 50)]
+
+
 @pytest.mark.parametrize("longest, top", [(3, 2000), (4, 15)])
 def test_collocations_equal_plain_counts(spark, monkeypatch, longest, top):
     monkeypatch.setattr(phrases, "BYTES", 300)
