@@ -7,10 +7,10 @@ distribution sum to 1.
 
 A token's log probability is its pair's, or else the context's backoff weight plus the word's own. As
 every text follows an end and closes with one, its contexts are its tokens. So its score is a sum
-of one figure for each token (own probability and backoff weight) and one for each known pair (what
-the pair adds to backing off). Every task holds the figures of the most frequent words and pairs, whose
-number is bounded. A training text knows the figures of the pairs that occur nowhere else: a filter
-tells them from rare pairs that repeat. All other rare words and pairs are joined from the tables.
+of figures of single words, once it is known which pairs occur in training, and how often. Every task
+holds the most frequent words and pairs, whose number is bounded. A training text knows by itself which of
+its words and pairs occur nowhere else: a filter tells them from rare ones that repeat. All other rare
+words are joined from the tables, and so are rare pairs, with what each adds to backing off.
 """
 
 from __future__ import annotations
@@ -47,8 +47,8 @@ def _tokens(text: str | None) -> list[bytes]:
 
 
 def _hash(word: bytes) -> int:
-    """A negative number of 63 bits."""
-    return ~(xxhash.xxh64_intdigest(word) >> 1)
+    """A negative number of 61 bits, which leaves two for how a text uses the word."""
+    return ~(xxhash.xxh64_intdigest(word) >> 3)
 
 
 def discounts(of_counts: list[int]) -> np.ndarray:
@@ -191,7 +191,7 @@ def train(docs: DataFrame, frequent_words: int = WORDS) -> Model:
     sums = (_with(pairs, words.select("word", "chance"), "word").groupBy("before")
             .agg(F.sum(_kept(F.col("n"), pair_low)).alias("kept"), F.sum(F.pow(F.lit(10.0), "chance")).alias("alone")))
     # Every training token is the context of the next one, or of the next text's first one.
-    words = stored(_with(words, sums.withColumnRenamed("before", "word"), "word").select(
+    words = stored(words.join(sums.withColumnRenamed("before", "word"), "word").select(
         "word", "n", "chance", F.log10((1 - F.col("kept") / (F.col("n") + 1)) / (1 - F.col("alone"))).alias("weight")))
     return Model(tokens, types, unseen, frequent, pair_low, words, pairs)
 
@@ -234,55 +234,71 @@ def score(docs: DataFrame, held_out: Column, frequent_words: int = WORDS, freque
     """
     rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     model = train(rows.where(~F.col("held_out")), frequent_words)
-    total, log_unseen, kept_once = model.tokens + model.types + 1, float(np.log10(model.unseen)), float(model.low[1])
+    total, log_unseen, share = model.tokens + model.types + 1, float(np.log10(model.unseen)), np.append(model.low, 1.0)
     of_frequent = model.words.where("word >= 0").orderBy("word").toArrow()
     least = _least(model.pairs, frequent_pairs)
-    most = model.more(_keyed(model.pairs.where(F.col("n") >= least))).select("key", "more").orderBy("key").toArrow()  # at most ``frequent_pairs`` rows
-    rare = model.pairs.where(F.col("n") < least)
+    most = _keyed(model.pairs.where(F.col("n") >= least)).select("key", "n").toArrow().sort_by("key")  # at most ``frequent_pairs`` rows
+    rare, rare_words = model.pairs.where(F.col("n") < least), model.words.where("word < 0")
+    repeated = _keyed(rare.where("n > 1")).select("key").unionByName(rare_words.where("n > 1").select(F.col("word").alias("key")))
     # A last entry that nothing matches spares the case of empty arrays.
     shared = docs.sparkSession.sparkContext.broadcast((
         model.frequent, *[np.append(of_frequent[c].to_numpy(), 0) for c in ("n", "chance", "weight")],
-        np.append(most["key"].to_numpy(), np.iinfo(np.int64).max), np.append(most["more"].to_numpy(), 0.0),
-        _filter(_keyed(rare.where("n > 1")))))
+        np.append(most["key"].to_numpy(), np.iinfo(np.int64).max), np.append(most["n"].to_numpy(), 0), _filter(repeated)))
+    del most
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frequent, counts, chance, weight, keys, more, repeated = shared.value
-        # What a pair seen once adds to backing off, but for its word's own probability.
-        once = np.log10(kept_once / (counts + 1)) - weight
+        frequent, counts, chance, weight, keys, of_pair, repeated = shared.value
+        chance = np.append(chance[:-1], log_unseen)
+        contexts = np.log10(counts + 1)
         ids = _Ids(frequent)
         for batch in _few(batches):
             word, sizes = ids.of(batch["text"])
-            known, place = word >= 0, np.maximum(word, -1)
+            first = np.cumsum(sizes) - sizes
             row = np.repeat(np.arange(len(batch)), sizes)
-            before = np.roll(place, 1)
+            trained = ~batch["held_out"].to_numpy(bool)[row]
+            place = np.maximum(word, -1)
+            before = np.roll(place, 1)  # a text's first word follows the end of the one before it
             pair = _pair_keys(np.roll(word, 1), word)
             at = np.searchsorted(keys, pair)
             hit = keys[at] == pair
-            single = ~hit & known & (before >= 0) & ~batch["held_out"].to_numpy(bool)[row] & ~_held(repeated, pair)
-            asked = ~hit & ~single
-            # Rare words count as unseen here; what the tables know of them and of rare pairs is added later.
-            scores = (np.where(known, chance[place] + weight[place], log_unseen) + np.where(hit, more[at], 0.0)
-                      + np.where(single, once[before] - chance[place], 0.0))
-            of_row = np.concatenate((row[~known], row[asked]))
+            seen = hit | (trained & ~_held(repeated, pair))
+            times = np.where(hit, of_pair[at], 1)
+            followed = np.roll(seen, -1)  # whether the pair that a word begins is known
+            followed[first + sizes - 1] = seen[first]
+            # A word that occurs once has its count as its only figure if both of its pairs are known.
+            once = (word < 0) & seen & followed & trained & ~_held(repeated, word)
+            n = np.where(once, 1, counts[place])
+            # Other rare words and pairs count as unseen here; what the tables know of them is added later.
+            scores = (np.where(seen, np.log10(times * share[np.minimum(times, LOW + 1)]) - contexts[before], weight[before] + chance[place])
+                      - np.where(once, np.log10(2), 0.0))
+            rare = (word < 0) & ~once
+            of_row = np.concatenate((row[rare], row[~seen]))
             order = np.argsort(of_row, kind="stable")
-            ask = np.concatenate((word[~known], pair[asked]))[order]
-            first = np.cumsum(sizes) - sizes
+            ask = np.concatenate(((word * 4 + seen * 2 + followed)[rare], pair[~seen]))[order]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].array, "held_out": batch["held_out"].array, "n_tokens": sizes,
-                "n_known": np.add.reduceat(known.astype(np.int64), first),
-                "base_score": np.add.reduceat(np.log10((np.where(known, counts[place], 0) + 1) / total), first),
+                "n_known": np.add.reduceat((n > 0).astype(np.int64), first),
+                "base_score": np.add.reduceat(np.log10((n + 1) / total), first),
                 "score": np.add.reduceat(scores, first),
                 "ask": np.split(ask, np.cumsum(np.bincount(of_row, minlength=len(batch)))[:-1])})
 
     first = stored(rows.withColumn("doc_id", F.col("doc_id").cast("bigint")).mapInPandas(
         partial, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double, ask array<bigint>")
         .withColumn("row", F.monotonically_increasing_id()))
+    shared.destroy()
     asks = first.select("row", F.explode("ask").alias("key"))
-    wanted = docs.sparkSession.sparkContext.broadcast(_filter(asks.where("key >= 0")))
-    answers = (model.words.where("word < 0").select(F.col("word").alias("key"), F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"),
-                                                    (F.col("chance") + F.col("weight") - log_unseen).alias("more"))
-               .unionByName(model.more(_keyed(rare, wanted)).select("key", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "more")))
-    found = (asks.join(answers, "key").groupBy("row")
+    of_pairs = asks.where("key >= 0")
+    wanted = docs.sparkSession.sparkContext.broadcast(_filter(of_pairs))
+    asked = stored(_keyed(rare, wanted))
+    wanted.destroy()
+    pairs = model.more(asked).select("key", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "more")
+    count = F.log10(F.col("n") + 1)
+    of_words = (asks.where("key < 0").select("row", F.shiftright("key", 2).alias("word"), F.col("key").bitwiseAND(F.lit(3)).alias("use"))
+                .join(rare_words, "word").select(
+                    "row", F.lit(1).alias("known"), count.alias("base"),
+                    (F.when(F.col("use") < 2, F.col("chance") - log_unseen).otherwise(0.0)
+                     + F.when(F.col("use") % 2 == 0, F.col("weight")).otherwise(-count)).alias("more")))
+    found = (of_words.unionByName(of_pairs.join(pairs, "key").drop("key")).groupBy("row")
              .agg(*[F.sum(c).alias(c) for c in ("known", "base", "more")]))
     add = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
     return first.drop("ask").join(found, "row", "left").select(
