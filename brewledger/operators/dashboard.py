@@ -84,16 +84,16 @@ SELECT * FROM d ORDER BY sales_date
 """
 
 
-def _net_units(t: Tables) -> DataFrame:
+def net_units(t: Tables) -> DataFrame:
     menu = t.menu_items.select(F.col("id").alias("menu_item_id"), "name")
     return (net_lines(t).groupBy("menu_item_id")
             .agg(F.sum("quantity").alias("units"), F.sum(line_amount()).alias("revenue"))
             .join(menu, "menu_item_id"))
 
 
-def top_items_net(t: Tables, k: int = 10) -> DataFrame:
-    """The ``k`` best sellers by units over non-voided orders; then name, then id."""
-    return (_net_units(t)
+def top_items_net(t: Tables, k: int = 10, sold: DataFrame | None = None) -> DataFrame:
+    """The ``k`` best sellers by units over non-voided orders; then name, then id. ``sold`` is ``net_units(t)``, if known."""
+    return ((net_units(t) if sold is None else sold)
             .select(F.col("menu_item_id").alias("id"), "name",
                     F.col("units").cast("bigint").alias("total_units_sold"))
             .orderBy(F.desc("total_units_sold"), F.asc("name"), F.asc("id")).limit(k))
@@ -123,10 +123,10 @@ FROM ({ACTIVE_ORDERS_SQL}) GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10
 """
 
 
-def item_revenue(t: Tables) -> DataFrame:
-    """Net line-basis revenue per menu item having net lines."""
-    return _net_units(t).select(F.col("menu_item_id").alias("id"), "name",
-                                F.col("revenue").cast(MONEY).alias("revenue"))
+def item_revenue(t: Tables, sold: DataFrame | None = None) -> DataFrame:
+    """Net line-basis revenue per menu item having net lines. ``sold`` is ``net_units(t)``, if known."""
+    return (net_units(t) if sold is None else sold).select(F.col("menu_item_id").alias("id"), "name",
+                                                           F.col("revenue").cast(MONEY).alias("revenue"))
 
 
 ITEM_REVENUE_SQL = f"""
@@ -136,9 +136,9 @@ FROM l JOIN menu_items m ON m.id = l.menu_item_id GROUP BY m.id, m.name
 """
 
 
-def category_revenue(t: Tables, rule_set=rules.CATEGORY_RULES) -> DataFrame:
-    """Net revenue per menu category of the item's name, highest first."""
-    return (item_revenue(t).groupBy(category_of("name", rule_set).alias("category"))
+def category_revenue(t: Tables, rule_set=rules.CATEGORY_RULES, sold: DataFrame | None = None) -> DataFrame:
+    """Net revenue per menu category of the item's name, highest first. ``sold`` is ``net_units(t)``, if known."""
+    return (item_revenue(t, sold).groupBy(category_of("name", rule_set).alias("category"))
             .agg(F.sum("revenue").cast(MONEY).alias("revenue"))
             .orderBy(F.desc("revenue"), F.asc("category")))
 

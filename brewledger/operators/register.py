@@ -214,9 +214,11 @@ def apply_day_closes(t: Tables, tax_rate: Decimal = rules.TAX_RATE) -> DataFrame
             .orderBy("business_date"))
 
 
-def close_archive(t: Tables, start_id: int = 0, tax_rate: Decimal = rules.TAX_RATE) -> DataFrame:
+def close_archive(t: Tables, start_id: int = 0, tax_rate: Decimal = rules.TAX_RATE,
+                  totals: DataFrame | None = None) -> DataFrame:
     """The close archive after all actions: one row per accepted close with an id
-    in seq order, less the rows of dates reopened after them."""
+    in seq order, less the rows of dates reopened after them. ``totals`` are the daily
+    totals of every date ever closed, if they are known already."""
     from ..functions.ids import assign_dense_ids
 
     acts = close_actions(t.manager_actions).where("accepted")
@@ -225,7 +227,9 @@ def close_archive(t: Tables, start_id: int = 0, tax_rate: Decimal = rules.TAX_RA
     closes = acts.where(F.col("kind") == "close_day")
     numbered = assign_dense_ids(closes, ["seq"], start_id)
     kept = numbered.where(F.col("_reopened").isNull())
-    totals = daily_totals(t, dates=kept.select("business_date").distinct(), tax_rate=tax_rate)
+    if totals is None:
+        totals = daily_totals(t, dates=kept.select("business_date").distinct(), tax_rate=tax_rate)
+    totals = totals.select("business_date", "sales", "voids", "cash_payments", "card_payments", "other_payments", "tax", "total_cash")
     zero = _zero()
     return (kept.join(totals, "business_date")
             .select("id", "business_date", F.col("action_time").alias("generated_at"),

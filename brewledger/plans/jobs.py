@@ -134,7 +134,7 @@ def register_after_closes(t: Tables, state: DataFrame) -> tuple[DataFrame, DataF
     stored = t["report_daily_totals"].join(totals.select("business_date"), "business_date", "left_anti")
     reopened = register.close_actions(t.manager_actions).where("accepted AND kind = 'reopen_day'")
     archive = t["z_report_archive"].join(reopened.select("business_date").distinct(), "business_date", "left_anti")
-    added = register.close_archive(t, start_id=next_id(t["z_report_archive"]))
+    added = register.close_archive(t, start_id=next_id(t["z_report_archive"]), totals=state)
     return stored.unionByName(totals), archive.unionByName(added)
 
 

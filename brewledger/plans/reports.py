@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.ids import checkpoint_dir
 from ..operators import dashboard, inventory, sales
 from ..sources.tables import Tables
 
@@ -45,9 +46,11 @@ def dashboard_report(t: Tables, k: int = 10, days: int = 10) -> DataFrame:
     recent = dashboard.order_log(t, k)
     usage = inventory.ingredient_usage(t, k)
     trend = dashboard.sales_trend(t, days)
-    top = dashboard.top_items_net(t, k)
+    checkpoint_dir(t.spark)
+    sold = dashboard.net_units(t).checkpoint()  # one row per item; two parts need it
+    top = dashboard.top_items_net(t, k, sold)
     hours = dashboard.peak_hours(t, k)
-    cats = dashboard.category_revenue(t)
+    cats = dashboard.category_revenue(t, sold=sold)
     return _combine([
         as_struct(dashboard.dashboard_totals(t), "totals"),
         as_array(low, "low_stock", [F.asc("quantity"), F.asc("name"), F.asc("id")]),

@@ -8,7 +8,8 @@ from decimal import Decimal
 
 import pytest
 
-from brewledger.plans import jobs, nightly
+from brewledger.operators import register
+from brewledger.plans import jobs, nightly, reports
 from brewledger.sources.tables import Tables
 
 
@@ -67,3 +68,17 @@ def test_a_failed_run_leaves_the_version_before(spark, night, monkeypatch):
 def test_the_same_input_gives_the_same_result(spark, night, tmp_path):
     t, _, rows = night
     assert nightly.run_nightly_batch(t, str(tmp_path)).collect() == rows
+
+
+def test_closed_days_and_net_sales_are_summed_once(spark, sf0001, monkeypatch):
+    t = Tables.load(spark, sf0001)
+    state = jobs.once(register.apply_day_closes(t))
+    _, archive = jobs.register_after_closes(t, state)
+    assert not [f for f in archive.inputFiles() if "pos_orders" in f or "order_payments" in f]
+    assert archive.count() > 0
+    key = ["id", "business_date", "sales", "voids", "total_cash"]
+    assert sorted(archive.select(key).collect()) == sorted(register.close_archive(t).select(key).collect())
+    summed = []
+    net_units = reports.dashboard.net_units
+    monkeypatch.setattr(reports.dashboard, "net_units", lambda t: summed.append(1) or net_units(t))
+    assert len(reports.dashboard_report(t).collect()) == len(summed) == 1
