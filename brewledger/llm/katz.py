@@ -8,9 +8,9 @@ distribution sum to 1.
 A token's log probability is its pair's, or else the context's backoff weight plus the word's own. As
 every text follows an end and closes with one, its contexts are its tokens. So its score is a sum
 of figures of single words, once it is known which pairs occur in training, and how often. Every task
-holds the most frequent words and pairs, whose number is bounded. A training text knows by itself which of
-its words and pairs occur nowhere else: a filter tells them from rare ones that repeat. All other rare
-words are joined from the tables, and so are rare pairs, with what each adds to backing off.
+holds the most frequent words and pairs, whose number is bounded. All pairs of a training text are known, so it needs
+no more than their counts, and a filter tells those that occur nowhere else from rare ones that repeat. All other
+rare words and pairs are joined from the tables; for other texts, pairs come with what each adds to backing off.
 """
 
 from __future__ import annotations
@@ -75,12 +75,11 @@ class _Ids(dict):
     """Word to its id: its place among the frequent words, or else its hash, which is negative."""
 
     def __init__(self, frequent: np.ndarray):
-        self.frequent = frequent
+        self.places = {key: at for at, key in enumerate(frequent.tolist())}
 
     def __missing__(self, word: bytes) -> int:
         key = _hash(word)
-        at = int(np.searchsorted(self.frequent, key))
-        found = at if at < len(self.frequent) and self.frequent[at] == key else key
+        found = self.places.get(key, key)
         if len(self) < 1_000_000:
             self[word] = found
         return found
@@ -206,6 +205,16 @@ def _keyed(pairs: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
     return pairs.mapInArrow(run, "before bigint, word bigint, n bigint, key bigint")
 
 
+def _counts_of(pairs: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count of each pair by sorted ``keys``, or 0. In order, neighbours are looked up close to each other, which is much faster."""
+    order = np.argsort(pairs)
+    ordered = pairs[order]
+    at = np.searchsorted(keys, ordered)
+    found = np.empty(len(pairs), np.int64)
+    found[order] = np.where(keys[at] == ordered, counts[at], 0)
+    return found
+
+
 def _held(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether a filter may hold each key: false is certain."""
     bit = keys & ((1 << FILTER_BITS) - 1)
@@ -219,7 +228,7 @@ def _filter(keys: DataFrame) -> np.ndarray:
     # Dealt by page first: whole pages from every task would be more to shuffle than the bits that are set.
     pages = bits.repartition("page").groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits"))
     out = np.zeros((1 << (FILTER_BITS - _PAGE), 1 << (_PAGE - 3)), np.uint8)
-    for row in pages.toLocalIterator():
+    for row in pages.collect():  # at most all pages, which is the size of the bitmap
         out[row["page"]] = np.frombuffer(row["bits"], np.uint8)
     return out.reshape(-1)
 
@@ -237,14 +246,18 @@ def score(docs: DataFrame, held_out: Column, frequent_words: int = WORDS, freque
     total, log_unseen, share = model.tokens + model.types + 1, float(np.log10(model.unseen)), np.append(model.low, 1.0)
     of_frequent = model.words.where("word >= 0").orderBy("word").toArrow()
     least = _least(model.pairs, frequent_pairs)
-    most = _keyed(model.pairs.where(F.col("n") >= least)).select("key", "n").toArrow().sort_by("key")  # at most ``frequent_pairs`` rows
+    most = _keyed(model.pairs.where(F.col("n") >= least)).select("key", "n").toArrow()  # at most ``frequent_pairs`` rows
+    # A last entry that nothing matches spares the case of empty arrays.
+    keys, of_pair = np.append(most["key"].to_numpy(), np.iinfo(np.int64).max), np.append(most["n"].to_numpy(), 0)
+    del most
+    of_pair = of_pair[np.argsort(keys)]
+    keys.sort()
     rare, rare_words = model.pairs.where(F.col("n") < least), model.words.where("word < 0")
     repeated = _keyed(rare.where("n > 1")).select("key").unionByName(rare_words.where("n > 1").select(F.col("word").alias("key")))
-    # A last entry that nothing matches spares the case of empty arrays.
     shared = docs.sparkSession.sparkContext.broadcast((
         model.frequent, *[np.append(of_frequent[c].to_numpy(), 0) for c in ("n", "chance", "weight")],
-        np.append(most["key"].to_numpy(), np.iinfo(np.int64).max), np.append(most["n"].to_numpy(), 0), _filter(repeated)))
-    del most
+        keys, of_pair, _filter(repeated)))
+    del keys, of_pair
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frequent, counts, chance, weight, keys, of_pair, repeated = shared.value
@@ -259,22 +272,23 @@ def score(docs: DataFrame, held_out: Column, frequent_words: int = WORDS, freque
             place = np.maximum(word, -1)
             before = np.roll(place, 1)  # a text's first word follows the end of the one before it
             pair = _pair_keys(np.roll(word, 1), word)
-            at = np.searchsorted(keys, pair)
-            hit = keys[at] == pair
-            seen = hit | (trained & ~_held(repeated, pair))
-            times = np.where(hit, of_pair[at], 1)
+            times = _counts_of(pair, keys, of_pair)
+            ask_pair = (times == 0) & (~trained | _held(repeated, pair))
+            seen = trained | (times > 0)
             followed = np.roll(seen, -1)  # whether the pair that a word begins is known
             followed[first + sizes - 1] = seen[first]
-            # A word that occurs once has its count as its only figure if both of its pairs are known.
-            once = (word < 0) & seen & followed & trained & ~_held(repeated, word)
+            # A word that occurs once has its count as its only figure, as both of its pairs are known.
+            once = (word < 0) & trained & ~_held(repeated, word)
             n = np.where(once, 1, counts[place])
-            # Other rare words and pairs count as unseen here; what the tables know of them is added later.
+            # Other rare words and, outside the training texts, rare pairs count as unseen here, and rare pairs of training
+            # texts as occurring once; what the tables know of them is added later.
+            times = np.maximum(times, 1)
             scores = (np.where(seen, np.log10(times * share[np.minimum(times, LOW + 1)]) - contexts[before], weight[before] + chance[place])
                       - np.where(once, np.log10(2), 0.0))
             rare = (word < 0) & ~once
-            of_row = np.concatenate((row[rare], row[~seen]))
+            of_row = np.concatenate((row[rare], row[ask_pair]))
             order = np.argsort(of_row, kind="stable")
-            ask = np.concatenate(((word * 4 + seen * 2 + followed)[rare], pair[~seen]))[order]
+            ask = np.concatenate(((word * 4 + seen * 2 + followed)[rare], pair[ask_pair]))[order]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].array, "held_out": batch["held_out"].array, "n_tokens": sizes,
                 "n_known": np.add.reduceat((n > 0).astype(np.int64), first),
@@ -286,19 +300,21 @@ def score(docs: DataFrame, held_out: Column, frequent_words: int = WORDS, freque
         partial, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double, ask array<bigint>")
         .withColumn("row", F.monotonically_increasing_id()))
     shared.destroy()
-    asks = first.select("row", F.explode("ask").alias("key"))
-    of_pairs = asks.where("key >= 0")
-    wanted = docs.sparkSession.sparkContext.broadcast(_filter(of_pairs))
-    asked = stored(_keyed(rare, wanted))
+    asks = first.select("row", "held_out", F.explode("ask").alias("key"))
+    known = [F.lit(0).alias("known"), F.lit(0.0).alias("base")]
+    of_trained = (asks.where("key >= 0 AND NOT held_out").select("row", "key").join(_keyed(rare.where("n > 1")).select("key", "n"), "key")
+                  .select("row", *known, F.log10(_kept(F.col("n"), model.low) / float(model.low[1])).alias("more")))
+    of_others = asks.where("key >= 0 AND held_out").select("row", "key")
+    wanted = docs.sparkSession.sparkContext.broadcast(_filter(of_others))
+    matched = stored(of_others.join(_keyed(rare, wanted), "key").drop("key"))
     wanted.destroy()
-    pairs = model.more(asked).select("key", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "more")
     count = F.log10(F.col("n") + 1)
     of_words = (asks.where("key < 0").select("row", F.shiftright("key", 2).alias("word"), F.col("key").bitwiseAND(F.lit(3)).alias("use"))
                 .join(rare_words, "word").select(
                     "row", F.lit(1).alias("known"), count.alias("base"),
                     (F.when(F.col("use") < 2, F.col("chance") - log_unseen).otherwise(0.0)
                      + F.when(F.col("use") % 2 == 0, F.col("weight")).otherwise(-count)).alias("more")))
-    found = (of_words.unionByName(of_pairs.join(pairs, "key").drop("key")).groupBy("row")
+    found = (of_words.unionByName(of_trained).unionByName(model.more(matched).select("row", *known, "more")).groupBy("row")
              .agg(*[F.sum(c).alias(c) for c in ("known", "base", "more")]))
     add = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
     return first.drop("ask").join(found, "row", "left").select(
